@@ -1,0 +1,71 @@
+"""Compare a Spark result with the same question asked of DuckDB."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(value):
+    if value is None:
+        return None
+    if isinstance(value, float) and math.isnan(value):
+        return None
+    if isinstance(value, decimal.Decimal):
+        return float(value)
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value.isoformat()
+    if isinstance(value, dt.date):
+        return value.isoformat()
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
+    return value
+
+
+def _key(row):
+    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+
+
+def _close(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a == b
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+    return a == b
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return [tuple(_norm(v) for v in row) for row in df.collect()]
+
+
+def rows_of_sql(con, sql: str) -> list[tuple]:
+    return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
+
+
+def assert_same_rows(spark_rows, sql_rows, ordered: bool = False):
+    assert len(spark_rows) == len(sql_rows), (len(spark_rows), len(sql_rows))
+    if not ordered:
+        spark_rows = sorted(spark_rows, key=_key)
+        sql_rows = sorted(sql_rows, key=_key)
+    for i, (a, b) in enumerate(zip(spark_rows, sql_rows)):
+        assert len(a) == len(b), (i, a, b)
+        for x, y in zip(a, b):
+            assert _close(x, y), (i, a, b)
