@@ -13,7 +13,8 @@ from tillroll.sources.landing import EXPENSE_FIELDS, SALE_FIELDS, SHARED_FIELDS
 
 SALE = "SALE"
 EXPENSE = "EXPENSE"
-LINEAGE = ["file_path", "seq"]
+LINEAGE = ["file_path", "seq", "modified_at"]
+IDENTITY = ["file_path", "seq"]
 
 
 def sales_of(records: DataFrame) -> DataFrame:
@@ -39,8 +40,8 @@ def split_record_types(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def split_identities(records: DataFrame) -> DataFrame:
     """Identity of every row the split keeps, tagged with its table."""
     sales, expenses = split_record_types(records)
-    return sales.select(*LINEAGE, "record_id", F.lit(SALE).alias("kind")).unionByName(
-        expenses.select(*LINEAGE, "record_id", F.lit(EXPENSE).alias("kind"))
+    return sales.select(*IDENTITY, "record_id", F.lit(SALE).alias("kind")).unionByName(
+        expenses.select(*IDENTITY, "record_id", F.lit(EXPENSE).alias("kind"))
     )
 
 

@@ -274,7 +274,7 @@ def regression_training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 REGRESSION_TRAINING_SET_SQL = f"""
 SELECT file_path, seq, branch_id, order_channel, payment_method,
-       CAST(len(list_filter(string_split(coalesce(order_items, ''), ','), x -> trim(x, ' \t\n\r') <> '')) AS INTEGER) AS n_items,
+       CAST(len(list_filter(string_split(coalesce(order_items, ''), ','), lambda x: trim(x, ' \t\n\r') <> '')) AS INTEGER) AS n_items,
        t2 AS total_amount
 FROM ({_FILLED_SQL})
 WHERE t2 IS NOT NULL AND branch_id IS NOT NULL AND order_channel IS NOT NULL AND payment_method IS NOT NULL

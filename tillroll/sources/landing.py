@@ -120,16 +120,12 @@ class EmptyLandingError(RuntimeError):
     """Raised when a read finds no batch file at all."""
 
 
-def _relative(path: F.Column, root: str) -> F.Column:
-    """Strip the landing root (with or without a URI scheme) from a path."""
-    root = root.rstrip("/")
-    bare = root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root
-    pattern = "^(file:|[a-zA-Z][a-zA-Z0-9+.-]*://[^/]*)?/*" + _escape(bare.lstrip("/")) + "/"
-    return F.regexp_replace(path, pattern, "")
+def landing_path(path: F.Column) -> F.Column:
+    """The path of a batch file relative to the landing root.
 
-
-def _escape(text: str) -> str:
-    return "".join("\\" + c if c in r".^$*+?()[]{}|\\" else c for c in text)
+    That is its ``year=/month=/day=`` folders (those present) and its name.
+    """
+    return F.regexp_replace(path, r"^.*?((year=[0-9]+/)?(month=[0-9]+/)?(day=[0-9]+/)?[^/]+)$", "$1")
 
 
 def batch_files(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
@@ -147,7 +143,7 @@ def batch_files(spark: SparkSession, root: str, stream: bool = False) -> DataFra
         .json(root)
     )
     return raw.select(
-        _relative(F.col("_metadata.file_path"), root).alias("file_path"),
+        landing_path(F.col("_metadata.file_path")).alias("file_path"),
         "batch_id",
         "ingested_at",
         F.col("_metadata.file_modification_time").alias("modified_at"),
