@@ -53,6 +53,16 @@ def csv_append_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return csv_roundtrip(sales, f"{new_run_dir(spark, 'csv_append')}/sales")
 
 
+CSV_APPEND_ROUNDTRIP_SQL = """
+SELECT file_path, seq, record_id, nullif(transaction_id, '') AS transaction_id, nullif(branch_id, '') AS branch_id,
+       nullif(order_items, '') AS order_items, order_subtotal, total_amount,
+       CASE WHEN regexp_full_match(customer_arrival_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+            THEN try_cast(customer_arrival_time AS TIMESTAMPTZ) END AS customer_arrival_time
+FROM feed_records, (SELECT 1 UNION ALL SELECT 2) copies(n)
+WHERE record_type = 'SALE' AND file_path IN (SELECT file_path FROM feed_files WHERE records_present)
+"""
+
+
 def json_audit(listing: DataFrame, records: DataFrame, root: str) -> DataFrame:
     """Write a run's sales and expenses as labelled JSON and read them back."""
     raw = L.read_batches(listing, records)
@@ -71,6 +81,15 @@ def json_audit_sink(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+JSON_AUDIT_SINK_SQL = """
+SELECT CASE record_type WHEN 'SALE' THEN 'sales' ELSE 'expenses' END AS kind,
+       (SELECT min(s) || '_' || max(s) FROM (SELECT regexp_extract(file_path, '_([0-9]{8}T[0-9]{6}Z)\\.json$', 1) AS s FROM feed_files) WHERE s <> '') AS label,
+       file_path, seq, record_id
+FROM feed_records
+WHERE record_type IN ('SALE', 'EXPENSE') AND file_path IN (SELECT file_path FROM feed_files WHERE records_present)
+"""
+
+
 def audit_has_every_column(spark: SparkSession, folder: str) -> DataFrame:
     """Keys of each audit set's JSON objects (for checking explicit nulls)."""
     return spark.read.text(f"{folder}/*/*.json").select(

@@ -364,6 +364,42 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 # ------------------------------------------------------------------ jobs over a data folder
 
 
+UPSERT_BRANCHES_SQL = """
+SELECT o.branch_id, o.branch_name, o.city, o.state, o.address, o.branch_manager,
+       coalesce(s.region, 'Other') AS region
+FROM outlets o LEFT JOIN state_regions s ON regexp_replace(o.state, '^\\s+|\\s+$', '', 'g') = s.state
+"""
+
+INSERT_MENU_ITEMS_SQL = """
+SELECT menu_item_id, lower(regexp_replace(item_name, '^\\s+|\\s+$', '', 'g')) AS item_name FROM menu_catalog
+"""
+
+UPSERT_EXPENSES_SQL = """
+WITH src AS (
+  SELECT file_path, seq, record_id, batch_id, branch_id, expense_category,
+         CAST(round(amount, 2) AS DECIMAL(10,2)) AS amount, coalesce(currency, 'NGN') AS currency,
+         raised_by, approved_by, paid_by, approval_status,
+         CASE WHEN regexp_full_match(expense_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(expense_date AS DATE) END AS expense_date,
+         CASE WHEN regexp_full_match(ingested_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+              THEN try_cast(ingested_at AS TIMESTAMPTZ) END AS ingested_at
+  FROM feed_records WHERE record_type = 'EXPENSE'),
+first AS (SELECT record_id, arg_min(struct_pack(batch_id, branch_id, expense_category, currency, raised_by, expense_date, ingested_at), (file_path, seq)) AS f,
+                 arg_max(struct_pack(amount, approved_by, paid_by, approval_status), (file_path, seq)) AS l
+          FROM src GROUP BY record_id)
+SELECT e.record_id, e.batch_id, e.branch_id, e.expense_category,
+       CASE WHEN f.record_id IS NULL THEN e.amount ELSE f.l.amount END AS amount, e.currency, e.raised_by,
+       CASE WHEN f.record_id IS NULL THEN e.approved_by ELSE f.l.approved_by END AS approved_by,
+       CASE WHEN f.record_id IS NULL THEN e.paid_by ELSE f.l.paid_by END AS paid_by,
+       CASE WHEN f.record_id IS NULL THEN e.approval_status ELSE f.l.approval_status END AS approval_status,
+       e.expense_date, e.ingested_at
+FROM expense_ledger e LEFT JOIN first f USING (record_id)
+UNION ALL
+SELECT f.record_id, f.f.batch_id, f.f.branch_id, f.f.expense_category, f.l.amount, f.f.currency, f.f.raised_by,
+       f.l.approved_by, f.l.paid_by, f.l.approval_status, f.f.expense_date, f.f.ingested_at
+FROM first f WHERE f.record_id NOT IN (SELECT record_id FROM expense_ledger)
+"""
+
+
 def upsert_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     inputs = inputs_from_folder(spark, folder)
     menu = menu_dimension(inputs.menu_catalog)
