@@ -192,13 +192,26 @@ def _model_input(df: DataFrame) -> DataFrame:
 def train_total_model(training: DataFrame, min_rows: int = MIN_TRAINING_ROWS, model_path: str | None = None):
     """Fit the fallback forest; None when there are fewer than ``min_rows`` rows.
 
-    With ``model_path`` the fitted pipeline is saved there, so a later run
-    (or a stream's micro-batch) can reuse it.
+    The forest makes one pass over its input per tree level, so the input
+    is spread over at least as many partitions as the cluster has cores
+    (a small training set otherwise trains on one core) and kept in memory
+    for the fit.  With ``model_path`` the fitted pipeline is saved there, so
+    a later run (or a stream's micro-batch) can reuse it.
     """
+    from pyspark import StorageLevel
+
     training = training.select(*FEATURES, "n_items", "total_amount")
     if training.limit(min_rows).count() < min_rows:
         return None
-    model = _forest_pipeline().fit(_model_input(training))
+    data = _model_input(training)
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = _forest_pipeline().fit(data)
+    finally:
+        data.unpersist()
     if model_path:
         model.write().overwrite().save(model_path)
     return model

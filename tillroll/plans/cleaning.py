@@ -115,7 +115,10 @@ def clean_records(
                 _materialize(overall, f"{medians_path}/overall"),
             )
         completed = I.impute_branch_median(filled, medians)
-    cleaned = I.flag_implausible(completed)
+    # Written once: every later use (summary, profiles, saving, loading)
+    # reads the same rows, and model predictions are not recomputed.
+    cleaned = _materialize(I.flag_implausible(completed), f"{work_dir}/cleaned_sales")
+    expenses = _materialize(expenses, f"{work_dir}/cleaned_expenses")
 
     summary = run_summary(raw, cleaned, validation)
     profiles = stage_profiles(raw, cleaned, expenses)

@@ -310,7 +310,7 @@ def load_warehouse(
     spark = inputs.records.sparkSession
     menu = menu_dimension(inputs.menu_catalog)
     if cleaned_sales is None:
-        cleaned_sales = cleaned_sale_rows(REC.sales_of(inputs.records), menu)
+        cleaned_sales = _write(cleaned_sale_rows(REC.sales_of(inputs.records), menu), f"{run_dir}/work/cleaned_sales")
     bad = run_violations(inputs, cleaned_sales)
     if not quarantine:
         broken = bad.limit(20).collect()
