@@ -169,7 +169,9 @@ def test_load_fails_loudly_by_default_and_quarantines_on_request(spark, inputs):
     run = new_run_dir(spark, "test-load")
     with pytest.raises(W.ConstraintViolationError):
         W.load_warehouse(inputs, f"{run}/strict")
-    assert not os.path.exists(f"{run}/strict".replace("file:", ""))
+    strict = f"{run}/strict".replace("file:", "")
+    for name in ("branches", "menu_items", "sales", "sales_items", "expenses", W.PUBLISHED_MARKER):
+        assert not os.path.exists(os.path.join(strict, name))
     tables = W.load_warehouse(inputs, f"{run}/lenient", quarantine=True)
     assert set(tables) == {"branches", "menu_items", "sales", "sales_items", "expenses", "quarantine"}
     sales = tables["sales"]
