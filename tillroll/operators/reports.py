@@ -248,6 +248,16 @@ def revenue_by_payment_method(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_order_channel(sales: DataFrame) -> DataFrame:
+    """Completed revenue and sale count per order channel, highest first."""
+    return (
+        completed(sales)
+        .groupBy("order_channel")
+        .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("n_sales"))
+        .orderBy(F.desc("revenue"), "order_channel")
+    )
+
+
 def profit_by_branch(sales: DataFrame, expenses: DataFrame, outlets: DataFrame) -> DataFrame:
     revenue = branch_revenue(sales)
     approved = (

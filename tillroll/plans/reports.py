@@ -264,6 +264,17 @@ GROUP BY payment_method ORDER BY revenue DESC, payment_method
 """
 
 
+def revenue_by_order_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return R.revenue_by_order_channel(_t(spark, folder).sales_ledger)
+
+
+REVENUE_BY_ORDER_CHANNEL_SQL = """
+SELECT order_channel, sum(total_amount) AS revenue, count(*) AS n_sales
+FROM sales_ledger WHERE transaction_status = 'COMPLETED'
+GROUP BY order_channel ORDER BY revenue DESC, order_channel
+"""
+
+
 def profit_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return R.profit_by_branch(t.sales_ledger, t.expense_ledger, t.outlets)

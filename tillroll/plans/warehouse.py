@@ -440,6 +440,11 @@ def constraint_violations_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_violations(inputs, cleaned)
 
 
+def violations_by_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each warehouse rule is broken by the folder's feed."""
+    return C.violations_by_rule(constraint_violations_job(spark, folder))
+
+
 def load_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine-mode load of the folder's feed; row counts of the published tables."""
     inputs = inputs_from_folder(spark, folder)
