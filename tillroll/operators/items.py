@@ -129,9 +129,14 @@ def clean_order_items(sales: DataFrame, menu: DataFrame, cutoff: float = TYPO_CU
         F.coalesce(F.col("quantity"), F.lit(1)) > 1,
         F.concat(F.col("corrected"), F.lit("(x"), F.col("quantity").cast("string"), F.lit(")")),
     ).otherwise(F.col("corrected"))
-    # Copies of a record share (file_path, seq); identical entries collapse.
-    per_sale = lines.groupBy("file_path", "seq").agg(
-        F.array_sort(F.array_distinct(F.collect_list(F.struct("pos", text.alias("text"))))).alias("_entries"),
+    # Copies of a record share (file_path, seq) and have identical lines.
+    # Dropping duplicate lines first (a map-side aggregation) means a record
+    # repeated many times still folds only its own entries in one task.
+    unique_lines = lines.select("file_path", "seq", "pos", text.alias("text"), "changed").dropDuplicates(
+        ["file_path", "seq", "pos"]
+    )
+    per_sale = unique_lines.groupBy("file_path", "seq").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "text"))).alias("_entries"),
         F.bool_or("changed").alias("_fixed"),
     )
     cleaned = per_sale.select(
