@@ -6,10 +6,9 @@ either a random-forest model (when there are enough training rows) or the
 branch median.  Every fill is marked, and implausible fills are flagged,
 never dropped.
 
-Statistics (medians, quartiles) are exact by default.  Spark's exact
-percentile keeps one entry per distinct value of a group in the final
-merge, so for a very large hot group use :func:`approx_subtotal_fence`,
-which uses the bounded-memory quantile sketch instead.
+Statistics (medians, quartiles) are exact and computed without gathering
+a group in one task (:mod:`tillroll.operators.quantiles`);
+:func:`approx_subtotal_fence` offers the one-pass sketch instead.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import split_entries
+from tillroll.operators.quantiles import exact_percentiles
 
 ALGEBRAIC = "algebraic"
 REGRESSION = "regression"
@@ -243,16 +243,16 @@ def apply_regression(filled: DataFrame, model) -> DataFrame:
 def median_totals(filled: DataFrame, known: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """(per-branch medians, one-row overall median) of known totals.
 
-    ``known`` selects the rows that count (default: total not null).
+    ``known`` selects the rows that count (default: total not null).  The
+    medians are exact (see :mod:`tillroll.operators.quantiles`) and never
+    gather a branch's totals in one task.
     """
     cond = _t().isNotNull() if known is None else (known & _t().isNotNull())
-    base = filled.filter(cond)
-    per_branch = (
-        base.filter(F.col("branch_id").isNotNull())
-        .groupBy("branch_id")
-        .agg(F.median("total_amount").alias("_branch_median"))
-    )
-    overall = base.agg(F.median("total_amount").alias("_overall_median"))
+    base = filled.filter(cond).select("branch_id", "total_amount")
+    per_branch = exact_percentiles(
+        base.filter(F.col("branch_id").isNotNull()), "total_amount", [0.5], by=["branch_id"]
+    ).select("branch_id", F.col("q").alias("_branch_median"))
+    overall = exact_percentiles(base, "total_amount", [0.5]).select(F.col("q").alias("_overall_median"))
     return per_branch, overall
 
 
@@ -307,13 +307,19 @@ def subtotal_fence(sales: DataFrame, approximate: bool = False, accuracy: int =
     quartiles interpolate at (n - 1) * p; the approximate ones come from
     Spark's quantile sketch, with rank error at most n / accuracy.
     """
-    base = sales.filter(_s().isNotNull())
     if approximate:
+        base = sales.filter(_s().isNotNull())
         q = F.percentile_approx("order_subtotal", F.array(F.lit(0.25), F.lit(0.75)), accuracy)
+        stats = base.agg(q.alias("_q"), F.max("order_subtotal").alias("max_subtotal")).select(
+            F.col("_q")[0].cast("double").alias("_q1"), F.col("_q")[1].cast("double").alias("_q3"), "max_subtotal"
+        )
     else:
-        q = F.percentile("order_subtotal", F.array(F.lit(0.25), F.lit(0.75)))
-    stats = base.agg(q.alias("_q"), F.max("order_subtotal").alias("max_subtotal"))
-    q1, q3 = F.col("_q")[0].cast("double"), F.col("_q")[1].cast("double")
+        stats = exact_percentiles(sales, "order_subtotal", [0.25, 0.75], accuracy=accuracy).agg(
+            F.max(F.when(F.col("_i") == 0, F.col("q"))).alias("_q1"),
+            F.max(F.when(F.col("_i") == 1, F.col("q"))).alias("_q3"),
+            F.max("max").alias("max_subtotal"),
+        )
+    q1, q3 = F.col("_q1"), F.col("_q3")
     return stats.select(
         q1.alias("q1"),
         q3.alias("q3"),
