@@ -410,8 +410,8 @@ def upsert_sales_job(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_sales_items_job(spark: SparkSession, folder: str) -> DataFrame:
     inputs = inputs_from_folder(spark, folder)
     menu = menu_dimension(inputs.menu_catalog)
-    cleaned = cleaned_sale_rows(REC.sales_of(inputs.records), menu)
     run_dir = new_run_dir(spark, "upsert_sales_items")
+    cleaned = _write(cleaned_sale_rows(REC.sales_of(inputs.records), menu), f"{run_dir}/cleaned_sales")
     stored = _write(upsert_sales(inputs.sales, sales_source(cleaned)), f"{run_dir}/sales")
     lines = item_lines_source(cleaned, menu)
     return upsert_sales_items(inputs.lines, lines, stored)
