@@ -109,14 +109,30 @@ def item_name_corrections(names: DataFrame, menu: DataFrame, cutoff: float = TYP
     )
 
 
-def corrected_lines(sales: DataFrame, menu: DataFrame, cutoff: float = TYPO_CUTOFF) -> DataFrame:
-    """Order lines with the correction of their lower-cased name attached."""
+def name_corrections_of(sales: DataFrame, menu: DataFrame, cutoff: float = TYPO_CUTOFF) -> DataFrame:
+    """The corrections of every distinct item name ordered in ``sales``."""
+    return item_name_corrections(distinct_names(order_lines(sales)), menu, cutoff)
+
+
+def corrected_lines(
+    sales: DataFrame, menu: DataFrame, cutoff: float = TYPO_CUTOFF, corrections: DataFrame | None = None
+) -> DataFrame:
+    """Order lines with the correction of their lower-cased name attached.
+
+    ``corrections`` may be given precomputed (one row per distinct name, as
+    from :func:`name_corrections_of`); a run that writes it once and reads it
+    back lets Spark see its real size and broadcast it, so the order lines
+    are not shuffled for this join.
+    """
     lines = order_lines(sales).withColumn("name", F.lower("item_name"))
-    corrections = item_name_corrections(distinct_names(lines), menu, cutoff)
+    if corrections is None:
+        corrections = item_name_corrections(distinct_names(lines), menu, cutoff)
     return lines.join(corrections, "name", "left")
 
 
-def clean_order_items(sales: DataFrame, menu: DataFrame, cutoff: float = TYPO_CUTOFF) -> DataFrame:
+def clean_order_items(
+    sales: DataFrame, menu: DataFrame, cutoff: float = TYPO_CUTOFF, corrections: DataFrame | None = None
+) -> DataFrame:
     """Add ``order_items_clean`` and ``order_items_typo_fixed`` to every sale row.
 
     The clean text lists corrected names in position order, with ``(xN)``
@@ -124,7 +140,7 @@ def clean_order_items(sales: DataFrame, menu: DataFrame, cutoff: float = TYPO_CU
     changed (a change of case alone does not count).  Null or blank items
     give ``""`` and false.
     """
-    lines = corrected_lines(sales, menu, cutoff)
+    lines = corrected_lines(sales, menu, cutoff, corrections)
     text = F.when(
         F.coalesce(F.col("quantity"), F.lit(1)) > 1,
         F.concat(F.col("corrected"), F.lit("(x"), F.col("quantity").cast("string"), F.lit(")")),

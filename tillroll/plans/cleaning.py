@@ -56,6 +56,7 @@ class CleaningResult:
     summary: DataFrame
     model_path: str | None
     medians_path: str | None
+    corrections: DataFrame | None = None
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
@@ -94,7 +95,8 @@ def clean_records(
     sales, expenses = REC.split_record_types(raw)
     sales = REC.repair_branch_fields(sales, outlets)
     expenses = REC.repair_branch_fields(expenses, outlets).drop("branch_manager")
-    sales = IT.clean_order_items(sales, menu, cutoff)
+    corrections = _materialize(IT.name_corrections_of(sales, menu, cutoff), f"{work_dir}/item_corrections")
+    sales = IT.clean_order_items(sales, menu, cutoff, corrections)
     validation = I.validate_formula(sales)
     filled = _materialize(I.impute_algebraic(sales), f"{work_dir}/formula_filled")
 
@@ -122,7 +124,9 @@ def clean_records(
 
     summary = run_summary(raw, cleaned, validation)
     profiles = stage_profiles(raw, cleaned, expenses)
-    return CleaningResult(raw, cleaned, expenses, validation, profiles, summary, model_path, medians_path)
+    return CleaningResult(
+        raw, cleaned, expenses, validation, profiles, summary, model_path, medians_path, corrections
+    )
 
 
 def run_summary(raw: DataFrame, cleaned_sales: DataFrame, validation: DataFrame) -> DataFrame:

@@ -95,9 +95,9 @@ class ConstraintViolationError(ValueError):
 # ------------------------------------------------------------------ run sources
 
 
-def cleaned_sale_rows(sales: DataFrame, menu: DataFrame) -> DataFrame:
+def cleaned_sale_rows(sales: DataFrame, menu: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
     """Typed SALE rows after the formula fill and item cleaning."""
-    return IT.clean_order_items(I.impute_algebraic(sales), menu)
+    return IT.clean_order_items(I.impute_algebraic(sales), menu, corrections=corrections)
 
 
 def sales_source(cleaned: DataFrame, order: list[str] | None = None) -> DataFrame:
@@ -206,10 +206,12 @@ def insert_menu_items(target: DataFrame, menu: DataFrame, extra_names: list[str]
     return target.select("menu_item_id", "item_name").unionByName(numbered)
 
 
-def item_lines_source(cleaned: DataFrame, menu: DataFrame, order: list[str] | None = None) -> DataFrame:
+def item_lines_source(
+    cleaned: DataFrame, menu: DataFrame, order: list[str] | None = None, corrections: DataFrame | None = None
+) -> DataFrame:
     """Order lines of the run's sales resolved to menu ids (unresolved skipped)."""
     order = order or SOURCE_ORDER
-    lines = IT.corrected_lines(cleaned, menu)
+    lines = IT.corrected_lines(cleaned, menu, corrections=corrections)
     keys = cleaned.select(*dict.fromkeys([*order, "file_path", "seq", "transaction_id"]))
     resolved = lines.join(
         menu.select(F.col("item_name").alias("corrected"), "menu_item_id"), "corrected", "inner"
@@ -300,6 +302,7 @@ def load_warehouse(
     run_dir: str,
     quarantine: bool = False,
     cleaned_sales: DataFrame | None = None,
+    corrections: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Load one run into new copies of the five tables under ``run_dir``.
 
@@ -309,8 +312,14 @@ def load_warehouse(
     """
     spark = inputs.records.sparkSession
     menu = menu_dimension(inputs.menu_catalog)
+    if corrections is None:
+        corrections = _write(
+            IT.name_corrections_of(REC.sales_of(inputs.records), menu), f"{run_dir}/work/item_corrections"
+        )
     if cleaned_sales is None:
-        cleaned_sales = _write(cleaned_sale_rows(REC.sales_of(inputs.records), menu), f"{run_dir}/work/cleaned_sales")
+        cleaned_sales = _write(
+            cleaned_sale_rows(REC.sales_of(inputs.records), menu, corrections), f"{run_dir}/work/cleaned_sales"
+        )
     bad = run_violations(inputs, cleaned_sales)
     if not quarantine:
         broken = bad.limit(20).collect()
@@ -338,7 +347,7 @@ def load_warehouse(
     out["sales"] = _write(
         upsert_sales(inputs.sales, sales_source(good_sales, order), order), f"{run_dir}/sales"
     )
-    lines = item_lines_source(good_sales, menu, order)
+    lines = item_lines_source(good_sales, menu, order, corrections)
     out["sales_items"] = _write(
         upsert_sales_items(inputs.lines, lines, out["sales"], order), f"{run_dir}/sales_items"
     )
@@ -411,9 +420,11 @@ def upsert_sales_items_job(spark: SparkSession, folder: str) -> DataFrame:
     inputs = inputs_from_folder(spark, folder)
     menu = menu_dimension(inputs.menu_catalog)
     run_dir = new_run_dir(spark, "upsert_sales_items")
-    cleaned = _write(cleaned_sale_rows(REC.sales_of(inputs.records), menu), f"{run_dir}/cleaned_sales")
+    sales = REC.sales_of(inputs.records)
+    corrections = _write(IT.name_corrections_of(sales, menu), f"{run_dir}/item_corrections")
+    cleaned = _write(cleaned_sale_rows(sales, menu, corrections), f"{run_dir}/cleaned_sales")
     stored = _write(upsert_sales(inputs.sales, sales_source(cleaned)), f"{run_dir}/sales")
-    lines = item_lines_source(cleaned, menu)
+    lines = item_lines_source(cleaned, menu, corrections=corrections)
     return upsert_sales_items(inputs.lines, lines, stored)
 
 
