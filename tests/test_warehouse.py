@@ -183,3 +183,22 @@ def test_load_fails_loudly_by_default_and_quarantines_on_request(spark, inputs):
     expected = W.upsert_sales(inputs.sales, W.sales_source(kept))
     assert sorted(map(tuple, sales.collect())) == sorted(map(tuple, expected.collect()))
     assert tables["quarantine"].filter(F.col("rule").isNull()).count() == 0
+
+
+def test_load_from_the_cleaned_csv_folder(spark, small_dir):
+    from tillroll.plans import cleaning
+
+    result = cleaning.run_cleaning(spark, small_dir, save=True)
+    folder = result.sales.inputFiles()[0].rsplit("/cleaned_sales/", 1)[0] + "/output"
+    stored = W.inputs_from_folder(spark, small_dir)
+    from tillroll.session import new_run_dir
+
+    tables = W.load_from_cleaned_csv(spark, folder, stored, new_run_dir(spark, "test-csv-load"), quarantine=True)
+    sales = tables["sales"]
+    assert sales.count() == sales.select("transaction_id").distinct().count()
+    assert sales.count() >= stored.sales.count()
+    cleaned_ids = {r.transaction_id for r in result.sales.select("transaction_id").collect() if r.transaction_id}
+    held = tables["quarantine"].select("file_path", "seq").distinct()
+    kept = {r.transaction_id for r in result.sales.join(held, ["file_path", "seq"], "left_anti").collect() if r.transaction_id}
+    loaded = {r.transaction_id for r in sales.select("transaction_id").collect()}
+    assert kept <= loaded and cleaned_ids

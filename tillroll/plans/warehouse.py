@@ -362,6 +362,64 @@ def load_warehouse(
     return out
 
 
+def cleaned_csv_schemas() -> tuple[T.StructType, T.StructType]:
+    """Schemas of the cleaned sales and expenses CSV folders a cleaning run saves."""
+    typed = {f.name: f.dataType for f in L.TYPED_RECORD_SCHEMA.fields}
+    lineage = [T.StructField("file_path", T.StringType()), T.StructField("seq", T.IntegerType())]
+    sale_fields = [*L.SHARED_FIELDS, *L.SALE_FIELDS]
+    sales = T.StructType(
+        lineage
+        + [T.StructField(c, typed[c]) for c in sale_fields]
+        + [
+            T.StructField("order_items_clean", T.StringType()),
+            T.StructField("order_items_typo_fixed", T.BooleanType()),
+            T.StructField("total_amount_imputed", T.BooleanType()),
+            T.StructField("imputation_method", T.StringType()),
+            T.StructField("imputation_flagged_implausible", T.BooleanType()),
+        ]
+    )
+    expenses = T.StructType(lineage + [T.StructField(c, typed[c]) for c in [*L.SHARED_FIELDS, *L.EXPENSE_FIELDS]])
+    return sales, expenses
+
+
+def load_from_cleaned_csv(
+    spark: SparkSession,
+    csv_folder: str,
+    stored: RunInputs,
+    run_dir: str,
+    quarantine: bool = False,
+) -> dict[str, DataFrame]:
+    """Load the cleaned sales and expenses a cleaning run saved as CSV.
+
+    ``csv_folder`` holds ``sales/`` and ``expenses/`` as written by the
+    cleaning run; ``stored`` supplies the reference and stored tables (its
+    ``records`` are ignored).
+    """
+    from tillroll.sources.sinks import read_csv
+
+    sales_schema, expense_schema = cleaned_csv_schemas()
+    sales = read_csv(spark, f"{csv_folder}/sales", sales_schema)
+    expenses = read_csv(spark, f"{csv_folder}/expenses", expense_schema)
+    def as_records(df: DataFrame) -> DataFrame:
+        cols = [
+            F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in L.TYPED_RECORD_SCHEMA.fields
+        ]
+        return df.select("file_path", "seq", *cols)
+
+    records = as_records(sales).unionByName(as_records(expenses))
+    inputs = RunInputs(
+        records=records,
+        outlets=stored.outlets,
+        state_regions=stored.state_regions,
+        menu_catalog=stored.menu_catalog,
+        sales=stored.sales,
+        lines=stored.lines,
+        expenses=stored.expenses,
+    )
+    return load_warehouse(inputs, run_dir, quarantine=quarantine, cleaned_sales=sales)
+
+
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     counts = None
     for name, df in tables.items():

@@ -94,6 +94,24 @@ RAW_RECORD_SCHEMA = T.StructType(
     ]
 )
 
+#: One record after :func:`typed_records`: times are timestamps, the date a date.
+TYPED_RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField(
+            name,
+            T.DoubleType()
+            if name in MONEY_FIELDS
+            else T.TimestampType()
+            if name in {"customer_arrival_time", "customer_departure_time", "ingested_at"}
+            else T.DateType()
+            if name == "expense_date"
+            else T.StringType(),
+            True,
+        )
+        for name in RECORD_FIELDS
+    ]
+)
+
 #: The envelope of a batch file.
 BATCH_FILE_SCHEMA = T.StructType(
     [
