@@ -400,6 +400,7 @@ def load_from_cleaned_csv(
     sales_schema, expense_schema = cleaned_csv_schemas()
     sales = read_csv(spark, f"{csv_folder}/sales", sales_schema)
     expenses = read_csv(spark, f"{csv_folder}/expenses", expense_schema)
+
     def as_records(df: DataFrame) -> DataFrame:
         cols = [
             F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
