@@ -86,3 +86,19 @@ def test_negative_dwell(spark):
     df = spark.createDataFrame(rows, "file_path string, seq int, record_id string, customer_arrival_time timestamp, customer_departure_time timestamp")
     got = [(r.seq, r.dwell_minutes) for r in Q.negative_dwell(df).collect()]
     assert got == [(0, -29.0)]
+
+
+def test_field_profile_matches_a_column_by_column_count(spark, medium_dir):
+    from tillroll.plans import feed
+
+    sales = REC.sales_of(feed.read_batches(spark, medium_dir))
+    rows = sales.collect()
+    got = {r.column_name: r for r in Q.field_profile(sales).collect()}
+    for i, name in enumerate(sales.columns):
+        values = [r[i] for r in rows]
+        present = [v for v in values if v is not None]
+        r = got[name]
+        assert r.null_count == len(values) - len(present), name
+        assert r.n_distinct == len({0.0 if v == 0 else v for v in present}), name
+        if r.min_value is not None:
+            assert (r.min_value, r.max_value) == (float(min(present)), float(max(present))), name
