@@ -202,3 +202,13 @@ def test_load_from_the_cleaned_csv_folder(spark, small_dir):
     kept = {r.transaction_id for r in result.sales.join(held, ["file_path", "seq"], "left_anti").collect() if r.transaction_id}
     loaded = {r.transaction_id for r in sales.select("transaction_id").collect()}
     assert kept <= loaded and cleaned_ids
+
+
+def test_rule_check_does_not_depend_on_item_cleaning(spark, inputs):
+    menu = W.menu_dimension(inputs.menu_catalog)
+    sales = W.REC.sales_of(inputs.records)
+    cleaned = W.cleaned_sale_rows(sales, menu)
+    filled = W.I.impute_algebraic(sales)
+    a = sorted(map(tuple, W.run_violations(inputs, cleaned).collect()))
+    b = sorted(map(tuple, W.run_violations(inputs, filled).collect()))
+    assert a == b and a

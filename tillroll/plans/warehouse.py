@@ -283,11 +283,13 @@ def run_violations(inputs: RunInputs, cleaned_sales: DataFrame) -> DataFrame:
     Values are checked as delivered (doubles), before the decimal cast, so
     an oversized amount breaks its range rule rather than turning null.
     """
+    def flag(name: str) -> F.Column:
+        # Item cleaning never leaves the typo flag null, so rows checked
+        # before cleaning may go without it.
+        return F.coalesce(F.col(name), F.lit(False)) if name in cleaned_sales.columns else F.lit(False)
+
     sales = cleaned_sales.filter(F.col("transaction_id").isNotNull()).withColumns(
-        {
-            "order_items_typo_fixed": F.coalesce("order_items_typo_fixed", F.lit(False)),
-            "total_amount_imputed": F.coalesce("total_amount_imputed", F.lit(False)),
-        }
+        {"order_items_typo_fixed": flag("order_items_typo_fixed"), "total_amount_imputed": flag("total_amount_imputed")}
     )
     return C.constraint_violations(sales, REC.expenses_of(inputs.records), inputs.outlets)
 
@@ -504,10 +506,13 @@ def insert_menu_items_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def constraint_violations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Broken rules of the folder's feed as a load would check them.
+
+    The rules read the formula-filled totals but nothing that item cleaning
+    changes, so the check skips the cleaning.
+    """
     inputs = inputs_from_folder(spark, folder)
-    menu = menu_dimension(inputs.menu_catalog)
-    cleaned = cleaned_sale_rows(REC.sales_of(inputs.records), menu)
-    return run_violations(inputs, cleaned)
+    return run_violations(inputs, I.impute_algebraic(REC.sales_of(inputs.records)))
 
 
 def violations_by_rule(spark: SparkSession, folder: str) -> DataFrame:
