@@ -17,6 +17,7 @@ SCHEMA = (
 
 
 def frame(spark, rows):
+    """Made-up sale rows with the given branch, codes, items and money fields."""
     full = [("f.json", i, f"r{i}", f"t{i}", *r) for i, r in enumerate(rows)]
     return spark.createDataFrame(full, SCHEMA)
 

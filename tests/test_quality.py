@@ -12,6 +12,7 @@ from tillroll.operators import records as REC
 
 @pytest.fixture(scope="module")
 def raw(spark):
+    # Made-up raw records covering nulls, blanks, a lower-case tag and repeated ids.
     rows = [
         ("f", 0, "SALE", "BR-06", None, "T1", None, 100.0, "COMPLETED", "burger", "ONLINE", "ONLINE"),
         ("f", 1, "SALE", "BR-06", "Name", "T1", "M1", None, "COMPLETED", "   ", "ONLINE", "PHYSICAL"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.oracle import assert_same_rows, duckdb_over, rows_of_spark, rows_of_sql
@@ -62,13 +64,7 @@ def test_report_matches_sql(spark, medium_dir, name, sql, ordered):
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql_on_odd_rows(spark, name, sql, ordered):
-    import os
-
-    odd = os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) \
-        else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    if not os.path.isdir(odd):
-        pytest.skip("no odd-rows folder next to the test data")
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     got = rows_of_spark(getattr(P, name)(spark, odd))
     want = rows_of_sql(duckdb_over(odd), sql)
-    assert_same_rows(got, want, ordered=ordered and name not in ("branch_options",))
+    assert_same_rows(got, want, ordered=ordered)

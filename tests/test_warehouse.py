@@ -127,6 +127,7 @@ def test_menu_insert_appends_new_names(spark):
 
 
 def test_constraint_rules(spark):
+    # Made-up sale rows: one clean, two breaking several rules each.
     rows = [
         ("f", 0, "SALE", "TXN-1", "BR-01", "ONLINE", 10.0, 0.5, 5.0, "CASH", "COMPLETED", "ONLINE"),
         ("f", 1, "SALE", "TXN-2", "BR-99", "WEB", -1.0, 1.5, 2e8, "CARD", "PENDING", None),
