@@ -213,3 +213,12 @@ def test_rule_check_does_not_depend_on_item_cleaning(spark, inputs):
     a = sorted(map(tuple, W.run_violations(inputs, cleaned).collect()))
     b = sorted(map(tuple, W.run_violations(inputs, filled).collect()))
     assert a == b and a
+
+
+def test_copies_of_a_record_do_not_multiply_item_lines(spark, inputs):
+    menu = W.menu_dimension(inputs.menu_catalog)
+    sales = W.REC.sales_of(inputs.records).limit(20)
+    copies = sales.unionByName(sales).unionByName(sales)
+    once = W.item_lines_source(W.cleaned_sale_rows(sales, menu), menu)
+    thrice = W.item_lines_source(W.cleaned_sale_rows(copies, menu), menu)
+    assert thrice.count() == once.count()

@@ -211,8 +211,12 @@ def item_lines_source(
 ) -> DataFrame:
     """Order lines of the run's sales resolved to menu ids (unresolved skipped)."""
     order = order or SOURCE_ORDER
-    lines = IT.corrected_lines(cleaned, menu, corrections=corrections)
-    keys = cleaned.select(*dict.fromkeys([*order, "file_path", "seq", "transaction_id"]))
+    # Copies of a record share (file_path, seq) and carry identical lines;
+    # one of each is enough, and joining copies to copies would multiply them.
+    lines = IT.corrected_lines(cleaned, menu, corrections=corrections).dropDuplicates(["file_path", "seq", "pos"])
+    keys = cleaned.select(*dict.fromkeys([*order, "file_path", "seq", "transaction_id"])).dropDuplicates(
+        ["file_path", "seq"]
+    )
     resolved = lines.join(
         menu.select(F.col("item_name").alias("corrected"), "menu_item_id"), "corrected", "inner"
     )
