@@ -49,3 +49,12 @@ def test_job_matches_sql(spark, job, sql, folder):
     got = rows_of_spark(job(spark, path))
     want = rows_of_sql(duckdb_over(path), sql)
     assert_same_rows(got, want)
+
+
+def test_approximate_fence_is_within_one_percent(spark, medium_dir):
+    approx = P.approx_subtotal_fence(spark, medium_dir).first()
+    exact = P.I.subtotal_fence(P.feed_sales(spark, medium_dir)).first()
+    for name in ("q1", "q3", "fence"):
+        assert abs(approx[name] - exact[name]) <= 0.01 * abs(exact[name]), name
+    sales = P.feed_sales(spark, medium_dir)
+    assert approx.n_over == sales.filter(sales.order_subtotal > approx.fence).count()
