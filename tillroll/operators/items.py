@@ -194,7 +194,7 @@ def top_ordered_items(sales: DataFrame, menu: DataFrame, top_n: int = 8, cutoff:
     top = counts.orderBy(*order).limit(top_n)
     return top.select(
         "item_name", "n_mentions", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")
-    )
+    ).orderBy("rank")
 
 
 def unmatched_items(sales: DataFrame, menu: DataFrame, cutoff: float = TYPO_CUTOFF) -> DataFrame:

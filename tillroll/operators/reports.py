@@ -339,6 +339,7 @@ def _ranked(per_branch: DataFrame, outlets: DataFrame, order: list[Column], n: i
             strip_brand(F.col("branch_name"), prefix).alias("branch_name"),
             "revenue",
         )
+        .orderBy("rank")
     )
 
 
