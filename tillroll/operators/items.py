@@ -22,6 +22,8 @@ from tillroll.functions.similarity import char_masks, lcs_length, similarity
 from tillroll.functions.text import code_points, entry_name, entry_quantity, split_entries
 
 TYPO_CUTOFF = 75.0
+# The menu side of the scoring is broadcast only up to this many items.
+MAX_BROADCAST_MENU = 100_000
 
 
 def order_lines(sales: DataFrame) -> DataFrame:
@@ -51,13 +53,15 @@ def _menu_side(menu: DataFrame) -> DataFrame:
 def item_match_candidates(names: DataFrame, menu: DataFrame) -> DataFrame:
     """Every (name, menu item) pair with its similarity and rank for the name.
 
-    ``menu`` is the menu dimension.  The pair set is names x menu items: the
-    menu side is a bounded dimension, broadcast to the tasks holding the
-    names.
+    ``menu`` is the menu dimension.  The pair set is names x menu items; the
+    menu side is broadcast to the tasks holding the names when its row count
+    is within :data:`MAX_BROADCAST_MENU`.
     """
     side = _menu_side(menu)
+    if menu.count() <= MAX_BROADCAST_MENU:
+        side = F.broadcast(side)
     a = code_points(F.col("name"))
-    pairs = names.crossJoin(F.broadcast(side)).select(
+    pairs = names.crossJoin(side).select(
         "name",
         "menu_item_id",
         "menu_pos",
