@@ -130,9 +130,14 @@ def test_regression_fallback_predicts_within_label_range(spark):
     filled = I.impute_algebraic(frame(spark, rows))
     training = I.regression_training_set(filled)
     assert training.count() == 50
-    model = I.train_total_model(training)
+    from tillroll.session import new_run_dir
+
+    path = new_run_dir(spark, "test-model")
+    model = I.train_total_model(training, model_path=path)
     assert model is not None
     out = I.impute_regression(filled, model).collect()
+    again = I.impute_regression(filled, I.load_total_model(path)).collect()
+    assert [r.total_amount for r in again] == [r.total_amount for r in out]
     assert len(out) == 1 and out[0].imputation_method == "regression" and out[0].total_amount_imputed
     labels = [r[6] for r in rows[:-1]]
     assert min(labels) <= out[0].total_amount <= max(labels)

@@ -103,3 +103,15 @@ def test_field_profile_matches_a_column_by_column_count(spark, medium_dir):
         assert r.n_distinct == len({0.0 if v == 0 else v for v in present}), name
         if r.min_value is not None:
             assert (r.min_value, r.max_value) == (float(min(present)), float(max(present))), name
+
+
+def test_empty_columns_are_named_and_dropped_only_on_request(spark, raw):
+    from pyspark.sql import functions as F
+
+    sales = REC.sales_of(raw).withColumn("gone", F.lit(None).cast("string"))
+    kept = {r.column_name: r.kept for r in REC.drop_empty_columns(sales).collect()}
+    assert kept["order_items"] is True and kept["gone"] is False
+    assert "gone" in sales.columns
+    assert "gone" not in REC.without_empty_columns(sales).columns
+    no_sales = REC.drop_empty_columns(raw.filter(F.col("record_type") == "none"))
+    assert all(not r.kept for r in no_sales.collect())

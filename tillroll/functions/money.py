@@ -18,8 +18,3 @@ def pct(part: Column, whole: Column, digits: int = 1) -> Column:
     """100 * part / whole rounded half to even; 0.0 when whole is zero or null."""
     ratio = F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
     return F.coalesce(F.bround(ratio, digits), F.lit(0.0))
-
-
-def share(part: Column, whole: Column) -> Column:
-    """part / whole as a double, 0.0 when whole is zero or null."""
-    return F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")), F.lit(0.0))

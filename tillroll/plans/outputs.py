@@ -7,7 +7,6 @@ return what was read back from it, so the result proves the round trip.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators import records as REC
@@ -88,10 +87,3 @@ SELECT CASE record_type WHEN 'SALE' THEN 'sales' ELSE 'expenses' END AS kind,
 FROM feed_records
 WHERE record_type IN ('SALE', 'EXPENSE') AND file_path IN (SELECT file_path FROM feed_files WHERE records_present)
 """
-
-
-def audit_has_every_column(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys of each audit set's JSON objects (for checking explicit nulls)."""
-    return spark.read.text(f"{folder}/*/*.json").select(
-        F.map_keys(F.from_json("value", "map<string,string>")).alias("keys")
-    )
