@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -204,3 +205,26 @@ def test_cleaning_keeps_row_count(sales, menu):
     assert IT.clean_order_items(sales, menu).count() == sales.count()
     assert IT.clean_order_items(sales.repartition(5), menu).filter(F.col("order_items_typo_fixed")).count() == \
         IT.clean_order_items(sales, menu).filter(F.col("order_items_typo_fixed")).count()
+
+
+def test_random_pairs_match_brute_force(spark):
+    from tillroll.functions.similarity import char_masks, lcs_length, similarity
+    from tillroll.functions.text import code_points
+
+    rng = random.Random(11)
+    alphabet = "abcdeé ọ́x"
+    pairs = []
+    for i in range(300):
+        a = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 20)))
+        b = "".join(rng.choice(alphabet) for _ in range(rng.choice([rng.randint(0, 12), rng.randint(60, 90)])))
+        pairs.append((i, a, b))
+    df = spark.createDataFrame(pairs, "id int, a string, b string")
+    masked = char_masks(df.select("id", "b"), "id", "b").join(df, "id")
+    a_chars = code_points(F.col("a"))
+    out = masked.select(
+        "id", "a", "b",
+        similarity(lcs_length(a_chars, F.col("_chars"), F.col("_masks")), F.size(a_chars), F.size("_chars")).alias("s"),
+    ).collect()
+    assert len(out) == len(pairs)
+    for r in out:
+        assert r.s == pytest.approx(ratio(r.a, r.b)), (r.a, r.b)
