@@ -61,3 +61,14 @@ def test_cleaning_run_with_median_fallback(spark):
     stages = {r.stage for r in result.profiles.select("stage").distinct().collect()}
     assert stages == {"raw", "cleaned"}
     assert result.expenses.filter(F.col("branch_name") == "Ember Kitchen Two").count() == 1
+
+
+def test_saved_run_writes_outputs_and_profiles(spark, small_dir):
+    from tillroll.plans.cleaning import run_cleaning
+
+    result = run_cleaning(spark, small_dir, save=True)
+    out = result.sales.inputFiles()[0].rsplit("/cleaned_sales/", 1)[0] + "/output"
+    stages = {r.stage for r in spark.read.parquet(f"{out}/quality_profiles").select("stage").distinct().collect()}
+    assert stages == {"raw", "cleaned"}
+    assert spark.read.parquet(f"{out}/summary").count() == 1
+    assert result.model_path is not None or result.medians_path is not None

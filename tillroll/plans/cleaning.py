@@ -148,9 +148,15 @@ def run_summary(raw: DataFrame, cleaned_sales: DataFrame, validation: DataFrame)
 
 
 def save_outputs(result: CleaningResult, folder: str) -> None:
-    """Append the cleaned sales and expenses to CSV folders."""
+    """Append the cleaned sales and expenses to CSV folders.
+
+    The run's labelled quality scorecards (raw and cleaned) and its summary
+    are written beside them.
+    """
     S.append_csv(result.sales, f"{folder}/sales")
     S.append_csv(result.expenses, f"{folder}/expenses")
+    result.profiles.write.mode("errorifexists").parquet(f"{folder}/quality_profiles")
+    result.summary.write.mode("errorifexists").parquet(f"{folder}/summary")
 
 
 def run_cleaning(
