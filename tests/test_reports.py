@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tests.oracle import assert_same_rows, duckdb_over, rows_of_spark, rows_of_sql
+from tests.sql_check import assert_same_rows, duckdb_over, rows_of_spark, rows_of_sql
 from tillroll.plans import reports as P
 
 # (job, SQL, whether the row order is part of the answer)
