@@ -16,11 +16,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings the plans assume.  Shuffle partitions are left to the caller:
-#: on a cluster they should follow the data size, locally the core count.
+#: on a cluster they should follow the data size (see
+#: :func:`shuffle_partitions_for`), locally the core count.  Adaptive
+#: execution then coalesces small partitions towards the advisory size and
+#: splits skewed join partitions.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -28,6 +32,17 @@ RECOMMENDED_CONF = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, cores: int, target_bytes: int = 128 * 1024**2) -> int:
+    """Shuffle partitions for an input of ``input_bytes``.
+
+    Enough partitions that each holds about ``target_bytes`` (so a task's
+    share fits in executor memory without spilling much), and at least two
+    per core.  Adaptive execution merges the ones that turn out small.
+    """
+    by_size = -(-int(input_bytes) // int(target_bytes))
+    return max(2 * int(cores), by_size)
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "tillroll",
