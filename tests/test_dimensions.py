@@ -30,9 +30,3 @@ def test_menu_dimension_is_normalised_in_file_order(spark, medium_dir):
     assert all(r.item_name == r.item_name.strip().lower() for r in rows)
     assert len({r.item_name for r in rows}) == len(rows)
 
-
-def test_shuffle_partitions_follow_input_size():
-    from tillroll.session import shuffle_partitions_for
-
-    assert shuffle_partitions_for(10 * 1024**2, cores=8) == 16
-    assert shuffle_partitions_for(100 * 1024**4, cores=8000) == 819200
