@@ -33,6 +33,7 @@ CASES = [
     ("revenue_by_payment_method", P.REVENUE_BY_PAYMENT_METHOD_SQL, True),
     ("profit_by_branch", P.PROFIT_BY_BRANCH_SQL, False),
     ("revenue_by_order_channel", P.REVENUE_BY_ORDER_CHANNEL_SQL, True),
+    ("expense_approval_split", P.EXPENSE_APPROVAL_SPLIT_SQL, True),
     ("imputed_revenue_share", P.IMPUTED_REVENUE_SHARE_SQL, False),
     ("dwell_vs_order_size", P.DWELL_VS_ORDER_SIZE_SQL, False),
     ("category_shares", P.CATEGORY_SHARES_SQL, False),

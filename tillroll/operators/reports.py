@@ -156,6 +156,15 @@ def expense_category_counts(expenses: DataFrame) -> DataFrame:
     return _count_by(expenses, "expense_category", "n_expenses")
 
 
+def expense_approval_split(expenses: DataFrame) -> DataFrame:
+    """Number and exact amount of stored expenses per approval status."""
+    return (
+        expenses.groupBy("approval_status")
+        .agg(F.count(F.lit(1)).alias("n_expenses"), F.sum("amount").alias("amount"))
+        .orderBy(F.desc("n_expenses"), "approval_status")
+    )
+
+
 def revenue_vs_expenses(
     sales: DataFrame, expenses: DataFrame, outlets: DataFrame, all_registered: bool = False
 ) -> DataFrame:

@@ -169,6 +169,16 @@ GROUP BY expense_category ORDER BY n_expenses DESC, expense_category
 """
 
 
+def expense_approval_split(spark: SparkSession, folder: str) -> DataFrame:
+    return R.expense_approval_split(_t(spark, folder).expense_ledger)
+
+
+EXPENSE_APPROVAL_SPLIT_SQL = """
+SELECT approval_status, count(*) AS n_expenses, sum(amount) AS amount FROM expense_ledger
+GROUP BY approval_status ORDER BY n_expenses DESC, approval_status
+"""
+
+
 def revenue_vs_expenses(spark: SparkSession, folder: str, all_registered: bool = False) -> DataFrame:
     t = _t(spark, folder)
     return R.revenue_vs_expenses(t.sales_ledger, t.expense_ledger, t.outlets, all_registered)
