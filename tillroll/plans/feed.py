@@ -169,8 +169,8 @@ def repair_effect(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     sales = REC.sales_of(t.feed_records)
     repaired = REC.repair_branch_fields(sales, t.outlets)
-    before = sales.agg(Q.null_share(sales, "branch_name").alias("before"))
-    after = repaired.agg(Q.null_share(repaired, "branch_name").alias("after"))
+    before = sales.agg(Q.null_share("branch_name").alias("before"))
+    after = repaired.agg(Q.null_share("branch_name").alias("after"))
     return before.crossJoin(after)
 
 
