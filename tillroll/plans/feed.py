@@ -166,12 +166,11 @@ FROM feed_records GROUP BY record_type
 
 
 def repair_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of sale rows without a branch name, before and after repair (one pass)."""
     t = _t(spark, folder)
-    sales = REC.sales_of(t.feed_records)
+    sales = REC.sales_of(t.feed_records).select("record_type", "branch_id", F.col("branch_name").alias("_before"))
     repaired = REC.repair_branch_fields(sales, t.outlets)
-    before = sales.agg(Q.null_share("branch_name").alias("before"))
-    after = repaired.agg(Q.null_share("branch_name").alias("after"))
-    return before.crossJoin(after)
+    return repaired.agg(Q.null_share("_before").alias("before"), Q.null_share("branch_name").alias("after"))
 
 
 REPAIR_EFFECT_SQL = """
