@@ -268,7 +268,16 @@ FROM ({_FILLED_SQL})
 
 
 def regression_training_set(spark: SparkSession, folder: str) -> DataFrame:
-    return I.regression_training_set(_filled(spark, folder))
+    """The fallback model's training rows; the model is fitted and saved.
+
+    The forest is saved under a fresh run folder in the shared location (no
+    model is fitted below 30 rows); the rows it was trained on are returned.
+    """
+    from tillroll.session import new_run_dir
+
+    training = I.regression_training_set(_filled(spark, folder))
+    I.train_total_model(training, model_path=f"{new_run_dir(spark, 'fallback_model')}/model")
+    return training
 
 
 REGRESSION_TRAINING_SET_SQL = f"""
