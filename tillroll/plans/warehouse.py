@@ -475,38 +475,48 @@ FROM first f WHERE f.record_id NOT IN (SELECT record_id FROM expense_ledger)
 
 
 def upsert_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the folder's cleaned sales into its stored sales; writes and returns the table."""
     inputs = inputs_from_folder(spark, folder)
     menu = menu_dimension(inputs.menu_catalog)
-    cleaned = cleaned_sale_rows(REC.sales_of(inputs.records), menu)
-    return upsert_sales(inputs.sales, sales_source(cleaned))
+    run_dir = new_run_dir(spark, "upsert_sales")
+    sales = REC.sales_of(inputs.records)
+    corrections = _write(IT.name_corrections_of(sales, menu), f"{run_dir}/work/item_corrections")
+    cleaned = cleaned_sale_rows(sales, menu, corrections)
+    return _write(upsert_sales(inputs.sales, sales_source(cleaned)), f"{run_dir}/sales")
 
 
 def upsert_sales_items_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the item lines of the folder's sales; writes and returns the lines table."""
     inputs = inputs_from_folder(spark, folder)
     menu = menu_dimension(inputs.menu_catalog)
     run_dir = new_run_dir(spark, "upsert_sales_items")
     sales = REC.sales_of(inputs.records)
-    corrections = _write(IT.name_corrections_of(sales, menu), f"{run_dir}/item_corrections")
-    cleaned = _write(cleaned_sale_rows(sales, menu, corrections), f"{run_dir}/cleaned_sales")
+    corrections = _write(IT.name_corrections_of(sales, menu), f"{run_dir}/work/item_corrections")
+    cleaned = _write(cleaned_sale_rows(sales, menu, corrections), f"{run_dir}/work/cleaned_sales")
     stored = _write(upsert_sales(inputs.sales, sales_source(cleaned)), f"{run_dir}/sales")
     lines = item_lines_source(cleaned, menu, corrections=corrections)
-    return upsert_sales_items(inputs.lines, lines, stored)
+    return _write(upsert_sales_items(inputs.lines, lines, stored), f"{run_dir}/sales_items")
 
 
 def upsert_expenses_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the folder's expense records; writes and returns the expenses table."""
     inputs = inputs_from_folder(spark, folder)
-    return upsert_expenses(inputs.expenses, expenses_source(REC.expenses_of(inputs.records)))
+    merged = upsert_expenses(inputs.expenses, expenses_source(REC.expenses_of(inputs.records)))
+    return _write(merged, f"{new_run_dir(spark, 'upsert_expenses')}/expenses")
 
 
 def upsert_branches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the registry (with regions) into an empty branches table; writes and returns it."""
     t = TB.Tables(spark, folder)
     branches = branch_dimension(t.outlets, t.state_regions, strict=False)
-    return upsert_branches(empty_branches(spark), branches)
+    return _write(upsert_branches(empty_branches(spark), branches), f"{new_run_dir(spark, 'upsert_branches')}/branches")
 
 
 def insert_menu_items_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert unseen menu names into the stored menu; writes and returns it."""
     t = TB.Tables(spark, folder)
-    return insert_menu_items(stored_menu(t.menu_catalog), menu_dimension(t.menu_catalog))
+    menu = insert_menu_items(stored_menu(t.menu_catalog), menu_dimension(t.menu_catalog))
+    return _write(menu, f"{new_run_dir(spark, 'insert_menu_items')}/menu_items")
 
 
 def constraint_violations_job(spark: SparkSession, folder: str) -> DataFrame:
