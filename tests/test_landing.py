@@ -118,3 +118,13 @@ def test_audit_writes_every_column(spark, landing):
     assert sorted((r.kind, r.record_id) for r in rows) == [("expenses", "e1"), ("sales", "s1")]
     keys = spark.read.text(f"{root}/*/sales/*.json").select(F.from_json("value", "map<string,string>").alias("m"))
     assert all(len(r.m) >= 20 for r in keys.collect())
+
+
+def test_cleaning_run_reads_batch_files(spark, landing, small_dir):
+    from tillroll.plans.cleaning import run_cleaning
+
+    result = run_cleaning(spark, small_dir, save=False, landing_root=landing)
+    assert sorted(r.record_id for r in result.sales.collect()) == ["s1"]
+    assert [r.record_id for r in result.expenses.collect()] == ["e1"]
+    summary = result.summary.first()
+    assert (summary.n_raw, summary.n_sales, summary.n_expenses) == (4, 1, 1)

@@ -166,14 +166,20 @@ def run_cleaning(
     save: bool = True,
     as_of=None,
     minutes: int | None = None,
+    landing_root: str | None = None,
 ) -> CleaningResult:
     """Clean every batch of the folder's landing area (or a recent window).
 
-    With ``minutes`` the run reads only the look-back window ending at
-    ``as_of``; otherwise it reads every listed file.
+    The batches come from the folder's listing and flattened records, or,
+    with ``landing_root``, from the JSON batch files under it, read with the
+    fixed schema.  With ``minutes`` the run reads only the look-back window
+    ending at ``as_of``; otherwise it reads every file.
     """
     t = TB.Tables(spark, folder)
-    listing, records = t.feed_files, t.feed_records
+    if landing_root is None:
+        listing, records = t.feed_files, t.feed_records
+    else:
+        listing, records = L.scan_landing(spark, landing_root)
     if minutes is not None:
         listing = L.recent_files(listing, as_of, minutes)
     raw = L.read_batches(listing, records)
