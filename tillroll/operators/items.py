@@ -2,8 +2,8 @@
 
 ``order_items`` is free text such as ``"suya wrap(x2), iced tea"``.  It is
 parsed into one row per entry; each *distinct* lower-cased name is scored
-once against every menu item (the menu is a small dimension that Spark
-broadcasts), so a typo repeated a million times costs one scoring.  The
+once against every menu item (the menu, a reference table, is broadcast
+after a size check), so a typo repeated a million times costs one scoring.  The
 corrections are then joined back to the entries and folded per sale in
 position order.
 
