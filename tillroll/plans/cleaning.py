@@ -5,11 +5,14 @@ the formula fill, then *either* the model fill (when at least 30 rows can
 train it) *or* the branch-median fill, and finally the implausibility flag
 on the result.  Rows are never dropped or deduplicated.
 
-The formula-filled sales are written once to the run's folder in the
-shared checkpoint location: model training and prediction both read that
-copy, which cuts the lineage and lets a lost executor recompute from the
-copy rather than from the raw feed.  The fitted model, or the medians, are
-saved in the same folder so that a later run can reuse them.
+Intermediate results are written once to the run's folder in the shared
+checkpoint location: the item corrections (so the lines join sees their
+real size), the formula-filled sales (read by both model training and
+prediction) and the cleaned sales and expenses (read by the summary, the
+profiles, saving and loading).  That cuts the lineage and lets a lost
+executor recompute from a copy rather than from the raw feed.  The fitted
+model, or the medians, are saved in the same folder so that a later run can
+reuse them; a saved run also writes its labelled quality scorecards.
 """
 
 from __future__ import annotations
