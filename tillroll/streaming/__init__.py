@@ -1,0 +1 @@
+"""The incremental load as a Structured Streaming job."""
