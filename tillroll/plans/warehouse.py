@@ -534,6 +534,54 @@ def violations_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     return C.violations_by_rule(constraint_violations_job(spark, folder))
 
 
+def _violations_sql() -> str:
+    ts = (
+        "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+        "(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})') THEN try_cast({c} AS TIMESTAMPTZ) END"
+    )
+    sale_view = (
+        "SELECT file_path, seq, record_type, record_id, transaction_id, batch_id, branch_id, membership_id, "
+        "order_channel, order_subtotal, discount_applied, payment_method, transaction_status, order_source, "
+        "CASE WHEN total_amount IS NULL AND order_subtotal IS NOT NULL AND discount_applied IS NOT NULL "
+        "THEN order_subtotal * (1 - discount_applied) ELSE total_amount END AS total_amount, "
+        f"{ts.format(c='customer_arrival_time')} AS customer_arrival_time, "
+        f"{ts.format(c='customer_departure_time')} AS customer_departure_time, "
+        f"{ts.format(c='ingested_at')} AS ingested_at, false AS order_items_typo_fixed, false AS total_amount_imputed "
+        "FROM feed_records WHERE record_type = 'SALE' AND transaction_id IS NOT NULL"
+    )
+    expense_view = (
+        "SELECT file_path, seq, record_type, record_id, batch_id, branch_id, expense_category, amount, currency, "
+        "raised_by, approved_by, paid_by, approval_status, "
+        "CASE WHEN regexp_full_match(expense_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(expense_date AS DATE) END AS expense_date, "
+        f"{ts.format(c='ingested_at')} AS ingested_at FROM feed_records WHERE record_type = 'EXPENSE'"
+    )
+
+    def rules(not_null, enums, money, max_len, extra):
+        out = [(f"{c} IS NULL", f"{c}:not_null") for c in not_null]
+        out += [(f"{c} NOT IN ({', '.join(repr(v) for v in vals)})", f"{c}:enum") for c, vals in enums.items()]
+        out += [(f"({c} < 0 OR {c} >= {C.MONEY_LIMIT})", f"{c}:range") for c in money]
+        out += [(f"length({c}) > {n}", f"{c}:length") for c, n in max_len.items()]
+        out += extra
+        out.append(("branch_id IS NOT NULL AND branch_id NOT IN (SELECT branch_id FROM outlets)", "branch_id:foreign_key"))
+        return out
+
+    sale_rules = rules(
+        C.SALE_NOT_NULL, C.SALE_ENUMS, ["order_subtotal", "total_amount"], C.SALE_MAX_LENGTH,
+        [("(discount_applied < 0 OR discount_applied > 1)", "discount_applied:range")],
+    )
+    expense_rules = rules(
+        C.EXPENSE_NOT_NULL, C.EXPENSE_ENUMS, ["amount"], C.EXPENSE_MAX_LENGTH,
+        [("length(currency) <> 3", "currency:length")],
+    )
+    parts = [f"SELECT file_path, seq, record_type, '{name}' AS rule FROM ({sale_view}) WHERE {cond}" for cond, name in sale_rules]
+    parts += [f"SELECT file_path, seq, record_type, '{name}' AS rule FROM ({expense_view}) WHERE {cond}" for cond, name in expense_rules]
+    return "\nUNION ALL\n".join(parts)
+
+
+#: The rule check as SQL over the feed and the registry (built from the same rule lists).
+CONSTRAINT_VIOLATIONS_SQL = _violations_sql()
+
+
 def load_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine-mode load of the folder's feed; row counts of the published tables."""
     inputs = inputs_from_folder(spark, folder)
