@@ -38,6 +38,7 @@ CASES = [
     (W.insert_menu_items_job, W.INSERT_MENU_ITEMS_SQL),
     (W.upsert_expenses_job, W.UPSERT_EXPENSES_SQL),
     (W.constraint_violations_job, W.CONSTRAINT_VIOLATIONS_SQL),
+    (W.violations_by_rule, W.VIOLATIONS_BY_RULE_SQL),
     (O.csv_append_roundtrip, O.CSV_APPEND_ROUNDTRIP_SQL),
     (O.json_audit_sink, O.JSON_AUDIT_SINK_SQL),
 ]

@@ -581,6 +581,12 @@ def _violations_sql() -> str:
 #: The rule check as SQL over the feed and the registry (built from the same rule lists).
 CONSTRAINT_VIOLATIONS_SQL = _violations_sql()
 
+VIOLATIONS_BY_RULE_SQL = f"""
+SELECT record_type, rule, count(*) AS n_violations, count(DISTINCT (file_path, seq)) AS n_records
+FROM ({CONSTRAINT_VIOLATIONS_SQL}) GROUP BY record_type, rule
+ORDER BY n_violations DESC, record_type, rule
+"""
+
 
 def load_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine-mode load of the folder's feed; row counts of the published tables."""
