@@ -12,6 +12,9 @@ from tillroll.plans import outputs as O
 from tillroll.plans import warehouse as W
 
 CASES = [
+    (P.read_batches, P.READ_BATCHES_SQL),
+    (P.read_recent_batches, P.READ_RECENT_BATCHES_SQL),
+    (P.read_batches_since, P.READ_BATCHES_SINCE_SQL),
     (P.batch_provenance, P.BATCH_PROVENANCE_SQL),
     (P.split_record_types, P.SPLIT_RECORD_TYPES_SQL),
     (P.repair_branch_fields, P.REPAIR_BRANCH_FIELDS_SQL),

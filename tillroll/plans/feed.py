@@ -58,6 +58,23 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     return L.read_batches(t.feed_files, t.feed_records)
 
 
+_TYPED_COLUMNS = f"""
+r.file_path, r.seq, r.record_id, r.record_type, r.batch_id, r.branch_id, r.branch_name, r.branch_manager,
+r.transaction_id, r.membership_id, r.order_channel, r.order_items, r.order_subtotal, r.discount_applied,
+r.total_amount, r.payment_method, r.transaction_status, r.order_source,
+{_TS.format(c='r.customer_arrival_time')} AS customer_arrival_time,
+{_TS.format(c='r.customer_departure_time')} AS customer_departure_time,
+{_TS.format(c='r.ingested_at')} AS ingested_at,
+r.expense_category, r.amount, r.currency, r.raised_by, r.approved_by, r.paid_by, r.approval_status,
+CASE WHEN regexp_full_match(r.expense_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast(r.expense_date AS DATE) END AS expense_date
+"""
+
+READ_BATCHES_SQL = f"""
+SELECT {_TYPED_COLUMNS} FROM feed_records r
+WHERE r.file_path IN (SELECT file_path FROM feed_files WHERE records_present)
+"""
+
+
 def batch_provenance(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return L.batch_provenance(t.feed_files, t.feed_records)
@@ -111,6 +128,22 @@ def read_batches_since(spark: SparkSession, folder: str, since=None) -> DataFram
 # ------------------------------------------------------------------ splitting and repair
 
 
+READ_RECENT_BATCHES_SQL = """
+WITH w AS (SELECT max(modified_at) AS as_of, max(modified_at) - INTERVAL 1440 MINUTE AS cutoff FROM feed_files)
+SELECT r.file_path, r.seq, r.record_id, r.record_type, f.modified_at
+FROM feed_records r JOIN feed_files f USING (file_path), w
+WHERE f.records_present AND f.modified_at >= w.cutoff
+  AND make_date(f.year, f.month, f.day) >= CAST(timezone('UTC', w.cutoff) AS DATE)
+  AND make_date(f.year, f.month, f.day) <= CAST(timezone('UTC', w.as_of) AS DATE)
+"""
+
+READ_BATCHES_SINCE_SQL = """
+SELECT r.file_path, r.seq, r.record_id, r.record_type, f.modified_at
+FROM feed_records r JOIN feed_files f USING (file_path)
+WHERE f.records_present AND f.modified_at >= (SELECT max(modified_at) - INTERVAL 7 DAY FROM feed_files)
+"""
+
+
 def split_record_types(spark: SparkSession, folder: str) -> DataFrame:
     return REC.split_identities(typed_feed(spark, folder))
 
