@@ -16,6 +16,7 @@ CASES = [
     (P.read_recent_batches, P.READ_RECENT_BATCHES_SQL),
     (P.read_batches_since, P.READ_BATCHES_SINCE_SQL),
     (P.batch_provenance, P.BATCH_PROVENANCE_SQL),
+    (P.order_lines, P.ORDER_LINES_SQL),
     (P.split_record_types, P.SPLIT_RECORD_TYPES_SQL),
     (P.repair_branch_fields, P.REPAIR_BRANCH_FIELDS_SQL),
     (P.unresolved_branches, P.UNRESOLVED_BRANCHES_SQL),

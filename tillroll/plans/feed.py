@@ -519,6 +519,24 @@ def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return IT.order_lines(REC.sales_of(_t(spark, folder).feed_records))
 
 
+ORDER_LINES_SQL = r"""
+WITH e AS (
+  SELECT file_path, seq, unnest(string_split(coalesce(order_items, ''), ',')) AS part,
+         generate_subscripts(string_split(coalesce(order_items, ''), ','), 1) AS i
+  FROM feed_records WHERE record_type = 'SALE'),
+s AS (SELECT file_path, seq, i, regexp_replace(part, '^[\s]+|[\s]+$', '', 'g') AS entry FROM e),
+n AS (SELECT file_path, seq, entry, row_number() OVER (PARTITION BY file_path, seq ORDER BY i) - 1 AS pos
+      FROM s WHERE entry <> '')
+SELECT file_path, seq, CAST(pos AS INTEGER) AS pos,
+       CASE WHEN regexp_full_match(entry, '(.+?)\([xX]([0-9]+)\)')
+            THEN regexp_replace(regexp_extract(entry, '^(.+?)\([xX]([0-9]+)\)$', 1), '^[\s]+|[\s]+$', '', 'g')
+            ELSE entry END AS item_name,
+       CASE WHEN regexp_full_match(entry, '(.+?)\([xX]([0-9]+)\)')
+            THEN CAST(regexp_extract(entry, '^(.+?)\([xX]([0-9]+)\)$', 2) AS INTEGER) ELSE 1 END AS quantity
+FROM n
+"""
+
+
 def item_match_candidates(spark: SparkSession, folder: str) -> DataFrame:
     names = IT.distinct_names(order_lines(spark, folder))
     return IT.rank_candidates(IT.item_match_candidates(names, _menu(spark, folder)))
