@@ -18,6 +18,7 @@ CASES = [
     (P.batch_provenance, P.BATCH_PROVENANCE_SQL),
     (P.order_lines, P.ORDER_LINES_SQL),
     (P.split_record_types, P.SPLIT_RECORD_TYPES_SQL),
+    (P.drop_empty_columns, P.DROP_EMPTY_COLUMNS_SQL),
     (P.repair_branch_fields, P.REPAIR_BRANCH_FIELDS_SQL),
     (P.unresolved_branches, P.UNRESOLVED_BRANCHES_SQL),
     (P.record_type_mix, P.RECORD_TYPE_MIX_SQL),

@@ -159,6 +159,12 @@ def drop_empty_columns(spark: SparkSession, folder: str) -> DataFrame:
     return REC.drop_empty_columns(REC.sales_of(raw))
 
 
+DROP_EMPTY_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) > 0 AS kept FROM feed_records WHERE record_type = 'SALE'"
+    for c in ["file_path", "seq", *L.RECORD_FIELDS]
+)
+
+
 def repair_branch_fields(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     rows = REC.sale_or_expense(t.feed_records)
