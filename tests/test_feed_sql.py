@@ -32,6 +32,7 @@ CASES = [
     (P.impute_branch_median, P.IMPUTE_BRANCH_MEDIAN_SQL),
     (P.flag_implausible, P.FLAG_IMPLAUSIBLE_SQL),
     (P.subtotal_anomalies, P.SUBTOTAL_ANOMALIES_SQL),
+    (P.field_profile, P.FIELD_PROFILE_SQL),
     (P.duplicate_summary, P.DUPLICATE_SUMMARY_SQL),
     (P.empty_completed_orders, P.EMPTY_COMPLETED_ORDERS_SQL),
     (P.branch_quality_profile, P.BRANCH_QUALITY_PROFILE_SQL),

@@ -410,6 +410,29 @@ def field_profile(spark: SparkSession, folder: str) -> DataFrame:
     return Q.field_profile(REC.sales_of(read_batches(spark, folder)))
 
 
+def _field_profile_sql() -> str:
+    kinds = {"file_path": "string", "seq": "int"}
+    for name in L.RECORD_FIELDS:
+        kinds[name] = (
+            "double" if name in L.MONEY_FIELDS else "timestamp" if name in L.TIME_FIELDS
+            else "date" if name in L.DATE_FIELDS else "string"
+        )
+    parts = []
+    for c, kind in kinds.items():
+        numeric = kind in ("int", "double")
+        lo = f"CAST(min({c}) AS DOUBLE)" if numeric else "CAST(NULL AS DOUBLE)"
+        hi = f"CAST(max({c}) AS DOUBLE)" if numeric else "CAST(NULL AS DOUBLE)"
+        parts.append(
+            f"SELECT '{c}' AS column_name, '{kind}' AS data_type, count(*) - count({c}) AS null_count, "
+            f"coalesce(round_even((count(*) - count({c})) / nullif(count(*), 0)::DOUBLE, 4), 0.0) AS null_rate, "
+            f"count(DISTINCT {c}) AS n_distinct, {lo} AS min_value, {hi} AS max_value FROM sales"
+        )
+    return f"WITH sales AS (SELECT * FROM ({READ_BATCHES_SQL}) WHERE record_type = 'SALE')\n" + "\nUNION ALL\n".join(parts)
+
+
+FIELD_PROFILE_SQL = _field_profile_sql()
+
+
 def duplicate_summary(spark: SparkSession, folder: str, id_column: str = "transaction_id") -> DataFrame:
     return Q.duplicate_summary(REC.sales_of(_t(spark, folder).feed_records), id_column)
 
