@@ -228,3 +228,16 @@ def test_random_pairs_match_brute_force(spark):
     assert len(out) == len(pairs)
     for r in out:
         assert r.s == pytest.approx(ratio(r.a, r.b)), (r.a, r.b)
+
+
+def test_random_item_text_matches_parser(spark):
+    rng = random.Random(5)
+    pieces = ["a", "b", "é", " ", "\t", ",", "(", ")", "x", "X", "2", "13", "(x2)", "(X10)", " ,", "tea"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file_path string, seq int, order_items string")
+    got = {(r.seq, r.pos): (r.item_name, r.quantity) for r in IT.order_lines(df).collect()}
+    want = {}
+    for i, text in enumerate(texts):
+        for pos, (name, qty) in enumerate(parse(text)):
+            want[(i, pos)] = (name, qty)
+    assert got == want
