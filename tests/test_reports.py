@@ -69,3 +69,18 @@ def test_report_matches_sql_on_odd_rows(spark, name, sql, ordered):
     got = rows_of_spark(getattr(P, name)(spark, odd))
     want = rows_of_sql(duckdb_over(odd), sql)
     assert_same_rows(got, want, ordered=ordered)
+
+
+@pytest.mark.parametrize("period,days", [("Today", None), ("1W", 7), ("1M", 30), ("3M", 90)])
+def test_period_filter_cutoffs(spark, medium_dir, period, days):
+    import datetime as dt
+
+    from tillroll.operators import reports as R
+    from tillroll.sources import tables as T
+
+    sales = T.Tables(spark, medium_dir).sales_ledger
+    as_of = dt.datetime(2026, 3, 15, 17, 30)
+    got = {r.record_id for r in R.filter_by_period(sales, period, as_of).collect()}
+    cutoff = dt.datetime(2026, 3, 15) if days is None else as_of - dt.timedelta(days=days)
+    want = {r.record_id for r in sales.collect() if r.customer_arrival_time >= cutoff}
+    assert got == want and (period == "Today" or got)
