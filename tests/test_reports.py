@@ -84,3 +84,13 @@ def test_period_filter_cutoffs(spark, medium_dir, period, days):
     cutoff = dt.datetime(2026, 3, 15) if days is None else as_of - dt.timedelta(days=days)
     want = {r.record_id for r in sales.collect() if r.customer_arrival_time >= cutoff}
     assert got == want and (period == "Today" or got)
+
+
+def test_revenue_vs_expenses_can_list_every_registered_branch(spark, medium_dir):
+    from tillroll.sources import tables as T
+
+    rows = P.revenue_vs_expenses(spark, medium_dir, all_registered=True).collect()
+    outlets = T.Tables(spark, medium_dir).outlets
+    assert sorted(r.branch_id for r in rows) == sorted(r.branch_id for r in outlets.collect())
+    idle = [r for r in rows if r.branch_id == "BR-33"]
+    assert idle and float(idle[0].revenue) == 0.0
