@@ -94,3 +94,27 @@ def test_revenue_vs_expenses_can_list_every_registered_branch(spark, medium_dir)
     assert sorted(r.branch_id for r in rows) == sorted(r.branch_id for r in outlets.collect())
     idle = [r for r in rows if r.branch_id == "BR-33"]
     assert idle and float(idle[0].revenue) == 0.0
+
+
+def test_branch_scoped_reports(spark, medium_dir):
+    from collections import Counter
+
+    from tillroll.sources import tables as T
+
+    t = T.Tables(spark, medium_dir)
+    sales = [r for r in t.sales_ledger.collect() if r.branch_id == "BR-14"]
+    ids = {r.record_id for r in sales}
+    report = P.branch_report(spark, medium_dir, branch_id="BR-14").first()
+    done = [r.total_amount for r in sales if r.transaction_status == "COMPLETED"]
+    assert report.n_transactions == len(sales) and float(report.revenue) == pytest.approx(float(sum(done)))
+    assert report.n_failed == sum(r.transaction_status == "FAILED" for r in sales)
+    methods = Counter(r.payment_method for r in sales)
+    assert report.top_payment_method == min(methods, key=lambda m: (-methods[m], m))
+    units = Counter()
+    completed = {r.record_id for r in sales if r.transaction_status == "COMPLETED"}
+    for line in t.ledger_lines.collect():
+        if line.record_id in completed:
+            units[line.menu_item_id] += line.quantity
+    top = P.top_items_by_quantity(spark, medium_dir, branch_id="BR-14", limit=3).collect()
+    assert [r.units for r in top] == sorted(units.values(), reverse=True)[:3]
+    assert ids
