@@ -222,3 +222,11 @@ def test_copies_of_a_record_do_not_multiply_item_lines(spark, inputs):
     once = W.item_lines_source(W.cleaned_sale_rows(sales, menu), menu)
     thrice = W.item_lines_source(W.cleaned_sale_rows(copies, menu), menu)
     assert thrice.count() == once.count()
+
+
+def test_menu_insert_replay_adds_nothing(spark):
+    target = spark.createDataFrame([(1, "coke")], "menu_item_id int, item_name string")
+    menu = spark.createDataFrame([(1, 0, "coke")], "menu_item_id int, menu_pos int, item_name string")
+    once = W.insert_menu_items(target, menu, ["Water", "zobo"])
+    twice = W.insert_menu_items(once, menu, ["Water", "zobo"])
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) == [(1, "coke"), (2, "water"), (3, "zobo")]
