@@ -118,3 +118,19 @@ def test_branch_scoped_reports(spark, medium_dir):
     top = P.top_items_by_quantity(spark, medium_dir, branch_id="BR-14", limit=3).collect()
     assert [r.units for r in top] == sorted(units.values(), reverse=True)[:3]
     assert ids
+
+
+def test_category_shares_on_another_column(spark, medium_dir):
+    from collections import Counter
+
+    from tillroll.sources import tables as T
+
+    counts = Counter(r.order_channel for r in T.Tables(spark, medium_dir).sales_ledger.collect())
+    rows = {r.category: r for r in P.category_shares(spark, medium_dir, column="order_channel").collect()}
+    total = sum(counts.values())
+    assert {k: r.n for k, r in rows.items()} == dict(counts)
+    assert all(r.n_categories == len(counts) for r in rows.values())
+    assert [k for k, r in rows.items() if r.is_largest] == [min(counts, key=lambda c: (-counts[c], c))]
+    assert [k for k, r in rows.items() if r.is_smallest] == [min(counts, key=lambda c: (counts[c], c))]
+    for k, r in rows.items():
+        assert r.share_pct == pytest.approx(round(100 * counts[k] / total, 1), abs=0.05)
