@@ -15,6 +15,7 @@ threshold shares no band with a probability below one in 100,000.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,6 @@ class Shingler:
     """Shingle sets of texts; hashes of frequent words are remembered."""
 
     def __init__(self) -> None:
-        outer = self
-
         class Hashes(dict):
             def __missing__(self, word: bytes) -> int:
                 if len(self) >= REMEMBERED:
@@ -55,7 +54,7 @@ class Shingler:
                 found = self[word] = xxhash.xxh64_intdigest(word)
                 return found
 
-        outer.hashes = Hashes()
+        self.hashes = Hashes()
 
     def shingles(self, text: str | None) -> np.ndarray:
         """Sorted distinct hashes; words are split at ASCII white space and A-Z is lower-cased."""
@@ -70,6 +69,12 @@ class Shingler:
         return np.unique(total)
 
 
+@lru_cache(1)
+def shingler_here() -> Shingler:
+    """The shingler of a worker, kept between tasks with its words."""
+    return Shingler()
+
+
 def band_keys(shingles: np.ndarray) -> np.ndarray:
     """One 64-bit key a band, from the least and greatest permuted hashes."""
     low = np.full(PERMUTATIONS, 2**32 - 1, np.uint32)
@@ -87,7 +92,7 @@ def _signatures(df: DataFrame, key: str, text: str) -> DataFrame:
     """(id, n_shingles, set_digest, bands) per row; no bands without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler = shingler_here()
         for batch in batches:
             counts, digests, bands = [], [], []
             for value in batch.column(1):
@@ -109,7 +114,7 @@ def _sets(df: DataFrame) -> DataFrame:
     """(id, shingles) of rows (id, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler = shingler_here()
         for batch in batches:
             found = [shingler.shingles(value.as_py()).view(np.int64) for value in batch.column(1)]
             offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())

@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType
 
 SPACE = "▁"
 #: Words whose ids a worker remembers; beyond it the memory starts anew.
@@ -185,6 +186,12 @@ class Codec:
         return text[1:] if self.prefixed and text[:1] == " " else text
 
 
+@lru_cache(2)
+def codec_of(model_file: str) -> Codec:
+    """The codec of a worker, kept between tasks with the words it knows."""
+    return Codec(model_file)
+
+
 def _codec_file(df: DataFrame, model_file: str) -> str:
     df.sparkSession.sparkContext.addFile(model_file)
     return model_file.rstrip("/").rpartition("/")[2]
@@ -203,7 +210,7 @@ def encode(df: DataFrame, text: str, model_file: str) -> DataFrame:
     kept_schema = df.select(*[f"`{c}`" for c in kept]).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(SparkFiles.get(name))
+        codec = codec_of(SparkFiles.get(name))
         for batch in batches:
             texts, at = batch.column(len(kept)), 0
             while at < batch.num_rows:
@@ -221,7 +228,7 @@ def encode(df: DataFrame, text: str, model_file: str) -> DataFrame:
                 counts = pa.array(map(len, ids), pa.int32())
                 yield pa.RecordBatch.from_arrays([*rest, column, counts, pa.array(same)], [*kept, "ids", "n_ids", "lossless"])
 
-    return rows.mapInArrow(run, kept_schema.add("ids", ArrayType(IntegerType())).add("n_ids", "int").add("lossless", "boolean"))
+    return rows.mapInArrow(run, kept_schema.add("ids", ArrayType(IntegerType())).add("n_ids", IntegerType()).add("lossless", BooleanType()))
 
 
 def _running(lengths: Iterable[int]) -> Iterator[int]:
@@ -237,11 +244,11 @@ def decode(df: DataFrame, ids: str, model_file: str, text: str = "text") -> Data
     kept = [c for c in df.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(SparkFiles.get(name))
+        codec = codec_of(SparkFiles.get(name))
         for batch in batches:
             values = batch.column(kept.index(ids)).to_pylist()
             texts = pa.array([None if v is None else codec.decode(v) for v in values], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*kept, text])
 
     rows = df.select(*[f"`{c}`" for c in kept])
-    return rows.mapInArrow(run, rows.schema.add(text, "string"))
+    return rows.mapInArrow(run, rows.schema.add(text, StringType()))
