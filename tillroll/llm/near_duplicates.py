@@ -28,6 +28,8 @@ from tillroll.llm.common import stored
 SHINGLE_WORDS = 5
 BANDS, BAND_VALUES = 60, 6
 PERMUTATIONS = BANDS * BAND_VALUES // 2
+#: Words of 64 bits in a sketch.
+SKETCH_WORDS = -(-2 * PERMUTATIONS // 64)
 REMEMBERED = 1_000_000
 
 _numbers = np.random.default_rng(20_011)
@@ -75,8 +77,11 @@ def shingler_here() -> Shingler:
     return Shingler()
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One 64-bit key a band, from the least and greatest permuted hashes."""
+def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit key a band, and one bit of every value as a sketch.
+
+    The values are the least and the greatest hash under each permutation.
+    """
     low = np.full(PERMUTATIONS, 2**32 - 1, np.uint32)
     high = np.zeros(PERMUTATIONS, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -85,29 +90,49 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
         np.minimum(low, permuted.min(1), out=low)
         np.maximum(high, permuted.max(1), out=high)
     values = np.concatenate([low.reshape(BANDS, -1), high.reshape(BANDS, -1)], 1).astype(np.uint64)
-    return _mix((_mix(values) * _BAND_FACTORS).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+    values = _mix(values)
+    bits = np.packbits((values.ravel() & np.uint64(1)).astype(np.uint8))
+    sketch = np.pad(bits, (0, -len(bits) % 8)).view(np.int64)
+    return _mix((values * _BAND_FACTORS).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)), sketch
+
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    offsets = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int64), *rows]), pa.int64()))
+
+
+def _may_reach(percent: int) -> Column:
+    """Whether two sketches leave room for the similarity.
+
+    A bit differs with probability (1 - similarity) / 2; pairs beyond five
+    standard deviations above that at the threshold are out.
+    """
+    apart = (100 - percent) / 200
+    most = 2 * PERMUTATIONS * apart + 5 * (2 * PERMUTATIONS * apart * (1 - apart)) ** 0.5
+    differ = [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)]
+    return sum(differ[1:], differ[0]) <= most
 
 
 def _signatures(df: DataFrame, key: str, text: str) -> DataFrame:
-    """(id, n_shingles, set_digest, bands) per row; no bands without words."""
+    """(id, n_shingles, set_digest, bands, sketch) per row; no bands without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = shingler_here()
         for batch in batches:
-            counts, digests, bands = [], [], []
+            counts, digests, bands, sketches = [], [], [], []
             for value in batch.column(1):
                 found = shingler.shingles(value.as_py())
                 counts.append(len(found))
                 digests.append(xxhash.xxh128_digest(found.tobytes()))
-                bands.append(band_keys(found).view(np.int64) if len(found) else np.empty(0, np.int64))
-            offsets = pa.array(np.cumsum([0, *map(len, bands)]), pa.int32())
-            keys = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(bands), pa.int64()))
-            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), keys]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_digest", "bands"])
+                keys, sketch = signature(found)
+                bands.append(keys.view(np.int64) if len(found) else np.empty(0, np.int64))
+                sketches.append(sketch)
+            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), _lists(bands), _lists(sketches)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_digest", "bands", "sketch"])
 
     kind = df.schema[key].dataType.simpleString()
     rows = df.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, n_shingles bigint, set_digest binary, bands array<bigint>")
+    return rows.mapInArrow(run, f"id {kind}, n_shingles bigint, set_digest binary, bands array<bigint>, sketch array<bigint>")
 
 
 def _sets(df: DataFrame) -> DataFrame:
@@ -117,9 +142,7 @@ def _sets(df: DataFrame) -> DataFrame:
         shingler = shingler_here()
         for batch in batches:
             found = [shingler.shingles(value.as_py()).view(np.int64) for value in batch.column(1)]
-            offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
-            sets = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found or [np.empty(0, np.int64)]), pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found)], ["id", "shingles"])
 
     return df.mapInArrow(run, f"id {df.schema['id'].dataType.simpleString()}, shingles array<bigint>")
 
@@ -188,11 +211,12 @@ def near_duplicates(df: DataFrame, key: str, text: str, percent: int = 75) -> Da
     # Buckets that still hold several components: compare their members across components.
     placed = _labelled(members, labels)
     split = placed.groupBy("band").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low != _high")
-    open_members = stored(placed.join(split.select("band"), "band", "left_semi"), "duplicate-open")
-    left, right = (open_members.select("band", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "root", "n_shingles", "pivot")]) for s in "ab")
+    open_members = placed.join(split.select("band"), "band", "left_semi").join(firsts.select("id", "sketch").dropDuplicates(["id"]), "id")
+    open_members = stored(open_members, "duplicate-open")
+    left, right = (open_members.select(F.col("band").alias(f"band_{s}"), *[F.col(c).alias(f"{c}_{s}") for c in ("id", "root", "n_shingles", "pivot", "sketch")]) for s in "ab")
     size_fits = (100 * F.col("n_shingles_a") >= percent * F.col("n_shingles_b")) & (100 * F.col("n_shingles_b") >= percent * F.col("n_shingles_a"))
     tried = (F.col("id_a") == F.col("pivot_a")) | (F.col("id_b") == F.col("pivot_b"))
-    across = left.join(right, (left["band"] == right["band"]) & (F.col("root_a") < F.col("root_b")) & size_fits & ~tried)
+    across = left.join(right, (F.col("band_a") == F.col("band_b")) & (F.col("root_a") < F.col("root_b")) & size_fits & ~tried & _may_reach(percent))
     more = _confirmed(across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), texts, percent)
     labels = components(links.union(more)) if not more.isEmpty() else labels
 
@@ -201,7 +225,7 @@ def near_duplicates(df: DataFrame, key: str, text: str, percent: int = 75) -> Da
     found = stored(labels.join(least, "root").select("id", "component_id"), "duplicate-components")
     by_set = copies.join(found, copies["first"] == found["id"], "left")
     by_set = by_set.select("set_digest", F.coalesce("component_id", "first").alias("component_id"))
-    result = signed.drop("bands").join(by_set, "set_digest", "left")
+    result = signed.drop("bands", "sketch").join(by_set, "set_digest", "left")
     component: Column = F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component_id")).otherwise(F.col("id"))
     return result.select(
         F.col("id").alias(key), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")
