@@ -249,6 +249,8 @@ def nearest(df: DataFrame, key: str, vector: str, is_query: Column, k: int = 20)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "vector"])
 
     vectors = stored(heads.select("id", "v").mapInArrow(halved, "id bigint, vector binary"), "nearest-halves")
+    if vectors.isEmpty():
+        return df.sparkSession.createDataFrame([], f"query_id bigint, rank int, {key} bigint, score double")
     graph = build_graph(vectors)
     asks = stored(digest.where("asks").select(F.col("id").alias("query_id"), "_digest", F.col("v").alias("q")), "nearest-queries")
     heads_asked = heads.join(asks.select("_digest").distinct(), "_digest", "left_semi").select("id")

@@ -23,7 +23,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
 #: Words whose ids a worker remembers; beyond it the memory starts anew.
@@ -251,4 +251,4 @@ def decode(df: DataFrame, ids: str, model_file: str, text: str = "text") -> Data
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*kept, text])
 
     rows = df.select(*[f"`{c}`" for c in kept])
-    return rows.mapInArrow(run, rows.schema.add(text, StringType()))
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField(text, StringType())]))
