@@ -198,7 +198,7 @@ def build_graph(vectors: DataFrame, k: int = NEIGHBOURS, rounds: int = 6, settle
         found = _meet(visits, 12, parts, True).withColumn("old", F.lit(False))
         present = graph.select("id", "near", "scores").withColumn("old", F.lit(True))
         graph = stored(_merged(found.union(present), k, parts, True), "graph")
-        if graph.agg(F.sum("changed")).first()[0] <= settled * rows * k:
+        if (graph.agg(F.sum("changed")).first()[0] or 0) <= settled * rows * k:
             break
     return graph
 

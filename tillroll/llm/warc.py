@@ -51,7 +51,7 @@ HEADERS = {
 }
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Small files share a partition up to this size.
-PARTITION_BYTES = 64 * 1024**2
+PARTITION_BYTES = 16 * 1024**2
 MEMBER = struct.Struct("<4sIBBH2sHII")
 LEAST_REPEATED = 100
 
