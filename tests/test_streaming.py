@@ -7,6 +7,9 @@ import json
 import os
 import tempfile
 
+import pytest
+
+from tillroll.sources import landing as L
 from tillroll.streaming.incremental import Reference, final_sales, start_incremental_load
 
 UTC = dt.timezone.utc
@@ -80,7 +83,7 @@ def test_stream_applies_files_in_order_and_reruns_change_nothing(spark):
     assert first["T2"].order_items_typo_fixed is True
     runs = spark.read.parquet(f"{base}/wh/_runs")
     assert runs.count() == 2
-    latest = runs.orderBy("batch_id", ascending=False).first().run_dir
+    latest = runs.orderBy("run", ascending=False).first().run_dir
     lines = {(r.record_id, r.menu_item_id): r.quantity for r in spark.read.parquet(f"{latest}/sales_items").collect()}
     assert lines == {("r1", 1): 1, ("r1", 2): 1, ("r2", 1): 2}
     held = spark.read.parquet(f"{latest}/quarantine").collect()
@@ -89,3 +92,48 @@ def test_stream_applies_files_in_order_and_reruns_change_nothing(spark):
     again = run()
     assert {k: tuple(v) for k, v in again.items()} == {k: tuple(v) for k, v in first.items()}
     assert spark.read.parquet(f"{base}/wh/_runs").count() == 2
+
+
+def _load(spark, base, ref, checkpoint="ckpt"):
+    query = start_incremental_load(spark, f"{base}/landing", ref, f"{base}/wh", f"{base}/audit", f"{base}/{checkpoint}")
+    query.awaitTermination()
+    return {r.transaction_id for r in final_sales(spark, f"{base}/wh", ref).collect()}
+
+
+def test_new_checkpoint_and_late_files_lose_nothing(spark, tmp_path):
+    base, ref, day = str(tmp_path), _reference(spark), "year=2026/month=06/day=17"
+    _write(f"{base}/landing", f"{day}/batch_BATCH-1_20260617T110000Z.json", [_sale("r1", "T1", "COMPLETED", 100.0)], 1)
+    assert _load(spark, base, ref) == {"T1"}
+
+    late = f"{day}/batch_BATCH-0_20260601T110000Z.json"
+    _write(f"{base}/landing", late, [_sale("r0", "T0", "COMPLETED", 100.0)], 0)
+    old = dt.datetime(2026, 6, 1, tzinfo=UTC).timestamp()
+    os.utime(f"{base}/landing/{late}", (old, old))
+    assert _load(spark, base, ref) == {"T0", "T1"}
+
+    _write(f"{base}/landing", f"{day}/batch_BATCH-2_20260617T120000Z.json", [_sale("r2", "T2", "COMPLETED", 100.0)], 2)
+    assert _load(spark, base, ref, "other") == {"T0", "T1", "T2"}
+    assert spark.read.parquet(f"{base}/wh/_runs").count() == 3
+
+
+def test_damaged_file_stops_the_stream(spark, tmp_path):
+    base, ref, day = str(tmp_path), _reference(spark), "year=2026/month=06/day=17"
+    _write(f"{base}/landing", f"{day}/batch_BATCH-1_20260617T110000Z.json", [_sale("r1", "T1", "COMPLETED", 100.0)], 1)
+    path = f"{base}/landing/{day}/batch_BATCH-1_20260617T110000Z.json"
+    with open(path, encoding="utf-8") as file:
+        whole = file.read()
+    # Cut short on purpose, as an interrupted upload would be.
+    with open(path, "w", encoding="utf-8") as file:
+        file.write(whole[: len(whole) // 2])
+    with pytest.raises(Exception, match="(?i)malformed|parse"):
+        _load(spark, base, ref)
+
+
+def test_lookback_prunes_day_folders_and_reads_times_as_utc(spark, tmp_path):
+    for day in (15, 17):
+        _write(str(tmp_path), f"year=2026/month=06/day={day}/batch_B{day}_20260617T110000Z.json", [_sale(f"r{day}", "T", "COMPLETED", 1.0)], 1)
+    files = L.recent_files(L.batch_files(spark, str(tmp_path)), "2026-06-17T12:01:00", 1)
+    assert [r.record_id for r in L.records_of(files).collect()] == ["r17"]
+    assert L.recent_files(L.batch_files(spark, str(tmp_path)), dt.datetime(2026, 6, 17, 12, 3), 1).count() == 0
+    plan = files._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan

@@ -9,6 +9,8 @@ calendar.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,16 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_MINUTE = 60_000_000
 
 
+def utc_instant(value: dt.datetime | str | None = None) -> Column:
+    """A given time as a timestamp; without a zone it is UTC, and none is now."""
+    if value is None:
+        return F.current_timestamp()
+    when = dt.datetime.fromisoformat(value) if isinstance(value, str) else value
+    when = when if when.tzinfo else when.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit((when - epoch) // dt.timedelta(microseconds=1)))
+
+
 def parse_instant(col: Column) -> Column:
     """ISO-8601 text with an explicit offset to a UTC timestamp, else null."""
     return F.when(col.rlike(ISO_INSTANT_RE), col.try_cast("timestamp"))

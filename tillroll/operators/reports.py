@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import pct
-from tillroll.functions.timestamps import minutes_between, utc_date, week_start
+from tillroll.functions.timestamps import minutes_between, utc_date, utc_instant, week_start
 
 COMPLETED = "COMPLETED"
 FAILED = "FAILED"
@@ -509,7 +509,7 @@ def filter_by_period(sales: DataFrame, period: str = "All", as_of=None) -> DataF
     """
     if period == "All":
         return sales
-    now = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+    now = utc_instant(as_of)
     if period == "Today":
         cutoff = F.timestamp_micros(
             F.floor(F.unix_micros(now) / F.lit(86_400_000_000)) * F.lit(86_400_000_000)

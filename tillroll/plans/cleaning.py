@@ -176,14 +176,16 @@ def run_cleaning(
     The batches come from the folder's listing and flattened records, or,
     with ``landing_root``, from the JSON batch files under it, read with the
     fixed schema.  With ``minutes`` the run reads only the look-back window
-    ending at ``as_of``; otherwise it reads every file.
+    ending at ``as_of`` (UTC, by default now); otherwise it reads every file.
     """
     t = TB.Tables(spark, folder)
     if landing_root is None:
         listing, records = t.feed_files, t.feed_records
     else:
-        listing, records = L.scan_landing(spark, landing_root)
-    if minutes is not None:
+        files = L.batch_files(spark, landing_root)
+        files = files if minutes is None else L.recent_files(files, as_of, minutes)
+        listing, records = L.listing_of(files), L.records_of(files)
+    if minutes is not None and landing_root is None:
         listing = L.recent_files(listing, as_of, minutes)
     raw = L.read_batches(listing, records)
     work_dir = new_run_dir(spark, "cleaning")

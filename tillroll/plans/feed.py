@@ -88,8 +88,9 @@ FROM feed_files f LEFT JOIN (SELECT file_path, count(*) AS n FROM feed_records G
 
 
 def _latest_modification(listing: DataFrame):
-    """The listing's latest modification time (one scalar)."""
-    return listing.agg(F.max("modified_at")).first()[0]
+    """The listing's latest modification time in UTC (one scalar)."""
+    micros = listing.agg(F.unix_micros(F.max("modified_at"))).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
 
 
 def read_recent_batches(spark: SparkSession, folder: str, as_of=None, minutes: int = 1440) -> DataFrame:

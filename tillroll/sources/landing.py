@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.timestamps import parse_date, parse_instant, utc_date
+from tillroll.functions.timestamps import parse_date, parse_instant, utc_date, utc_instant
 
 SHARED_FIELDS = ["record_id", "record_type", "batch_id", "branch_id", "branch_name", "ingested_at"]
 SALE_FIELDS = [
@@ -150,13 +150,13 @@ def batch_files(spark: SparkSession, root: str, stream: bool = False) -> DataFra
     """The batch files under ``root`` read with the fixed envelope schema.
 
     One row per file with the envelope, the partition values and the file
-    metadata.  With ``stream=True`` the same plan is a file stream.
+    metadata.  A damaged file fails the read.  With ``stream=True`` the same plan is a file stream.
     """
     reader = spark.readStream if stream else spark.read
     raw = (
         reader.schema(BATCH_FILE_SCHEMA)
         .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
         .option("pathGlobFilter", "*.json")
         .json(root)
     )
@@ -236,14 +236,16 @@ def batch_provenance(listing: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def recent_files(listing: DataFrame, as_of, minutes: int = 1440) -> DataFrame:
+def recent_files(listing: DataFrame, as_of=None, minutes: int = 1440) -> DataFrame:
     """Files of a look-back window.
 
     Taken: partition date between the UTC dates of ``as_of - minutes`` and
     ``as_of`` inclusive, and modified at or after ``as_of - minutes``.  The
-    partition test prunes day folders; the time test skips older files.
+    partition test prunes day folders; the time test skips older files.  A time
+    without a zone is UTC; without ``as_of`` the window ends now.  Applied to
+    :func:`batch_files`, it keeps older files from being parsed at all.
     """
-    now = F.lit(as_of).cast("timestamp")
+    now = utc_instant(as_of)
     cutoff = F.timestamp_micros(F.unix_micros(now) - F.lit(int(minutes) * 60_000_000))
     part_date = F.make_date("year", "month", "day")
     return listing.filter(
@@ -255,7 +257,7 @@ def recent_files(listing: DataFrame, as_of, minutes: int = 1440) -> DataFrame:
 
 def files_since(listing: DataFrame, since) -> DataFrame:
     """Files, in any partition, modified at or after ``since``."""
-    return listing.filter(F.col("modified_at") >= F.lit(since).cast("timestamp"))
+    return listing.filter(F.col("modified_at") >= utc_instant(since))
 
 
 def read_recent_batches(listing: DataFrame, records: DataFrame, as_of, minutes: int = 1440) -> DataFrame:
