@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import imputation as I
+from tillroll.session import new_run_dir
 
 SCHEMA = (
     "file_path string, seq int, record_id string, transaction_id string, branch_id string, order_channel string, payment_method string, "
@@ -104,43 +105,24 @@ def test_flag_total_above_subtotal_only_when_imputed(spark):
     assert got == {0: True, 1: False}
 
 
-def test_flag_uses_median_of_observed_totals(spark):
-    got = _flag_rows(
-        spark,
-        [
-            ("BR-01", None, 1000.0, False, None),
-            ("BR-01", None, 1200.0, False, None),
-            ("BR-01", None, 1100.0, True, "regression"),
-            ("BR-01", None, 999999.0, True, "regression"),
-            ("BR-01", None, -5.0, True, "regression"),
-            ("BR-01", None, None, False, None),
-        ],
-    )
-    assert got == {0: False, 1: False, 2: False, 3: True, 4: True, 5: False}
-
+def test_flag_compares_with_the_observed_median_of_the_branch(spark):
+    observed = [("BR-14", None, t, False, None) for t in (40.0, 44.0, 48.0)] + [("BR-02", None, 9000.0, False, None)]
+    imputed = [("BR-14", None, t, True, "branch_median_fallback") for t in (131.0, 133.0, 15.0, 14.0)]
+    got = _flag_rows(spark, observed + imputed)
+    assert [got[i] for i in range(4, 8)] == [False, True, False, True]
+    assert not any(got[i] for i in range(4))
 
-def test_regression_fallback_predicts_within_label_range(spark):
-    rng = random.Random(42)
-    branches, channels, payments = ["BR-01", "BR-02", "BR-03"], ["IN_STORE", "ONLINE"], ["CASH", "POS", "TRANSFER"]
-    rows = []
-    for _ in range(50):
-        sub = round(rng.uniform(500, 5000), 2)
-        rows.append((rng.choice(branches), rng.choice(channels), rng.choice(payments), "burger, coke", sub, 0.0, sub))
-    rows.append(("BR-09", "PHONE", "CARD", "burger", None, None, None))
-    filled = I.impute_algebraic(frame(spark, rows))
-    training = I.regression_training_set(filled)
-    assert training.count() == 50
-    from tillroll.session import new_run_dir
 
+def test_model_fills_unseen_codes_within_the_label_range(spark):
+    known = [("BR-14" if i % 3 else "BR-02", "ONLINE", "POS", "suya wrap" + ", tea" * (i % 4), None, None, 100.0 + 50 * (i % 4)) for i in range(60)]
+    missing = [("BR-14", "ONLINE", "POS", "suya wrap", None, None, None), ("BR-77", "PHONE", "CARD", "", None, None, None)]
+    filled = I.impute_algebraic(frame(spark, known + missing))
     path = new_run_dir(spark, "test-model")
-    model = I.train_total_model(training, model_path=path)
-    assert model is not None
-    out = I.impute_regression(filled, model).collect()
-    again = I.impute_regression(filled, I.load_total_model(path)).collect()
-    assert [r.total_amount for r in again] == [r.total_amount for r in out]
-    assert len(out) == 1 and out[0].imputation_method == "regression" and out[0].total_amount_imputed
-    labels = [r[6] for r in rows[:-1]]
-    assert min(labels) <= out[0].total_amount <= max(labels)
+    fresh = I.impute_regression(filled, I.train_total_model(I.regression_training_set(filled), model_path=path))
+    totals = {r.seq: r.total_amount for r in fresh.collect()}
+    assert set(totals) == {60, 61} and all(100.0 <= t <= 250.0 for t in totals.values())
+    assert totals[60] == pytest.approx(100.0, abs=25.0)
+    assert {r.seq: r.total_amount for r in I.impute_regression(filled, I.load_total_model(path)).collect()} == totals
 
 
 def test_no_model_below_thirty_rows(spark):

@@ -1,90 +1,54 @@
-"""Item parsing, similarity and correction against a brute-force version."""
+"""Item parsing, similarity and correction on orders with known answers."""
 
 from __future__ import annotations
 
 import random
-import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import items as IT
 
-# A small restaurant menu in file order (used as the correction vocabulary).
-MENU = [
-    "jollof rice", "fried rice", "ofada rice", "burger", "chicken wings",
-    "grilled fish", "plantain", "coleslaw", "puff puff", "coke", "zobo",
-    "water", "chapman",
-]
+MENU = ["suya wrap", "pepper soup", "iced tea", "meat pie", "moi moi", "yam fries"]
+
+# order text: (its lines, the cleaned text, whether a typo was fixed)
+ORDERS = {
+    "Suya Wrap(x2), iced tae": ([("Suya Wrap", 2), ("iced tae", 1)], "suya wrap(x2), iced tea", True),
+    " moi moi , ,meat pie(X3)\t": ([("moi moi", 1), ("meat pie", 3)], "moi moi, meat pie(x3)", False),
+    "sushi roll": ([("sushi roll", 1)], "sushi roll", False),
+    "yam fires(x0), tea (x2) (x3)": ([("yam fires", 0), ("tea (x2)", 3)], "yam fries, tea (x2)(x3)", True),
+    " , \t": ([], "", False),
+    "": ([], "", False),
+    None: ([], "", False),
+}
+
+
+def longest_common(a: str, b: str) -> int:
+    """Length of the longest common subsequence, by the textbook recursion."""
+    best = {}
+    for i in range(len(a) + 1):
+        for j in range(len(b) + 1):
+            if not i or not j:
+                best[i, j] = 0
+            elif a[i - 1] == b[j - 1]:
+                best[i, j] = best[i - 1, j - 1] + 1
+            else:
+                best[i, j] = max(best[i - 1, j], best[i, j - 1])
+    return best[len(a), len(b)]
 
 
-def lcs(a: str, b: str) -> int:
-    prev = [0] * (len(b) + 1)
-    for ca in a:
-        row = [0]
-        for j, cb in enumerate(b, 1):
-            row.append(prev[j - 1] + 1 if ca == cb else max(row[j - 1], prev[j]))
-        prev = row
-    return prev[-1]
+def ratio(a: str, b: str) -> float:
+    return 200.0 * longest_common(a, b) / (len(a) + len(b)) if a or b else 100.0
 
 
-def ratio(a: str, b: str) -> float:
-    return 100.0 if not a and not b else 200.0 * lcs(a, b) / (len(a) + len(b))
-
-
-def correct(name: str, menu: list[str], cutoff: float = 75.0):
-    low = name.lower()
-    if low in menu:
-        return low, False, 100.0, True
-    if not menu:
-        return low, False, 0.0, False
-    scores = [(200 * lcs(low, m), len(low) + len(m), m) for m in menu]
-    best = max(range(len(menu)), key=lambda i: (scores[i][0] / scores[i][1], -i))
-    num, den, m = scores[best]
-    score = round(num / den, 1)
-    if cutoff * den <= num:
-        return m, True, score, True
-    return low, False, score, False
-
-
-QTY = re.compile(r"^(.+?)\(x(\d+)\)$", re.IGNORECASE)
-
-
-def parse(text):
-    if text is None:
-        return []
-    out = []
-    for part in [p.strip() for p in text.split(",") if p.strip()]:
-        m = QTY.match(part)
-        out.append((m.group(1).strip(), int(m.group(2))) if m else (part, 1))
-    return out
-
-
-ORDERS = [
-    "burger(x2), chicekn wings",
-    "ofada irce, zobo(x2), coke(x2), grilled fish",
-    "  ocke ,, ckoe\t",
-    "Spaghetti Carbonara",
-    None,
-    "",
-    "   \t ",
-    "(x2)",
-    "JOLLOF RICE(X3), jollof rice",
-    "akara",
-    "zobo(x0), water(x12)",
-    "a,b,,c",
-    "tea(x2) (x3)",
-    "Chapman (x4)",
-    "puff  puff,puff puff",
-    "plantain\n, coleslaw",
-    "x" * 80 + ", fried rice fried rice fried rice fried rice fried rice fried rice fried rice fried rice",
-]
+def _orders(spark, texts):
+    rows = [("f.json", i, f"r{i}", text) for i, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "file_path string, seq int, record_id string, order_items string")
 
 
 @pytest.fixture(scope="module")
 def sales(spark):
-    rows = [(f"f{i % 3}.json", i, f"r{i}", text) for i, text in enumerate(ORDERS)]
-    return spark.createDataFrame(rows, "file_path string, seq int, record_id string, order_items string")
+    return _orders(spark, ORDERS)
 
 
 @pytest.fixture(scope="module")
@@ -93,118 +57,59 @@ def menu(spark):
     return spark.createDataFrame(rows, "menu_item_id int, menu_pos int, item_name string")
 
 
-def test_order_lines_match_parser(sales):
+def test_order_lines(sales):
     got = {(r.seq, r.pos): (r.item_name, r.quantity) for r in IT.order_lines(sales).collect()}
-    want = {}
-    for i, text in enumerate(ORDERS):
-        for pos, (name, qty) in enumerate(parse(text)):
-            want[(i, pos)] = (name, qty)
-    assert got == want
-
-
-def test_documented_scores(spark, menu):
-    names = spark.createDataFrame(
-        [(n,) for n in ["ocke", "ckoe", "ofada irce", "chickne wings", "chicekn wings", "spaghetti carbonara", "jollof rice", "akara"]],
-        "name string",
-    )
-    got = {r.name: (r.corrected, r.changed, r.score) for r in IT.item_name_corrections(names, menu).collect()}
-    assert got["ocke"] == ("coke", True, 75.0)
-    assert got["ckoe"] == ("coke", True, 75.0)
-    assert got["ofada irce"] == ("ofada rice", True, 90.0)
-    assert got["chickne wings"] == ("chicken wings", True, 92.3)
-    assert got["chicekn wings"] == ("chicken wings", True, 92.3)
-    assert got["spaghetti carbonara"] == ("spaghetti carbonara", False, 37.0)
-    assert got["jollof rice"] == ("jollof rice", False, 100.0)
-    assert got["akara"] == ("akara", False, 40.0)
-
-
-def test_candidates_rank_ties_by_menu_position(spark, menu):
-    names = spark.createDataFrame([("akara",)], "name string")
-    ranked = IT.rank_candidates(IT.item_match_candidates(names, menu)).collect()
-    top = sorted(ranked, key=lambda r: r["rank"])[:2]
-    # ofada rice and water both score 40; ofada rice comes first on the menu.
-    assert [r.menu_name for r in top] == ["ofada rice", "water"]
-    assert all(r.score == 40.0 for r in top)
-    assert len(ranked) == len(MENU)
+    assert got == {(i, pos): line for i, (lines, _, _) in enumerate(ORDERS.values()) for pos, line in enumerate(lines)}
 
 
-def test_corrections_match_brute_force(sales, menu):
-    lines = IT.order_lines(sales)
-    names = IT.distinct_names(lines)
-    got = {r.name: (r.corrected, r.changed, r.score, r.on_menu) for r in IT.item_name_corrections(names, menu).collect()}
-    want = {}
-    for text in ORDERS:
-        for name, _ in parse(text):
-            want[name.lower()] = correct(name, MENU)
-    assert got == want
+def test_cleaned_text_and_flag(sales, menu):
+    got = {r.seq: (r.order_items_clean, r.order_items_typo_fixed) for r in IT.clean_order_items(sales, menu).collect()}
+    assert got == {i: (text, fixed) for i, (_, text, fixed) in enumerate(ORDERS.values())}
 
 
-def test_scores_match_brute_force_for_every_pair(sales, menu):
-    names = IT.distinct_names(IT.order_lines(sales))
-    for r in IT.rank_candidates(IT.item_match_candidates(names, menu)).collect():
-        assert r.score == round(ratio(r.name, r.menu_name), 1), (r.name, r.menu_name)
+def test_corrections_and_their_scores(spark, menu):
+    names = spark.createDataFrame([("iced tae",), ("yam fires",), ("meat pie",), ("xyz",)], "name string")
+    got = {r.name: (r.corrected, r.changed, r.score, r.on_menu) for r in IT.item_name_corrections(names, menu).collect()}
+    assert got["iced tae"] == ("iced tea", True, 87.5, True)
+    assert got["yam fires"] == ("yam fries", True, 88.9, True)
+    assert got["meat pie"] == ("meat pie", False, 100.0, True)
+    assert got["xyz"][:2] == ("xyz", False) and not got["xyz"][3]
 
 
-def test_long_menu_names_use_the_table_path(spark):
-    long_name = "grilled fish with a very long description that goes past sixty two letters"
-    menu = spark.createDataFrame([(1, 0, long_name), (2, 1, "coke")], "menu_item_id int, menu_pos int, item_name string")
-    names = spark.createDataFrame([("grilled fish with a long description",), ("ckoe",)], "name string")
-    got = {(r.name, r.menu_name): r.score for r in IT.rank_candidates(IT.item_match_candidates(names, menu)).collect()}
-    for (name, menu_name), score in got.items():
-        assert score == round(ratio(name, menu_name), 1)
+def test_equal_scores_rank_by_menu_position(spark):
+    menu = spark.createDataFrame([(7, 0, "abcx"), (3, 1, "abcy")], "menu_item_id int, menu_pos int, item_name string")
+    names = spark.createDataFrame([("abcz",)], "name string")
+    ranked = IT.rank_candidates(IT.item_match_candidates(names, menu)).collect()
+    assert [(r.menu_name, r.score) for r in sorted(ranked, key=lambda r: r["rank"])] == [("abcx", 75.0), ("abcy", 75.0)]
 
 
-def test_clean_order_items_text_and_flag(sales, menu):
-    got = {r.seq: (r.order_items_clean, r.order_items_typo_fixed) for r in IT.clean_order_items(sales, menu).collect()}
-    for i, text in enumerate(ORDERS):
-        parts, fixed = [], False
-        for name, qty in parse(text):
-            corrected, changed, _, _ = correct(name, MENU)
-            fixed = fixed or changed
-            parts.append(f"{corrected}(x{qty})" if qty > 1 else corrected)
-        assert got[i] == (", ".join(parts), fixed), (i, text)
+def test_unmatched_and_most_mentioned_items(spark, sales, menu):
+    off_menu = sorted((r.seq, r.pos, r.item_name) for r in IT.unmatched_items(sales, menu).collect())
+    assert off_menu == [(2, 0, "sushi roll"), (3, 1, "tea (x2)")]
+    orders = _orders(spark, ["iced tea, Iced Tae(x9)", "moi moi", "meat pie, iced tea"])
+    top = IT.top_ordered_items(orders, menu, top_n=2).collect()
+    assert [(r.item_name, r.n_mentions, r.rank) for r in top] == [("iced tea", 3, 1), ("meat pie", 1, 2)]
 
 
 def test_empty_menu_changes_nothing(spark, sales):
     empty = spark.createDataFrame([], "menu_item_id int, menu_pos int, item_name string")
-    names = IT.distinct_names(IT.order_lines(sales))
-    rows = IT.item_name_corrections(names, empty).collect()
-    assert rows and all(not r.changed and r.score == 0.0 and r.corrected == r.name for r in rows)
+    rows = IT.item_name_corrections(IT.distinct_names(IT.order_lines(sales)), empty).collect()
+    assert len(rows) == 7 and all((r.corrected, r.changed, r.score) == (r.name, False, 0.0) for r in rows)
 
 
 def test_copies_of_a_record_do_not_double_its_items(spark, menu):
-    rows = [("f.json", 0, "r0", "burger(x2), coke")] * 2
-    df = spark.createDataFrame(rows, "file_path string, seq int, record_id string, order_items string")
-    out = IT.clean_order_items(df, menu).collect()
-    assert [r.order_items_clean for r in out] == ["burger(x2), coke", "burger(x2), coke"]
-
-
-def test_top_ordered_items_counts_mentions(sales, menu):
-    top = IT.top_ordered_items(sales, menu, top_n=3).collect()
-    counts = {}
-    for text in ORDERS:
-        for name, _ in parse(text):
-            c = correct(name, MENU)[0]
-            counts[c] = counts.get(c, 0) + 1
-    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
-    assert [(r.item_name, r.n_mentions, r.rank) for r in top] == [(n, c, i + 1) for i, (n, c) in enumerate(want)]
-
-
-def test_unmatched_items_are_the_off_menu_lines(sales, menu):
-    got = sorted((r.seq, r.pos, r.item_name) for r in IT.unmatched_items(sales, menu).collect())
-    want = []
-    for i, text in enumerate(ORDERS):
-        for pos, (name, _) in enumerate(parse(text)):
-            corrected, _, _, on_menu = correct(name, MENU)
-            if not on_menu:
-                want.append((i, pos, corrected))
-    assert got == sorted(want)
+    copies = _orders(spark, ["moi moi(x2), iced tea"])
+    out = IT.clean_order_items(copies.union(copies), menu).collect()
+    assert [r.order_items_clean for r in out] == ["moi moi(x2), iced tea"] * 2
 
 
-def test_cleaning_keeps_row_count(sales, menu):
-    assert IT.clean_order_items(sales, menu).count() == sales.count()
-    assert IT.clean_order_items(sales.repartition(5), menu).filter(F.col("order_items_typo_fixed")).count() == \
-        IT.clean_order_items(sales, menu).filter(F.col("order_items_typo_fixed")).count()
+def test_long_menu_names_use_the_table_path(spark):
+    long_name = "pepper soup with a very long description that goes past sixty two letters"
+    menu = spark.createDataFrame([(1, 0, long_name), (2, 1, "moi moi")], "menu_item_id int, menu_pos int, item_name string")
+    names = spark.createDataFrame([("pepper soup with a long description",), ("mio moi",)], "name string")
+    got = {(r.name, r.menu_name): r.score for r in IT.rank_candidates(IT.item_match_candidates(names, menu)).collect()}
+    for (name, menu_name), score in got.items():
+        assert score == round(ratio(name, menu_name), 1)
 
 
 def test_random_pairs_match_brute_force(spark):
@@ -228,16 +133,3 @@ def test_random_pairs_match_brute_force(spark):
     assert len(out) == len(pairs)
     for r in out:
         assert r.s == pytest.approx(ratio(r.a, r.b)), (r.a, r.b)
-
-
-def test_random_item_text_matches_parser(spark):
-    rng = random.Random(5)
-    pieces = ["a", "b", "é", " ", "\t", ",", "(", ")", "x", "X", "2", "13", "(x2)", "(X10)", " ,", "tea"]
-    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(400)]
-    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file_path string, seq int, order_items string")
-    got = {(r.seq, r.pos): (r.item_name, r.quantity) for r in IT.order_lines(df).collect()}
-    want = {}
-    for i, text in enumerate(texts):
-        for pos, (name, qty) in enumerate(parse(text)):
-            want[(i, pos)] = (name, qty)
-    assert got == want

@@ -11,6 +11,10 @@ from tillroll.plans import reports as P
 
 # (job, SQL, whether the row order is part of the answer)
 CASES = [
+    ("expense_breakdown", P.EXPENSE_BREAKDOWN_SQL, False),
+    ("network_profit", P.NETWORK_PROFIT_SQL, False),
+    ("branch_data_quality", P.BRANCH_DATA_QUALITY_SQL, False),
+    ("items_bought_together", P.ITEMS_BOUGHT_TOGETHER_SQL, False),
     ("total_revenue", P.TOTAL_REVENUE_SQL, False),
     ("average_order_value", P.AVERAGE_ORDER_VALUE_SQL, False),
     ("failed_transactions", P.FAILED_TRANSACTIONS_SQL, False),

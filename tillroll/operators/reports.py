@@ -561,3 +561,89 @@ def warehouse_scan(tables: dict[str, DataFrame]) -> DataFrame:
     for df in counts[1:]:
         out = out.unionByName(df)
     return out
+
+
+def expense_breakdown(expenses: DataFrame) -> DataFrame:
+    """Amount per category and its share of all expenses, any approval status."""
+    amounts = expenses.groupBy("expense_category").agg(F.sum("amount").alias("amount"))
+    total = amounts.agg(F.sum("amount").alias("_total"))
+    share = 100.0 * F.col("amount").cast("double") / F.col("_total").cast("double")
+    return amounts.join(F.broadcast(total)).select(
+        "expense_category",
+        F.col("amount").cast("decimal(20,2)").alias("amount"),
+        F.when(F.col("_total") != 0, share).otherwise(0.0).alias("amount_pct"),
+    )
+
+
+def network_profit(sales: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Completed revenue minus approved expenses per month, and in all (null month)."""
+    approved = expenses.filter(F.col("approval_status") == "APPROVED")
+    zero = F.lit(0).cast("decimal(20,2)")
+    entries = (
+        completed(sales)
+        .groupBy(F.trunc(utc_date(F.col("customer_arrival_time")), "month").alias("month"))
+        .agg(F.sum("total_amount").cast("decimal(20,2)").alias("revenue"))
+        .withColumn("spent", zero)
+        .unionByName(
+            approved.groupBy(F.trunc("expense_date", "month").alias("month"))
+            .agg(F.sum("amount").cast("decimal(20,2)").alias("spent"))
+            .withColumn("revenue", zero)
+        )
+    )
+    sums = [F.coalesce(F.sum(c), zero).cast("decimal(20,2)").alias(n) for c, n in (("revenue", "revenue"), ("spent", "approved_expenses"))]
+    months = entries.groupBy("month").agg(*sums)
+    whole = entries.agg(*sums).select(F.lit(None).cast("date").alias("month"), "revenue", "approved_expenses")
+    return months.unionByName(whole).withColumn(
+        "profit", (F.col("revenue") - F.col("approved_expenses")).cast("decimal(21,2)")
+    )
+
+
+def branch_data_quality(sales: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Corrected orders, impossible visits and the imputed share of revenue per branch."""
+    done = F.col("transaction_status") == "COMPLETED"
+    count = lambda c: F.count(F.when(c, 1))
+    money = lambda c: F.coalesce(F.sum(F.when(c, F.col("total_amount"))), zero_money())
+    per_branch = sales.groupBy("branch_id").agg(
+        F.count(F.lit(1)).alias("n_sales"),
+        count(F.col("order_items_typo_fixed")).alias("n_typo_fixed"),
+        count(F.col("customer_departure_time") < F.col("customer_arrival_time")).alias("n_negative_dwell"),
+        money(done).alias("revenue"),
+        money(done & F.col("total_amount_imputed")).alias("imputed_revenue"),
+    )
+    share = 100.0 * F.col("imputed_revenue").cast("double") / F.col("revenue").cast("double")
+    return (
+        _names(outlets)
+        .join(per_branch, "branch_id", "left")
+        .select(
+            "branch_id",
+            "branch_name",
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_sales", "n_typo_fixed", "n_negative_dwell")],
+            *[F.coalesce(c, zero_money()).cast("decimal(20,2)").alias(c) for c in ("revenue", "imputed_revenue")],
+            F.when(F.col("revenue") != 0, share).otherwise(0.0).alias("imputed_revenue_pct"),
+        )
+    )
+
+
+def items_bought_together(lines: DataFrame, sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Pairs of menu items in one completed order, with lift over chance.
+
+    An order meets its own items only, so the pairs of an order are bounded by
+    the menu.
+    """
+    names = menu.select("menu_item_id", F.col("item_name").alias("name"))
+    baskets = (
+        lines.join(completed(sales).select("record_id"), "record_id", "left_semi")
+        .join(names.select("menu_item_id"), "menu_item_id", "left_semi")
+        .groupBy("record_id")
+        .agg(F.array_sort(F.collect_set("menu_item_id")).alias("items"))
+    )
+    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n_item"))
+    orders = baskets.agg(F.count(F.lit(1)).alias("n"))
+    together = F.transform("items", lambda a, i: F.transform(F.slice("items", i + 2, F.size("items")), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    pairs = baskets.select(F.explode(F.flatten(together)).alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("n_orders"))
+    out = pairs.select(F.col("p.a").alias("item_a"), F.col("p.b").alias("item_b"), "n_orders").join(F.broadcast(orders))
+    for side in "ab":
+        known = singles.join(names, singles["item"] == names["menu_item_id"])
+        out = out.join(known.select(F.col("item").alias(f"item_{side}"), F.col("name").alias(f"name_{side}"), F.col("n_item").alias(f"n_{side}")), f"item_{side}")
+    lift = F.col("n_orders").cast("double") * F.col("n") / (F.col("n_a").cast("double") * F.col("n_b"))
+    return out.select("item_a", "item_b", "name_a", "name_b", "n_orders", lift.alias("lift"))

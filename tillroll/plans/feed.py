@@ -597,3 +597,18 @@ def top_ordered_items(spark: SparkSession, folder: str, top_n: int = 8) -> DataF
 def unmatched_items(spark: SparkSession, folder: str) -> DataFrame:
     sales = REC.sales_of(_t(spark, folder).feed_records).filter(F.col("transaction_id").isNotNull())
     return IT.unmatched_items(sales, _menu(spark, folder))
+
+
+def channel_source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sales whose order channel and order source contradict each other."""
+    channel, source = F.col("order_channel"), F.col("order_source")
+    conflict = ((channel == "IN_STORE") & (source == "ONLINE")) | ((channel == "ONLINE") & (source == "PHYSICAL"))
+    return _t(spark, folder).feed_records.where((F.col("record_type") == "SALE") & conflict).select(
+        "file_path", "seq", "record_id", "transaction_id", "branch_id", "order_channel", "order_source"
+    )
+
+
+CHANNEL_SOURCE_CONFLICTS_SQL = """
+SELECT file_path, seq, record_id, transaction_id, branch_id, order_channel, order_source FROM feed_records
+WHERE record_type = 'SALE' AND (order_channel, order_source) IN (('IN_STORE', 'ONLINE'), ('ONLINE', 'PHYSICAL'))
+"""

@@ -584,3 +584,71 @@ def branches_per_region(spark: SparkSession, folder: str) -> DataFrame:
 BRANCHES_PER_REGION_SQL = f"""
 SELECT region, count(*) AS n_branches FROM ({_REGION_OF_BRANCH}) GROUP BY region
 """
+
+
+def expense_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the network's money is spent: amount and share per expense category."""
+    return R.expense_breakdown(_t(spark, folder).expense_ledger)
+
+
+EXPENSE_BREAKDOWN_SQL = """
+SELECT expense_category, sum(amount) AS amount,
+       coalesce(100.0 * CAST(sum(amount) AS DOUBLE) / nullif(CAST((SELECT sum(amount) FROM expense_ledger) AS DOUBLE), 0), 0) AS amount_pct
+FROM expense_ledger GROUP BY 1
+"""
+
+
+def network_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit of the whole network per month, and over all time."""
+    t = _t(spark, folder)
+    return R.network_profit(t.sales_ledger, t.expense_ledger)
+
+
+NETWORK_PROFIT_SQL = """
+WITH e AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', customer_arrival_time)) AS DATE) AS month, total_amount AS revenue, 0 AS spent
+  FROM sales_ledger WHERE transaction_status = 'COMPLETED'
+  UNION ALL
+  SELECT CAST(date_trunc('month', expense_date) AS DATE), 0, amount FROM expense_ledger WHERE approval_status = 'APPROVED')
+SELECT month, coalesce(sum(revenue), 0), coalesce(sum(spent), 0), coalesce(sum(revenue) - sum(spent), 0)
+FROM e GROUP BY GROUPING SETS ((month), ())
+"""
+
+
+def branch_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How far a branch's stored figures can be trusted."""
+    t = _t(spark, folder)
+    return R.branch_data_quality(t.sales_ledger, t.outlets)
+
+
+BRANCH_DATA_QUALITY_SQL = """
+WITH s AS (
+  SELECT branch_id, count(*) AS n, count(*) FILTER (WHERE order_items_typo_fixed) AS typos,
+         count(*) FILTER (WHERE customer_departure_time < customer_arrival_time) AS negative,
+         coalesce(sum(total_amount) FILTER (WHERE transaction_status = 'COMPLETED'), 0) AS revenue,
+         coalesce(sum(total_amount) FILTER (WHERE transaction_status = 'COMPLETED' AND total_amount_imputed), 0) AS imputed
+  FROM sales_ledger GROUP BY 1)
+SELECT branch_id, branch_name, coalesce(n, 0), coalesce(typos, 0), coalesce(negative, 0), coalesce(revenue, 0), coalesce(imputed, 0),
+       coalesce(100.0 * CAST(imputed AS DOUBLE) / nullif(CAST(revenue AS DOUBLE), 0), 0)
+FROM outlets LEFT JOIN s USING (branch_id)
+"""
+
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Menu items that customers combine more often than chance."""
+    t = _t(spark, folder)
+    return R.items_bought_together(t.ledger_lines, t.sales_ledger, menu_dimension(t.menu_catalog))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+WITH m AS ({MENU_DIMENSION_SQL}),
+     l AS (SELECT DISTINCT record_id, menu_item_id FROM ledger_lines JOIN m USING (menu_item_id)
+           WHERE record_id IN (SELECT record_id FROM sales_ledger WHERE transaction_status = 'COMPLETED')),
+     c AS (SELECT menu_item_id, count(*) AS n FROM l GROUP BY 1)
+SELECT a.menu_item_id, b.menu_item_id, any_value(ma.item_name), any_value(mb.item_name), count(*),
+       count(*) * CAST((SELECT count(DISTINCT record_id) FROM l) AS DOUBLE) / (any_value(ca.n) * CAST(any_value(cb.n) AS DOUBLE))
+FROM l a JOIN l b ON a.record_id = b.record_id AND a.menu_item_id < b.menu_item_id
+JOIN m ma ON ma.menu_item_id = a.menu_item_id JOIN m mb ON mb.menu_item_id = b.menu_item_id
+JOIN c ca ON ca.menu_item_id = a.menu_item_id JOIN c cb ON cb.menu_item_id = b.menu_item_id
+GROUP BY 1, 2
+"""

@@ -593,3 +593,26 @@ def load_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     inputs = inputs_from_folder(spark, folder)
     tables = load_warehouse(inputs, new_run_dir(spark, "warehouse"), quarantine=True)
     return table_counts(tables)
+
+
+def quarantine_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """Records a load would hold back, per branch as delivered and broken rule."""
+    t = TB.Tables(spark, folder)
+    branch_of = t.feed_records.select("file_path", "seq", "branch_id").dropDuplicates(["file_path", "seq"])
+    counts = (
+        constraint_violations_job(spark, folder)
+        .join(branch_of, ["file_path", "seq"])
+        .groupBy("branch_id", "rule")
+        .agg(F.count(F.lit(1)).alias("n_records"))
+    )
+    managers = t.outlets.select("branch_id", "branch_name", "branch_manager")
+    return counts.join(managers, "branch_id", "left").select("branch_id", "branch_name", "branch_manager", "rule", "n_records")
+
+
+QUARANTINE_BY_BRANCH_SQL = f"""
+SELECT b.branch_id, any_value(o.branch_name), any_value(o.branch_manager), v.rule, count(*) AS n_records
+FROM ({CONSTRAINT_VIOLATIONS_SQL}) v
+JOIN (SELECT DISTINCT file_path, seq, branch_id FROM feed_records) b USING (file_path, seq)
+LEFT JOIN outlets o ON o.branch_id = b.branch_id
+GROUP BY b.branch_id, v.rule
+"""
