@@ -30,7 +30,7 @@ BANDS, BAND_VALUES = 60, 6
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 #: Words of 64 bits in a sketch.
 SKETCH_WORDS = -(-2 * PERMUTATIONS // 64)
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 _numbers = np.random.default_rng(20_011)
 _FACTORS = (_numbers.integers(0, 2**31, (PERMUTATIONS, 1), np.uint32) << np.uint32(1)) | np.uint32(1)

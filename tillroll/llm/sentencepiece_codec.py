@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, S
 
 SPACE = "▁"
 #: Words whose ids a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Texts handed on at once, in characters.
 BATCH_CHARS = 4_000_000
 
