@@ -28,8 +28,8 @@ from tillroll.llm.common import stored
 SHINGLE_WORDS = 5
 BANDS, BAND_VALUES = 60, 6
 PERMUTATIONS = BANDS * BAND_VALUES // 2
-#: Words of 64 bits in a sketch.
-SKETCH_WORDS = -(-2 * PERMUTATIONS // 64)
+#: A sketch holds four bits of every signature value, in words of 64 bits.
+SKETCH_WORDS = -(-2 * PERMUTATIONS // 16)
 REMEMBERED = 300_000
 
 _numbers = np.random.default_rng(20_011)
@@ -78,7 +78,7 @@ def shingler_here() -> Shingler:
 
 
 def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit key a band, and one bit of every value as a sketch.
+    """A 64-bit key a band, and four bits of every value as a sketch.
 
     The values are the least and the greatest hash under each permutation.
     """
@@ -91,8 +91,8 @@ def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         np.maximum(high, permuted.max(1), out=high)
     values = np.concatenate([low.reshape(BANDS, -1), high.reshape(BANDS, -1)], 1).astype(np.uint64)
     values = _mix(values)
-    bits = np.packbits((values.ravel() & np.uint64(1)).astype(np.uint8))
-    sketch = np.pad(bits, (0, -len(bits) % 8)).view(np.int64)
+    parts = np.pad((values.ravel() & np.uint64(15)).astype(np.uint8), (0, 16 * SKETCH_WORDS - values.size))
+    sketch = (parts[::2] << 4 | parts[1::2]).view(np.int64)
     return _mix((values * _BAND_FACTORS).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)), sketch
 
 
@@ -104,12 +104,17 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
 def _may_reach(percent: int) -> Column:
     """Whether two sketches leave room for the similarity.
 
-    A bit differs with probability (1 - similarity) / 2; pairs beyond five
-    standard deviations above that at the threshold are out.
+    Four bits of a value differ with probability 15 / 16 * (1 - similarity);
+    pairs over five standard deviations above that at the threshold are out.
     """
-    apart = (100 - percent) / 200
+    apart = (100 - percent) / 100 * 15 / 16
     most = 2 * PERMUTATIONS * apart + 5 * (2 * PERMUTATIONS * apart * (1 - apart)) ** 0.5
-    differ = [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)]
+    differ = []
+    for i in range(SKETCH_WORDS):
+        odd = F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])
+        for shift in (1, 2):
+            odd = odd.bitwiseOR(F.shiftrightunsigned(odd, shift))
+        differ.append(F.bit_count(odd.bitwiseAND(F.lit(0x1111111111111111))))
     return sum(differ[1:], differ[0]) <= most
 
 
