@@ -31,6 +31,8 @@ PERMUTATIONS = BANDS * BAND_VALUES // 2
 #: A sketch holds four bits of every signature value, in words of 64 bits.
 SKETCH_WORDS = -(-2 * PERMUTATIONS // 16)
 REMEMBERED = 300_000
+#: Sets of up to this size (4 kB) travel with their rows when components are compared.
+CARRIED_SET = 512
 
 _numbers = np.random.default_rng(20_011)
 _FACTORS = (_numbers.integers(0, 2**31, (PERMUTATIONS, 1), np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -152,6 +154,12 @@ def _sets(df: DataFrame) -> DataFrame:
     return df.mapInArrow(run, f"id {df.schema['id'].dataType.simpleString()}, shingles array<bigint>")
 
 
+def _alike(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets share at least ``percent`` of their union."""
+    common = F.size(F.array_intersect(a, b))
+    return 100 * common >= percent * (F.size(a) + F.size(b) - common)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the similarity."""
     pairs = stored(pairs, "duplicate-pairs")
@@ -160,9 +168,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     both = pairs.join(sets.withColumnsRenamed({"id": "a", "shingles": "sa"}), "a").join(
         sets.withColumnsRenamed({"id": "b", "shingles": "sb"}), "b"
     )
-    common = F.size(F.array_intersect("sa", "sb"))
-    alike = 100 * common >= percent * (F.size("sa") + F.size("sb") - common)
-    return stored(both.where(alike).select("a", "b"), "duplicate-links")
+    return stored(both.where(_alike(F.col("sa"), F.col("sb"), percent)).select("a", "b"), "duplicate-links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -214,14 +220,21 @@ def near_duplicates(df: DataFrame, key: str, text: str, percent: int = 75) -> Da
     labels = components(links)
 
     # Buckets that still hold several components: compare their members across components.
+    # Short sets are compared within the join, so that a large bucket of texts with a common
+    # passage leaves its links only, and not every pair below the threshold.
     placed = _labelled(members, labels)
     split = placed.groupBy("band").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low != _high")
-    open_members = placed.join(split.select("band"), "band", "left_semi").join(firsts.select("id", "sketch").dropDuplicates(["id"]), "id")
-    open_members = stored(open_members, "duplicate-open")
-    left, right = (open_members.select(F.col("band").alias(f"band_{s}"), *[F.col(c).alias(f"{c}_{s}") for c in ("id", "root", "n_shingles", "pivot", "sketch")]) for s in "ab")
+    open_members = stored(placed.join(split.select("band"), "band", "left_semi"), "duplicate-open")
+    short = stored(open_members.where(F.col("n_shingles") <= CARRIED_SET).select("id").distinct(), "duplicate-ids")
+    carried = _sets(texts.join(short, "id", "left_semi")).dropDuplicates(["id"])
+    details = firsts.select("id", "sketch").dropDuplicates(["id"]).join(carried, "id", "left")
+    open_members = open_members.join(stored(details.join(open_members, "id", "left_semi"), "duplicate-sets"), "id")
+    left, right = (open_members.select(F.col("band").alias(f"band_{s}"), *[F.col(c).alias(f"{c}_{s}") for c in ("id", "root", "n_shingles", "pivot", "sketch", "shingles")]) for s in "ab")
     size_fits = (100 * F.col("n_shingles_a") >= percent * F.col("n_shingles_b")) & (100 * F.col("n_shingles_b") >= percent * F.col("n_shingles_a"))
     tried = (F.col("id_a") == F.col("pivot_a")) | (F.col("id_b") == F.col("pivot_b"))
-    across = left.join(right, (F.col("band_a") == F.col("band_b")) & (F.col("root_a") < F.col("root_b")) & size_fits & ~tried & _may_reach(percent))
+    # Null where a set was too long to carry: such pairs are confirmed afterwards.
+    alike = F.coalesce(_alike(F.col("shingles_a"), F.col("shingles_b"), percent), F.lit(True))
+    across = left.join(right, (F.col("band_a") == F.col("band_b")) & (F.col("root_a") < F.col("root_b")) & size_fits & ~tried & _may_reach(percent) & alike)
     more = _confirmed(across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), texts, percent)
     labels = components(links.union(more)) if not more.isEmpty() else labels
 
