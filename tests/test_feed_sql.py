@@ -46,6 +46,9 @@ CASES = [
     (W.constraint_violations_job, W.CONSTRAINT_VIOLATIONS_SQL),
     (W.violations_by_rule, W.VIOLATIONS_BY_RULE_SQL),
     (W.quarantine_by_branch, W.QUARANTINE_BY_BRANCH_SQL),
+    (W.load_reconciliation, W.LOAD_RECONCILIATION_SQL),
+    (P.expense_profile, P.EXPENSE_PROFILE_SQL),
+    (P.files_missed_by_lookback, P.FILES_MISSED_BY_LOOKBACK_SQL),
     (P.channel_source_conflicts, P.CHANNEL_SOURCE_CONFLICTS_SQL),
     (O.csv_append_roundtrip, O.CSV_APPEND_ROUNDTRIP_SQL),
     (O.json_audit_sink, O.JSON_AUDIT_SINK_SQL),

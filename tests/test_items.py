@@ -133,3 +133,15 @@ def test_random_pairs_match_brute_force(spark):
     assert len(out) == len(pairs)
     for r in out:
         assert r.s == pytest.approx(ratio(r.a, r.b)), (r.a, r.b)
+
+
+def test_item_line_violations(spark, menu):
+    orders = ["iced tea(x0), meat pie", "moi moi, meat pie, moi mio(x2)", "sushi roll, sushi roll(x9999999999)", "meat pie", "", None]
+    got = {(r.seq, r.pos, r.item_name, r.rule) for r in IT.item_line_violations(_orders(spark, orders), menu).collect()}
+    assert got == {
+        (0, 0, "iced tea", "quantity:range"),
+        (1, 0, "moi moi", "menu_item_id:unique"),
+        (2, 0, "sushi roll", "menu_item_id:foreign_key"),
+        (2, 1, "sushi roll", "menu_item_id:foreign_key"),
+        (2, 1, "sushi roll", "quantity:range"),
+    }

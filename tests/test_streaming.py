@@ -87,7 +87,7 @@ def test_stream_applies_files_in_order_and_reruns_change_nothing(spark):
     lines = {(r.record_id, r.menu_item_id): r.quantity for r in spark.read.parquet(f"{latest}/sales_items").collect()}
     assert lines == {("r1", 1): 1, ("r1", 2): 1, ("r2", 1): 2}
     held = spark.read.parquet(f"{latest}/quarantine").collect()
-    assert [r.rule for r in held] == ["payment_method:enum"]
+    assert [r.rules for r in held] == [["payment_method:enum"]]
 
     again = run()
     assert {k: tuple(v) for k, v in again.items()} == {k: tuple(v) for k, v in first.items()}

@@ -171,8 +171,7 @@ def test_load_fails_loudly_by_default_and_quarantines_on_request(spark, inputs):
     with pytest.raises(W.ConstraintViolationError):
         W.load_warehouse(inputs, f"{run}/strict")
     strict = f"{run}/strict".replace("file:", "")
-    for name in ("branches", "menu_items", "sales", "sales_items", "expenses", W.PUBLISHED_MARKER):
-        assert not os.path.exists(os.path.join(strict, name))
+    assert not os.path.exists(strict)
     tables = W.load_warehouse(inputs, f"{run}/lenient", quarantine=True)
     assert set(tables) == {"branches", "menu_items", "sales", "sales_items", "expenses", "quarantine"}
     sales = tables["sales"]
@@ -183,7 +182,26 @@ def test_load_fails_loudly_by_default_and_quarantines_on_request(spark, inputs):
     kept = cleaned.join(held, ["file_path", "seq"], "left_anti")
     expected = W.upsert_sales(inputs.sales, W.sales_source(kept))
     assert sorted(map(tuple, sales.collect())) == sorted(map(tuple, expected.collect()))
-    assert tables["quarantine"].filter(F.col("rule").isNull()).count() == 0
+    assert tables["quarantine"].filter(F.size("rules") == 0).count() == 0
+    assert tables["quarantine"].count() == held.count()
+
+
+def test_a_corrected_record_from_quarantine_can_be_loaded(spark, inputs):
+    from dataclasses import replace
+
+    from tillroll.session import new_run_dir
+
+    # A made-up fault: the channel of one clean sale is misspelt.
+    faults = W.run_violations(inputs, W.I.impute_algebraic(W.REC.sales_of(inputs.records)))
+    clean = W.REC.sales_of(inputs.records).where("transaction_id is not null").join(faults, ["file_path", "seq"], "left_anti")
+    bad = clean.orderBy("file_path", "seq").limit(1).withColumns({"order_channel": F.lit("phone "), "transaction_id": F.lit("T-MADE-UP")})
+    tables = W.load_warehouse(replace(inputs, records=bad), new_run_dir(spark, "test-hold"), quarantine=True)
+    held = tables["quarantine"]
+    assert [r.rules for r in held.collect()] == [["order_channel:enum"]]
+    assert tables["sales"].where("transaction_id = 'T-MADE-UP'").isEmpty()
+    mended = held.withColumn("order_channel", F.upper(F.trim("order_channel"))).select(inputs.records.columns)
+    again = W.load_warehouse(replace(inputs, records=mended), new_run_dir(spark, "test-reload"))
+    assert [r.order_channel for r in again["sales"].where("transaction_id = 'T-MADE-UP'").collect()] == ["PHONE"]
 
 
 def test_load_from_the_cleaned_csv_folder(spark, small_dir):

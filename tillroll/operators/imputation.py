@@ -23,6 +23,7 @@ ALGEBRAIC = "algebraic"
 REGRESSION = "regression"
 BRANCH_MEDIAN = "branch_median_fallback"
 MIN_TRAINING_ROWS = 30
+GROUPS_PER_COMBINATION = 4
 FEATURES = ["branch_id", "order_channel", "payment_method"]
 
 
@@ -174,6 +175,7 @@ def _forest_pipeline(num_trees: int = 200, max_depth: int = 8, seed: int = 42):
             RandomForestRegressor(
                 featuresCol="features",
                 labelCol="total_amount",
+                weightCol="weight",
                 numTrees=num_trees,
                 maxDepth=max_depth,
                 seed=seed,
@@ -192,6 +194,11 @@ def _model_input(df: DataFrame) -> DataFrame:
 def train_total_model(training: DataFrame, min_rows: int = MIN_TRAINING_ROWS, model_path: str | None = None):
     """Fit the fallback forest; None when there are fewer than ``min_rows`` rows.
 
+    All features are categories or small counts, so rows with equal features
+    are folded first: a few groups of each combination, with their mean total
+    and their number as weight.  Every row counts, and the fit no longer grows
+    with the rows.  Several groups keep the trees' bootstrap samples varied.
+
     The forest makes one pass over its input per tree level, so the input
     is spread over at least as many partitions as the cluster has cores
     (a small training set otherwise trains on one core) and kept in memory
@@ -203,7 +210,11 @@ def train_total_model(training: DataFrame, min_rows: int = MIN_TRAINING_ROWS, mo
     training = training.select(*FEATURES, "n_items", "total_amount")
     if training.limit(min_rows).count() < min_rows:
         return None
-    data = _model_input(training)
+    group = F.pmod(F.xxhash64("total_amount"), F.lit(GROUPS_PER_COMBINATION))
+    folded = training.groupBy(*FEATURES, "n_items", group.alias("_group")).agg(
+        F.avg("total_amount").alias("total_amount"), F.count(F.lit(1)).cast("double").alias("weight")
+    )
+    data = _model_input(folded)
     cores = data.sparkSession.sparkContext.defaultParallelism
     if data.rdd.getNumPartitions() < cores:
         data = data.repartition(cores)

@@ -208,3 +208,24 @@ def unmatched_items(sales: DataFrame, menu: DataFrame, cutoff: float = TYPO_CUTO
         .filter(~F.col("on_menu"))
         .select("file_path", "seq", "pos", F.col("corrected").alias("item_name"), "quantity")
     )
+
+
+def item_line_violations(sales: DataFrame, menu: DataFrame, cutoff: float = TYPO_CUTOFF) -> DataFrame:
+    """Order lines that break a rule of the stored item lines, one row per broken rule.
+
+    A quantity must be positive and fit an int; the corrected name must be on
+    the menu; and an item counts once per sale, so that all but its last line
+    are reported.
+    """
+    lines = corrected_lines(sales, menu, cutoff)
+    last = F.max("pos").over(Window.partitionBy("file_path", "seq", "corrected"))
+    # A quantity too large for an int was parsed as null.
+    bad_quantity = F.coalesce(F.col("quantity") < 1, F.lit(True))
+    rules = F.array(
+        F.when(bad_quantity, "quantity:range"),
+        F.when(~F.col("on_menu"), "menu_item_id:foreign_key"),
+        F.when(F.col("on_menu") & (F.col("pos") < F.col("_last")), "menu_item_id:unique"),
+    )
+    return lines.withColumn("_last", last).select(
+        "file_path", "seq", "pos", F.col("corrected").alias("item_name"), F.explode(F.array_compact(rules)).alias("rule")
+    )

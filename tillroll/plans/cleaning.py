@@ -93,7 +93,8 @@ def clean_records(
     ``model`` (a fitted pipeline) or ``medians`` (as from
     :func:`tillroll.operators.imputation.median_totals`) may be supplied, so
     that a stream's micro-batches can share statistics fitted once; without
-    them they are fitted on this run and saved under ``work_dir``.
+    them they are fitted on this run and saved under ``work_dir``, if the
+    formula leaves any total missing.
     """
     sales, expenses = REC.split_record_types(raw)
     sales = REC.repair_branch_fields(sales, outlets)
@@ -104,12 +105,15 @@ def clean_records(
     filled = _materialize(I.impute_algebraic(sales), f"{work_dir}/formula_filled")
 
     model_path = medians_path = None
-    if model is None and medians is None:
+    complete = filled.where(F.col("total_amount").isNull()).isEmpty()
+    if not complete and model is None and medians is None:
         model_path = f"{work_dir}/model"
         model = I.train_total_model(I.regression_training_set(filled), model_path=model_path)
         if model is None:
             model_path = None
-    if model is not None:
+    if complete:
+        completed = filled
+    elif model is not None:
         completed = I.apply_regression(filled, model)
     else:
         if medians is None:
@@ -153,13 +157,14 @@ def run_summary(raw: DataFrame, cleaned_sales: DataFrame, validation: DataFrame)
 def save_outputs(result: CleaningResult, folder: str) -> None:
     """Append the cleaned sales and expenses to CSV folders.
 
-    The run's labelled quality scorecards (raw and cleaned) and its summary
-    are written beside them.
+    The run's labelled quality scorecards (raw and cleaned), its summary and
+    the profile of its raw expenses are written beside them.
     """
     S.append_csv(result.sales, f"{folder}/sales")
     S.append_csv(result.expenses, f"{folder}/expenses")
     result.profiles.write.mode("errorifexists").parquet(f"{folder}/quality_profiles")
     result.summary.write.mode("errorifexists").parquet(f"{folder}/summary")
+    Q.expense_profile(result.raw).write.mode("errorifexists").parquet(f"{folder}/expense_profile")
 
 
 def run_cleaning(

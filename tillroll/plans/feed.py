@@ -126,6 +126,28 @@ def read_batches_since(spark: SparkSession, folder: str, since=None) -> DataFram
     )
 
 
+def files_missed_by_lookback(spark: SparkSession, folder: str, minutes: int = 1440) -> DataFrame:
+    """Files uploaded too late for every hourly look-back run, with their record counts."""
+    t = _t(spark, folder)
+    return L.batch_provenance(L.files_missed_by_lookback(t.feed_files, minutes), t.feed_records).select(
+        "file_path", "batch_id", "modified_at", "n_records"
+    )
+
+
+# Every run that could take a file is tried: those up to two days after its modification or its partition's day.
+FILES_MISSED_BY_LOOKBACK_SQL = f"""
+WITH f AS (SELECT *, timezone('UTC', modified_at) AS m, make_date(year, month, day) AS part FROM feed_files),
+runs AS (
+    SELECT file_path, m, part, unnest(generate_series(date_trunc('hour', greatest(m, part)), greatest(m, part) + INTERVAL 2 DAY, INTERVAL 1 HOUR)) AS run
+    FROM f),
+taken AS (
+    SELECT DISTINCT file_path FROM runs
+    WHERE m <= run AND m >= run - INTERVAL 1440 MINUTE
+      AND part BETWEEN CAST(run - INTERVAL 1440 MINUTE AS DATE) AND CAST(run AS DATE))
+SELECT file_path, batch_id, modified_at, n_records FROM ({BATCH_PROVENANCE_SQL}) WHERE file_path NOT IN (FROM taken)
+"""
+
+
 # ------------------------------------------------------------------ splitting and repair
 
 
@@ -411,27 +433,37 @@ def field_profile(spark: SparkSession, folder: str) -> DataFrame:
     return Q.field_profile(REC.sales_of(read_batches(spark, folder)))
 
 
-def _field_profile_sql() -> str:
-    kinds = {"file_path": "string", "seq": "int"}
-    for name in L.RECORD_FIELDS:
+def _field_profile_sql(tag: str, fields: list[str], repeats: bool = False) -> str:
+    kinds = {}
+    for name in fields:
         kinds[name] = (
             "double" if name in L.MONEY_FIELDS else "timestamp" if name in L.TIME_FIELDS
-            else "date" if name in L.DATE_FIELDS else "string"
+            else "date" if name in L.DATE_FIELDS else "int" if name == "seq" else "string"
         )
     parts = []
     for c, kind in kinds.items():
         numeric = kind in ("int", "double")
         lo = f"CAST(min({c}) AS DOUBLE)" if numeric else "CAST(NULL AS DOUBLE)"
         hi = f"CAST(max({c}) AS DOUBLE)" if numeric else "CAST(NULL AS DOUBLE)"
+        again = (
+            f"(SELECT count(*) FROM (SELECT {c} FROM raw GROUP BY 1 HAVING count({c}) > 1)) AS n_repeated, "
+            f"count({c}) - count(DISTINCT {c}) AS n_surplus, "
+        )
         parts.append(
             f"SELECT '{c}' AS column_name, '{kind}' AS data_type, count(*) - count({c}) AS null_count, "
             f"coalesce(round_even((count(*) - count({c})) / nullif(count(*), 0)::DOUBLE, 4), 0.0) AS null_rate, "
-            f"count(DISTINCT {c}) AS n_distinct, {lo} AS min_value, {hi} AS max_value FROM sales"
+            f"count(DISTINCT {c}) AS n_distinct, {again if repeats else ''}{lo} AS min_value, {hi} AS max_value FROM raw"
         )
-    return f"WITH sales AS (SELECT * FROM ({READ_BATCHES_SQL}) WHERE record_type = 'SALE')\n" + "\nUNION ALL\n".join(parts)
+    return f"WITH raw AS (SELECT * FROM ({READ_BATCHES_SQL}) WHERE record_type = '{tag}')\n" + "\nUNION ALL\n".join(parts)
+
+
+FIELD_PROFILE_SQL = _field_profile_sql("SALE", ["file_path", "seq", *L.RECORD_FIELDS])
+EXPENSE_PROFILE_SQL = _field_profile_sql("EXPENSE", [*L.SHARED_FIELDS, *L.EXPENSE_FIELDS], repeats=True)
 
 
-FIELD_PROFILE_SQL = _field_profile_sql()
+def expense_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Field profile of the raw expenses; repeated record ids show repeated deliveries."""
+    return Q.expense_profile(read_batches(spark, folder))
 
 
 def duplicate_summary(spark: SparkSession, folder: str, id_column: str = "transaction_id") -> DataFrame:
@@ -599,6 +631,12 @@ def unmatched_items(spark: SparkSession, folder: str) -> DataFrame:
     return IT.unmatched_items(sales, _menu(spark, folder))
 
 
+def item_line_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered item lines that the stored item lines would not take as they are."""
+    sales = REC.sales_of(_t(spark, folder).feed_records).filter(F.col("transaction_id").isNotNull())
+    return IT.item_line_violations(sales, _menu(spark, folder))
+
+
 def channel_source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales whose order channel and order source contradict each other."""
     channel, source = F.col("order_channel"), F.col("order_source")

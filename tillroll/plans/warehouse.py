@@ -281,21 +281,39 @@ def inputs_from_folder(spark: SparkSession, folder: str) -> RunInputs:
     )
 
 
-def run_violations(inputs: RunInputs, cleaned_sales: DataFrame) -> DataFrame:
-    """Broken rules of the run's sale source rows and expense rows.
-
-    Values are checked as delivered (doubles), before the decimal cast, so
-    an oversized amount breaks its range rule rather than turning null.
-    """
+def _keyed_sales(cleaned_sales: DataFrame) -> DataFrame:
+    """Sale rows with a transaction id, as the rules read them."""
     def flag(name: str) -> F.Column:
         # Item cleaning never leaves the typo flag null, so rows checked
         # before cleaning may go without it.
         return F.coalesce(F.col(name), F.lit(False)) if name in cleaned_sales.columns else F.lit(False)
 
-    sales = cleaned_sales.filter(F.col("transaction_id").isNotNull()).withColumns(
+    return cleaned_sales.filter(F.col("transaction_id").isNotNull()).withColumns(
         {"order_items_typo_fixed": flag("order_items_typo_fixed"), "total_amount_imputed": flag("total_amount_imputed")}
     )
-    return C.constraint_violations(sales, REC.expenses_of(inputs.records), inputs.outlets)
+
+
+def run_violations(inputs: RunInputs, cleaned_sales: DataFrame) -> DataFrame:
+    """Broken rules of the run's sale source rows and expense rows.
+
+    Values are checked as delivered (doubles), before the decimal cast, so
+    an oversized amount breaks its range rule rather than turning null.
+    """
+    return C.constraint_violations(_keyed_sales(cleaned_sales), REC.expenses_of(inputs.records), inputs.outlets)
+
+
+def records_to_hold(inputs: RunInputs, sales: DataFrame) -> DataFrame:
+    """Every record that breaks a rule, once, with all its fields and an array of its rules.
+
+    A corrected record can go into a later load as it stands.
+    """
+    fields = [*SOURCE_ORDER, *L.RECORD_FIELDS, "total_amount_imputed", "imputation_method"]
+    sides = [
+        C.with_rules(_keyed_sales(sales), inputs.outlets, C.sale_rules),
+        C.with_rules(REC.expenses_of(inputs.records), inputs.outlets, C.expense_rules),
+    ]
+    held = [s.where(F.size("rules") > 0).select(*[c for c in fields if c in s.columns], "rules") for s in sides]
+    return held[0].unionByName(held[1], allowMissingColumns=True)
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -318,6 +336,20 @@ def load_warehouse(
     """
     spark = inputs.records.sparkSession
     menu = menu_dimension(inputs.menu_catalog)
+    # No rule reads what item cleaning changes, so the check comes first.
+    to_check = I.impute_algebraic(REC.sales_of(inputs.records)) if cleaned_sales is None else cleaned_sales
+    if quarantine:
+        held = _write(records_to_hold(inputs, to_check), f"{run_dir}/quarantine")
+        bad_keys = held.select("file_path", "seq").distinct()
+    else:
+        held = bad_keys = None
+        bad = run_violations(inputs, to_check)
+        shown = bad.limit(20).collect()
+        if shown:
+            raise ConstraintViolationError(
+                f"{bad.count()} broken warehouse rules, nothing was loaded; among them: "
+                + "; ".join(f"{r['file_path']}#{r['seq']} {r['rule']}" for r in shown)
+            )
     if corrections is None:
         corrections = _write(
             IT.name_corrections_of(REC.sales_of(inputs.records), menu), f"{run_dir}/work/item_corrections"
@@ -326,18 +358,6 @@ def load_warehouse(
         cleaned_sales = _write(
             cleaned_sale_rows(REC.sales_of(inputs.records), menu, corrections), f"{run_dir}/work/cleaned_sales"
         )
-    bad = run_violations(inputs, cleaned_sales)
-    if not quarantine:
-        broken = bad.limit(20).collect()
-        if broken:
-            raise ConstraintViolationError(
-                "rows break warehouse rules, nothing was loaded: "
-                + "; ".join(f"{r['file_path']}#{r['seq']} {r['rule']}" for r in broken)
-            )
-        held = None
-    else:
-        held = _write(bad, f"{run_dir}/quarantine")
-    bad_keys = held.select("file_path", "seq").distinct() if held is not None else None
 
     def keep(df: DataFrame) -> DataFrame:
         return df if bad_keys is None else df.join(bad_keys, ["file_path", "seq"], "left_anti")
@@ -595,6 +615,56 @@ def load_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     return table_counts(tables)
 
 
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What a quarantine-mode load of the whole feed does with the records of each batch file.
+
+    A record is ignored (neither sale nor expense), unkeyed (a sale without a
+    transaction id), quarantined, superseded by a later record with its key,
+    or current.  The five counts add up to the file's records.
+    """
+    inputs = inputs_from_folder(spark, folder)
+    listing = TB.Tables(spark, folder).feed_files
+    records = inputs.records.join(listing.where("records_present").select("file_path"), "file_path", "left_semi")
+    sale, expense = (F.coalesce(F.col("record_type") == tag, F.lit(False)) for tag in (REC.SALE, REC.EXPENSE))
+    read = records.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(~sale & ~expense).alias("n_ignored"),
+        F.count_if(sale & F.col("transaction_id").isNull()).alias("n_unkeyed"),
+    )
+    sales = C.with_rules(_keyed_sales(I.impute_algebraic(REC.sales_of(records))), inputs.outlets, C.sale_rules)
+    expenses = C.with_rules(REC.expenses_of(records), inputs.outlets, C.expense_rules)
+    checked = sales.select(*SOURCE_ORDER, "record_type", F.col("transaction_id").alias("key"), "rules").union(
+        expenses.select(*SOURCE_ORDER, "record_type", F.col("record_id").alias("key"), "rules")
+    )
+    good = F.size("rules") == 0
+    outcome = checked.groupBy("file_path").agg(F.count_if(~good).alias("n_quarantined"), F.count_if(good).alias("_good"))
+    latest = checked.where(good).groupBy("record_type", "key").agg(F.max(F.struct(*SOURCE_ORDER)).alias("_last"))
+    current = latest.groupBy(F.col("_last.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("n_current"))
+    joined = listing.select("file_path", "batch_id")
+    for counts in (read, outcome, current):
+        joined = joined.join(counts, "file_path", "left")
+    return joined.na.fill(0).select(
+        "file_path", "batch_id", "n_records", "n_ignored", "n_unkeyed", "n_quarantined",
+        (F.col("_good") - F.col("n_current")).alias("n_superseded"), "n_current",
+    )
+
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH r AS (
+    SELECT r.*, CASE record_type WHEN 'SALE' THEN transaction_id ELSE record_id END AS key,
+           CASE WHEN record_type IS NULL OR record_type NOT IN ('SALE', 'EXPENSE') THEN 'ignored'
+                WHEN record_type = 'SALE' AND transaction_id IS NULL THEN 'unkeyed'
+                WHEN (file_path, seq) IN (SELECT (file_path, seq) FROM ({CONSTRAINT_VIOLATIONS_SQL})) THEN 'quarantined'
+                ELSE 'good' END AS outcome
+    FROM feed_records r WHERE file_path IN (SELECT file_path FROM feed_files WHERE records_present)),
+o AS (SELECT *, row_number() OVER (PARTITION BY outcome, record_type, key ORDER BY file_path DESC, seq DESC) AS age FROM r)
+SELECT f.file_path, f.batch_id, count(outcome), count(*) FILTER (outcome = 'ignored'), count(*) FILTER (outcome = 'unkeyed'),
+       count(*) FILTER (outcome = 'quarantined'), count(*) FILTER (outcome = 'good' AND age > 1),
+       count(*) FILTER (outcome = 'good' AND age = 1)
+FROM feed_files f LEFT JOIN o USING (file_path) GROUP BY f.file_path, f.batch_id
+"""
+
+
 def quarantine_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     """Records a load would hold back, per branch as delivered and broken rule."""
     t = TB.Tables(spark, folder)

@@ -255,6 +255,22 @@ def recent_files(listing: DataFrame, as_of=None, minutes: int = 1440) -> DataFra
     )
 
 
+def files_missed_by_lookback(listing: DataFrame, minutes: int = 1440) -> DataFrame:
+    """Files that :func:`recent_files` takes in no run, with a run at every full hour UTC.
+
+    A run takes a file from the later of its modification and the start of its
+    partition's day, until ``minutes`` after either the modification or the
+    day's end.  So the first full hour in reach decides.
+    """
+    hour, day, back = 3_600_000_000, 86_400_000_000, int(minutes) * 60_000_000
+    modified = F.unix_micros("modified_at")
+    starts = F.unix_date(F.make_date("year", "month", "day")).cast("bigint") * day
+    earliest = F.greatest(modified, starts)
+    first_run = earliest + F.pmod(-earliest, F.lit(hour))
+    taken = (first_run <= modified + back) & (first_run < starts + day + back)
+    return listing.filter(~F.coalesce(taken, F.lit(False)))
+
+
 def files_since(listing: DataFrame, since) -> DataFrame:
     """Files, in any partition, modified at or after ``since``."""
     return listing.filter(F.col("modified_at") >= utc_instant(since))
