@@ -71,4 +71,19 @@ def test_saved_run_writes_outputs_and_profiles(spark, small_dir):
     stages = {r.stage for r in spark.read.parquet(f"{out}/quality_profiles").select("stage").distinct().collect()}
     assert stages == {"raw", "cleaned"}
     assert spark.read.parquet(f"{out}/summary").count() == 1
+    assert spark.read.parquet(f"{out}/expense_profile").count() == 14
     assert result.model_path is not None or result.medians_path is not None
+
+
+def test_a_run_without_missing_totals_fits_nothing(spark, small_dir):
+    from tillroll.plans.cleaning import clean_records
+    from tillroll.plans.feed import read_batches
+    from tillroll.session import new_run_dir
+    from tillroll.sources.dimensions import menu_dimension
+    from tillroll.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    raw = read_batches(spark, small_dir).where("record_type != 'SALE' or total_amount is not null")
+    result = clean_records(raw, t.outlets, menu_dimension(t.menu_catalog), new_run_dir(spark, "test-complete"))
+    assert result.model_path is None and result.medians_path is None
+    assert result.sales.count() == raw.where("record_type = 'SALE'").count()
