@@ -40,15 +40,24 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def with_mixture(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``mix_block`` and ``mix_slot``; the same documents get the same places."""
+    return mixing.mix_sources(docs, "source", F.length("text"), row_digest(docs.select("doc_id", "source")))
+
+
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put the documents in the order of the source mixture; all are kept."""
-    mixed = mixing.mix_sources(docs, "source", F.length("text"), row_digest(docs.select("doc_id", "source")))
+    mixed = with_mixture(docs)
     return mixed.repartitionByRange("mix_slot", F.xxhash64("doc_id")).sortWithinPartitions("mix_slot").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids in place of the texts."""
-    return sentencepiece_codec.encode(docs, "text", piece_model())
+    """Token ids in place of the texts, with each document's place in the mixture.
+
+    Files are read back in any order, so the place is a column: sorting by
+    ``mix_slot`` gives the mixture.
+    """
+    return sentencepiece_codec.encode(with_mixture(docs), "text", piece_model())
 
 
 STAGES = [

@@ -127,3 +127,18 @@ def test_pipeline_stages_take_odd_rows(spark, tmp_path):
             docs = stage(spark, docs, str(tmp_path))
             assert docs.columns == table.columns
         assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == docs.count()
+
+
+def test_final_documents_keep_the_mixture_over_several_files(spark, tmp_path):
+    import corpus_pipeline
+
+    # Made-up texts; some are longer, so that the files differ in size.
+    rows = [(i, "word " * (20_000 if i < 80 else 30_000), "en", "ab"[i % 4 == 0], 0) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    places = {r["doc_id"]: r["mix_slot"] for r in corpus_pipeline.with_mixture(docs).collect()}
+    mixed = corpus_pipeline.mix_by_source(spark, docs, str(tmp_path))
+    mixed.repartition(5).write.parquet(str(tmp_path / "mixed"))
+    final = corpus_pipeline.encode_texts(spark, spark.read.parquet(str(tmp_path / "mixed")), str(tmp_path)).orderBy("mix_slot").collect()
+    assert {r["doc_id"]: r["mix_slot"] for r in final} == places
+    sources = [r["source"] for r in final]
+    assert len(set(places.values())) > 5 and sources != sorted(sources) and sources != sorted(sources, reverse=True)
