@@ -130,6 +130,20 @@ def test_widely_copied_candidates_are_not_reported(spark):
     assert clean == {**{i: t for i, t, _ in rows}, 10: f"{copied} [secret]"}
 
 
+def test_copied_strings_of_every_kind_are_told_from_live_ones(spark):
+    # Made-up credentials: one that six owners hold, one that a single owner repeats very often, one held once.
+    shared, repeated, own = "0123456789abcdef" * 2, "password=changeme1", "password=hunter22"
+    rows = [(i, f"{shared} x", f"owner{i}") for i in range(6)] + [(10 + i, repeated, "owner0") for i in range(101)]
+    rows += [(200, f"{shared} {own}", "owner1"), (200, f"{shared} {own}", "owner1")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = {r["doc_id"]: r for r in secret_scan.scan_report(table, "doc_id", "text", "source").collect()}
+    assert found[200]["spans"] == "hex:0:32,assign:33:50" and found[200]["verdicts"] == ["copied", "live"]
+    assert (found[200]["owners"], found[200]["repositories"]) == ([6, 1], [7, 1])
+    assert (found[10]["verdicts"], found[10]["owners"], found[10]["repositories"]) == (["copied"], [1], [101])
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.redact(table, "text", "doc_id", "source").collect()}
+    assert clean == {**{i: t for i, t, _ in rows}, 200: f"{shared} [secret]"}
+
+
 def test_token_ids_equal_the_library_and_decode_back(spark):
     texts = ["Hello  world \n x\ty é€😀", "  a  b ", "", "x" * 5000, "日本語テキスト" * 50, " ".join(_words(4, 500)), "http://a.b/" + "ab" * 400]
     model = sentencepiece.SentencePieceProcessor(model_file=MODEL)

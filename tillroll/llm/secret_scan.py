@@ -1,12 +1,12 @@
-r"""Credentials in texts, judged by who else owns the same string.
+r"""Credentials in texts, judged by who else holds the same string.
 
-Patterns of three kinds always count as secrets: an assignment to a password
-or key name, a cloud access key, and a long hexadecimal string.  Further
-candidates (provider tokens, long mixed random strings) are too common in
-documentation to report on sight.  For these the corpus decides: each
-candidate's hash is counted over distinct repositories and distinct owners.
-A string that many owners hold is a copied example; one that stays with a few
-owners looks live and is reported.
+Patterns of three kinds are always listed: an assignment to a password or key
+name, a cloud access key, and a long hexadecimal string.  Further candidates
+(provider tokens, long mixed random strings) are too common in documentation
+to list on sight.  For all of them the corpus decides what they are: each
+string's hash is counted over distinct repositories and distinct owners.  A
+string that many owners or very many repositories hold is a copied example;
+one that stays with a few looks live.
 
 Only DataFrame functions are used.  A span is (kind, start, end) in code
 points, end exclusive; spans of one kind do not overlap.
@@ -25,7 +25,7 @@ BASE_KINDS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
-#: Candidates that count only while few owners hold them.
+#: Candidates that are listed only while they look live.
 OWNED_KINDS = {
     "provider": (r"(?:gh[pousr]_|xox[abprs]-|sk-|AIza|glpat-)[A-Za-z0-9_-]{16,}", 0, 20),
     "mixed": (
@@ -38,6 +38,9 @@ KINDS = [*BASE_KINDS, *OWNED_KINDS]
 #: A quick test with the same outcome for texts without any match of the kind.
 _HINTS = {"hex": r"[0-9a-f]{24}", "access": r"AKIA[A-Z0-9]{16}"}
 
+#: A string is a copied example if more owners, or more repositories, hold it.
+MOST_OWNERS, MOST_REPOSITORIES = 2, 100
+
 SPAN = "struct<start: bigint, rank: int, stop: bigint, digest: bigint>"
 
 
@@ -72,26 +75,25 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), one), ",")
 
 
-def _copied(df: DataFrame, seen: Column, repository: str, owner: str, most_owners: int) -> DataFrame:
-    """Digest sets (``_key``) with those of their digests that are widely copied."""
+def _holders(df: DataFrame, seen: Column, repository: str, owner: str) -> DataFrame:
+    """Digest sets (``_key``) with a map from each digest to its numbers of owners and repositories."""
     named = lambda c: F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(""))
     some = df.select(seen.alias("_seen"), named(repository).alias("repository"), named(owner).alias("owner"))
     some = stored(some.where(F.size("_seen") > 0).select(_digests(F.col("_seen")).alias("_key"), "repository", "owner"), "secret-candidates")
-    # Two steps of grouping: a widely copied string is folded per owner before it meets.
-    owners = (
+    # Distinct counts are folded in steps, so a widely copied string never meets in one task.
+    counted = (
         some.select(F.explode("_key").alias("digest"), "repository", "owner")
-        .groupBy("digest", "owner")
-        .agg(F.min("repository").alias("low"), F.max("repository").alias("high"))
+        .groupBy("digest")
+        .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
     )
-    counted = owners.groupBy("digest").agg(F.count("*").alias("owners"), F.min("low").alias("low"), F.max("high").alias("high"))
-    copied = counted.where((F.col("owners") > most_owners) & (F.col("low") != F.col("high"))).select("digest")
     sets = some.select("_key").distinct()
+    entry = F.struct("digest", F.struct("owners", "repositories"))
     return stored(
         sets.select("_key", F.explode("_key").alias("digest"))
-        .join(copied, "digest")
+        .join(counted, "digest")
         .groupBy("_key")
-        .agg(F.collect_set("digest").alias("_copied")),
-        "secret-copies",
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("_holders")),
+        "secret-holders",
     )
 
 
@@ -99,49 +101,72 @@ def _digests(spans: Column) -> Column:
     return F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["digest"])))
 
 
-def find_spans(df: DataFrame, text: str, repository: str, owner: str, most_owners: int = 2) -> DataFrame:
-    """``df`` with ``base_spans`` and ``live_spans``, arrays of spans.
+def find_spans(
+    df: DataFrame, text: str, repository: str, owner: str, most_owners: int = MOST_OWNERS, most_repositories: int = MOST_REPOSITORIES
+) -> DataFrame:
+    """``df`` with ``base_spans`` and ``further_spans``, arrays of judged spans.
 
-    ``live_spans`` holds the further candidates that at most ``most_owners``
-    distinct owners have, or that stay within one repository.  A null text
-    has no spans; a null owner or repository counts as one of its own.
-    Repeated rows get the same spans.
+    A judged span also has its string's numbers of distinct ``owners`` and
+    ``repositories``, and ``copied``: whether several repositories and more
+    than ``most_owners`` owners, or more than ``most_repositories``
+    repositories, hold the string.  A null text has no spans; a null owner or
+    repository counts as one of its own.  Repeated rows get the same spans.
     """
     value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    seen = F.concat(*[_matches(value, k) for k in OWNED_KINDS])
-    copied = _copied(df, seen, repository, owner, most_owners)
-    rows = df.drop("base_spans", "live_spans").withColumns(
-        {"base_spans": F.concat(*[_matches(value, k) for k in BASE_KINDS]), "_seen": seen}
-    )
+    seen = F.concat(*[_matches(value, k) for k in KINDS])
+    holders = _holders(df, seen, repository, owner)
+    rows = df.drop("base_spans", "further_spans").withColumn("_seen", seen)
     # Rows without candidates get a key of their own, so that they do not meet in one task.
     alone = F.array(F.xxhash64(F.col(f"`{text}`"), F.col(f"`{repository}`")))
     rows = rows.withColumn("_key", F.when(F.size("_seen") > 0, _digests(F.col("_seen"))).otherwise(alone))
-    joined = rows.join(copied, "_key", "left")
-    here = F.coalesce(F.col("_copied"), F.array().cast("array<bigint>"))
-    live = F.filter("_seen", lambda s: ~F.array_contains(here, s["digest"]))
-    return joined.withColumn("live_spans", live).drop("_seen", "_key", "_copied")
-
-
-def scan_report(df: DataFrame, key: str, text: str, owner: str, most_owners: int = 2) -> DataFrame:
-    """Per row: spans by kind, a digest of the base spans, and all spans.
 
-    Spans are written ``kind:start:end`` by start, then kind, comma-joined.
+    def judged(span: Column) -> Column:
+        held = F.col("_holders")[span["digest"]]
+        many = (held["owners"] > most_owners) & (held["repositories"] > 1) | (held["repositories"] > most_repositories)
+        return F.struct(
+            *[span[c].alias(c) for c in ("start", "rank", "stop")],
+            held["owners"].alias("owners"),
+            held["repositories"].alias("repositories"),
+            many.alias("copied"),
+        )
+
+    joined = rows.join(holders, "_key", "left").withColumn("_seen", F.transform("_seen", judged))
+    base = lambda s: s["rank"] < len(BASE_KINDS)
+    return joined.withColumns(
+        {"base_spans": F.filter("_seen", base), "further_spans": F.filter("_seen", lambda s: ~base(s))}
+    ).drop("_seen", "_key", "_holders")
+
+
+def scan_report(
+    df: DataFrame, key: str, text: str, owner: str, most_owners: int = MOST_OWNERS, most_repositories: int = MOST_REPOSITORIES
+) -> DataFrame:
+    """Per row: spans by kind, a digest of the base spans, all spans and their verdicts.
+
+    Spans are written ``kind:start:end`` by start, then kind, comma-joined:
+    all base spans, and the further candidates that look live.  In the same
+    order, ``verdicts`` says ``copied`` or ``live``, and ``owners`` and
+    ``repositories`` how many distinct ones hold the string.
     """
-    spans = find_spans(df.select(*{key: 0, text: 0, owner: 0}), text, key, owner, most_owners)
+    spans = find_spans(df.select(*{key: 0, text: 0, owner: 0}), text, key, owner, most_owners, most_repositories)
     number = lambda kind: F.size(F.filter("base_spans", lambda s: s["rank"] == KINDS.index(kind))).cast("long")
+    listed = F.array_sort(F.concat("base_spans", F.filter("further_spans", lambda s: ~s["copied"])))
+    spans = spans.withColumn("_listed", listed)
     return spans.select(
         key,
         *[number(k).alias(f"n_{k}") for k in BASE_KINDS],
         F.sha2(_joined(F.col("base_spans")).cast("binary"), 256).alias("base_sha256"),
-        _joined(F.concat("base_spans", "live_spans")).alias("spans"),
+        _joined(F.col("_listed")).alias("spans"),
+        F.transform("_listed", lambda s: F.when(s["copied"], "copied").otherwise("live")).alias("verdicts"),
+        F.col("_listed.owners").alias("owners"),
+        F.col("_listed.repositories").alias("repositories"),
     )
 
 
-def redact(df: DataFrame, text: str, repository: str, owner: str, most_owners: int = 2, mark: str = "[secret]") -> DataFrame:
-    """``df`` with every reported span of ``text`` replaced by ``mark``.
+def redact(df: DataFrame, text: str, repository: str, owner: str, most_owners: int = MOST_OWNERS, mark: str = "[secret]") -> DataFrame:
+    """``df`` with every span of ``text`` that looks live replaced by ``mark``.
 
-    Overlapping spans are replaced together.  Copied examples stay, and so
-    does a text without spans, null included.
+    Overlapping spans are replaced together.  Copied examples of every kind
+    stay, and so does a text without spans, null included.
     """
     spans = find_spans(df, text, repository, owner, most_owners)
     value = F.col(f"`{text}`")
@@ -151,7 +176,7 @@ def redact(df: DataFrame, text: str, repository: str, owner: str, most_owners: i
         new = F.when(span["start"] >= state["at"], F.concat(state["out"], part, F.lit(mark))).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], span["stop"].cast("int")).alias("at"), new.alias("out"))
 
-    every = F.array_sort(F.concat("base_spans", "live_spans"))
+    every = F.array_sort(F.filter(F.concat("base_spans", "further_spans"), lambda s: ~s["copied"]))
     first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     cut = F.aggregate(every, first, step, lambda s: F.concat(s["out"], F.substring(value, s["at"] + 1, 2147483647)))
     clean = spans.withColumn(text, F.when(F.size(every) > 0, cut).otherwise(value))
