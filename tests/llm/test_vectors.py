@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.llm import topk
 from tillroll.llm.neighbours import nearest
 from tillroll.llm.topk import SortedLists, top_k
 
@@ -55,6 +56,23 @@ def test_nearest_on_a_small_table_is_exact_with_ties_by_id(spark):
     assert got == {q: [i for i, _ in _best(vectors, q, 10)] for q in vectors if q % 20 == 0}
 
 
+@pytest.mark.parametrize(("search", "scale"), [(top_k, 64), (nearest, None)])
+def test_repeated_rows_and_a_frequent_id_lose_nothing(spark, monkeypatch, search, scale):
+    monkeypatch.setattr(topk, "VECTORS_A_BLOCK", 16)
+    vectors = np.random.default_rng(9).standard_normal((60, 8)).astype(np.float32)
+    rows = [(7 if i % 3 == 0 else i, [float(x) for x in v], "") for i, v in enumerate(vectors)]
+    # Id 7 has a third of the vectors; ids 20 and 40 ask, 20 with two vectors; every row stands twice.
+    rows.append((20, rows[1][1], ""))
+    found = search(spark.createDataFrame(rows * 2, SCHEMA), "vec_id", "embedding", F.col("vec_id") % 20 == 0, k=10).collect()
+    whole = [(i, np.floor(np.array(v, np.float64) * scale) if scale else np.array(v, np.float64)) for i, v, _ in rows]
+    want = []
+    for query, q in whole:
+        if query % 20 == 0:
+            best = sorted((-float(v @ q), i) for i, v in whole if i != query)[:10]
+            want += [(query, rank, i, round(-s, 6)) for rank, (s, i) in enumerate(best, 1)]
+    assert sorted((r["query_id"], r["rank"], r["vec_id"], round(float(r["score"]), 6)) for r in found) == sorted(want)
+
+
 @pytest.mark.parametrize("search", [top_k, nearest])
 def test_empty_table_and_lone_vector(spark, search):
     empty = spark.createDataFrame([], SCHEMA)

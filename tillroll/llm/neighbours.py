@@ -231,16 +231,18 @@ def nearest(df: DataFrame, key: str, vector: str, is_query: Column, k: int = 20)
     Scores are inner products of the original vectors in double precision;
     equal scores rank by key.  Null, empty and zero vectors and those with null
     or non-finite components take no part.  All vectors need one length.
-    Fewer than k candidates give fewer rows.
+    Fewer than k candidates give fewer rows.  Rows equal in key and vector count
+    once; a key with several vectors is ranked for each of them.
     """
     value = F.transform(F.col(f"`{vector}`"), lambda x: x.cast("double"))
     rows = df.where(usable(F.col(f"`{vector}`")) & F.exists(F.col(f"`{vector}`"), lambda x: x != 0) & F.col(f"`{key}`").isNotNull())
     rows = rows.select(F.col(f"`{key}`").cast("long").alias("id"), value.alias("v"), is_query.alias("asks"))
-    # Identical vectors: the graph knows the first, and the k + 1 smallest keys can be results.
-    same = Window.partitionBy("_digest").orderBy("id")
+    # A node of the graph stands for all identical vectors; their k + 1 smallest keys can be results.
     digest = rows.withColumn("_digest", F.xxhash64("v"))
-    firsts = stored(digest.withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1), "nearest-vectors")
-    heads = firsts.where("n = 1").select("id", "v", "_digest")
+    same = Window.partitionBy("_digest").orderBy("id")
+    keys = digest.select("_digest", "id").distinct().withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1)
+    firsts = stored(keys.join(digest.groupBy("_digest").agg(F.first("v").alias("v")), "_digest"), "nearest-vectors")
+    heads = firsts.where("n = 1").select(F.col("_digest").alias("id"), "v")
 
     def halved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -248,22 +250,20 @@ def nearest(df: DataFrame, key: str, vector: str, is_query: Column, k: int = 20)
             packed = [np.clip(np.array(x), -6e4, 6e4).astype(np.float16).tobytes() for x in lists]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "vector"])
 
-    vectors = stored(heads.select("id", "v").mapInArrow(halved, "id bigint, vector binary"), "nearest-halves")
+    vectors = stored(heads.mapInArrow(halved, "id bigint, vector binary"), "nearest-halves")
     if vectors.isEmpty():
         return df.sparkSession.createDataFrame([], f"query_id bigint, rank int, {key} bigint, score double")
     graph = build_graph(vectors)
-    asks = stored(digest.where("asks").select(F.col("id").alias("query_id"), "_digest", F.col("v").alias("q")), "nearest-queries")
-    heads_asked = heads.join(asks.select("_digest").distinct(), "_digest", "left_semi").select("id")
-    entry = graph.join(heads_asked, "id", "left_semi").join(vectors, "id")
-    found = _links(search_graph(entry, graph, vectors, k)).union(heads_asked.select("id", F.col("id").alias("other")))
-
-    # Back from representatives to rows, with exact scores.
-    of = heads.select(F.col("id"), "_digest")
-    near = found.join(of, "id").join(of.select(F.col("id").alias("other"), F.col("_digest").alias("near_digest")), "other")
-    pairs = asks.join(near.select("_digest", "near_digest"), "_digest")
+    asks = stored(digest.where("asks").select(F.col("id").alias("query_id"), "_digest", F.col("v").alias("q")).distinct(), "nearest-queries")
+    asked = asks.select(F.col("_digest").alias("id")).distinct()
+    entry = graph.join(asked, "id", "left_semi").join(vectors, "id")
+    found = _links(search_graph(entry, graph, vectors, k)).union(asked.select("id", F.col("id").alias("other")))
+
+    # Back from nodes to rows, with exact scores.
+    pairs = asks.join(found.select(F.col("id").alias("_digest"), F.col("other").alias("near_digest")), "_digest")
     candidates = firsts.select(F.col("_digest").alias("near_digest"), "id", "v")
     scored = pairs.join(candidates, "near_digest").where("id != query_id")
     score = F.aggregate(F.zip_with("q", "v", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = scored.select("query_id", "id", score.alias("score")).withColumn("rank", F.row_number().over(best))
+    best = Window.partitionBy("query_id", "_digest").orderBy(F.desc("score"), "id")
+    ranked = scored.select("query_id", "_digest", "id", score.alias("score")).withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")

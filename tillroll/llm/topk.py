@@ -75,7 +75,10 @@ def usable(vector: Column) -> Column:
 
 
 def packed(df: DataFrame, rows_a_block: int, block: str, ids: str, vectors: str) -> DataFrame:
-    """(id, vector) rows as blocks of bytes: 64-bit ids and whole numbers."""
+    """(id, vector) rows as blocks of bytes: 64-bit ids and whole numbers.
+
+    Every block has a number of its own, which lasts once the blocks are stored.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -85,9 +88,7 @@ def packed(df: DataFrame, rows_a_block: int, block: str, ids: str, vectors: str)
             table = pa.Table.from_batches(waiting).combine_chunks()
             keys = table.column(0).to_numpy().astype(np.int64)
             flat = table.column(1).combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([int(keys[0])]), pa.array([keys.tobytes()]), pa.array([flat.tobytes()])], [block, ids, vectors]
-            )
+            return pa.RecordBatch.from_arrays([pa.array([keys.tobytes()]), pa.array([flat.tobytes()])], [ids, vectors])
 
         for batch in batches:
             for at in range(0, batch.num_rows, rows_a_block):
@@ -100,7 +101,8 @@ def packed(df: DataFrame, rows_a_block: int, block: str, ids: str, vectors: str)
         if waiting:
             yield pack()
 
-    return df.mapInArrow(run, f"{block} bigint, {ids} binary, {vectors} binary")
+    blocks = df.mapInArrow(run, f"{ids} binary, {vectors} binary")
+    return blocks.select(F.monotonically_increasing_id().alias(block), ids, vectors)
 
 
 def top_k(df: DataFrame, key: str, vector: str, is_query: Column, k: int = 20, scale: int = 64) -> DataFrame:
@@ -109,8 +111,9 @@ def top_k(df: DataFrame, key: str, vector: str, is_query: Column, k: int = 20, s
     ``key`` is a whole number.  Vectors that are null, empty or hold null or
     non-finite components take no part, and so do vectors of another length
     than the query's.  Fewer than k candidates give fewer rows; equal scores
-    rank by key.  A repeated row is a candidate each time; rows with the
-    query's own key are not.
+    rank by key.  Rows equal in key and whole numbers count once, as queries
+    and as candidates; a key with several vectors is ranked for each of them.
+    Rows with the query's own key are no candidates.
     """
     whole = F.transform(F.col(f"`{vector}`"), lambda x: F.floor(x.cast("double") * scale).cast("int"))
     rows = df.where(usable(F.col(f"`{vector}`")) & F.col(f"`{key}`").isNotNull())
@@ -118,12 +121,14 @@ def top_k(df: DataFrame, key: str, vector: str, is_query: Column, k: int = 20, s
     lengths = [r[0] for r in rows.select(F.size("v")).distinct().limit(1000).collect()]
     spark, n = df.sparkSession, rows.count()
     parts = max(1, -(-n // VECTORS_A_BLOCK))
-    vectors = rows.repartition(parts, F.xxhash64("id")) if n else rows
+    # Copies are folded before they meet, and the vectors of a frequent id are spread.
+    vectors = rows.select("id", "v").distinct().coalesce(parts)
+    queries = rows.where("asks").select("id", "v").distinct().coalesce(parts)
     blocks = None
     for length in lengths:
         same = F.size("v") == length
-        left = packed(vectors.where(same).select("id", "v"), VECTORS_A_BLOCK, "block", "ids", "vectors")
-        right = packed(rows.where(same & F.col("asks")).select("id", "v").coalesce(parts), QUERIES_A_BLOCK, "asked", "query_ids", "queries")
+        left = packed(vectors.where(same), VECTORS_A_BLOCK, "block", "ids", "vectors")
+        right = packed(queries.where(same), QUERIES_A_BLOCK, "asked", "query_ids", "queries")
         pairs = stored(left, "topk-blocks").crossJoin(stored(right, "topk-queries")).withColumn("length", F.lit(length))
         blocks = pairs if blocks is None else blocks.union(pairs)
     if blocks is None:
@@ -140,11 +145,13 @@ def top_k(df: DataFrame, key: str, vector: str, is_query: Column, k: int = 20, s
                 asked = np.frombuffer(pair["query_ids"], np.int64)
                 queries = np.frombuffer(pair["queries"], np.int64).reshape(-1, length)
                 found = [known[1].search(q, k, own) for own, q in zip(asked, queries, strict=True)]
-                columns = [np.repeat(asked, [len(i) for i, _ in found]), np.concatenate([i for i, _ in found]), np.concatenate([s for _, s in found])]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "id", "score"])
+                sizes = [len(i) for i, _ in found]
+                places = np.repeat(np.arange(len(asked)), sizes)
+                columns = [np.full(len(places), pair["asked"]), places, np.repeat(asked, sizes), *map(np.concatenate, zip(*found, strict=True))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["asked", "place", "query_id", "id", "score"])
 
     tasks = blocks.repartition(4 * parts, "block", "asked")
-    found = tasks.mapInArrow(run, "query_id bigint, id bigint, score bigint")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    found = tasks.mapInArrow(run, "asked bigint, place bigint, query_id bigint, id bigint, score bigint")
+    best = Window.partitionBy("asked", "place").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
