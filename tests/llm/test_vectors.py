@@ -73,6 +73,12 @@ def test_repeated_rows_and_a_frequent_id_lose_nothing(spark, monkeypatch, search
     assert sorted((r["query_id"], r["rank"], r["vec_id"], round(float(r["score"]), 6)) for r in found) == sorted(want)
 
 
+def test_top_k_takes_any_number_of_vector_lengths(spark):
+    rows = [(2 * size + i, [1.0] * size, "") for size in range(1, 1102) for i in range(2)]
+    found = top_k(spark.createDataFrame(rows, SCHEMA), "vec_id", "embedding", F.col("vec_id") % 2 == 0, k=3, scale=1).collect()
+    assert sorted((r["query_id"], r["vec_id"], r["score"]) for r in found) == [(2 * n, 2 * n + 1, n) for n in range(1, 1102)]
+
+
 @pytest.mark.parametrize("search", [top_k, nearest])
 def test_empty_table_and_lone_vector(spark, search):
     empty = spark.createDataFrame([], SCHEMA)

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,35 +75,38 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & (F.size(vector) > 0) & ~F.coalesce(odd, F.lit(True))
 
 
-def packed(df: DataFrame, rows_a_block: int, block: str, ids: str, vectors: str) -> DataFrame:
-    """(id, vector) rows as blocks of bytes: 64-bit ids and whole numbers.
+def packed(df: DataFrame, rows_a_block: int, block: str, length: str, ids: str, vectors: str) -> DataFrame:
+    """(id, v) rows as blocks of bytes: 64-bit ids and whole numbers.
 
-    Every block has a number of its own, which lasts once the blocks are stored.
+    The vectors of a block have one length.  Every block has a number of its own, which lasts once the blocks are stored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
-        count = 0
+        count = size = 0
 
         def pack() -> pa.RecordBatch:
             table = pa.Table.from_batches(waiting).combine_chunks()
             keys = table.column(0).to_numpy().astype(np.int64)
             flat = table.column(1).combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array([keys.tobytes()]), pa.array([flat.tobytes()])], [ids, vectors])
+            return pa.RecordBatch.from_arrays([pa.array([size]), pa.array([keys.tobytes()]), pa.array([flat.tobytes()])], [length, ids, vectors])
 
         for batch in batches:
-            for at in range(0, batch.num_rows, rows_a_block):
-                part = batch.slice(at, rows_a_block)
-                if waiting and count + part.num_rows > rows_a_block:
-                    yield pack()
-                    waiting, count = [], 0
-                waiting.append(part)
-                count += part.num_rows
+            sizes = pc.list_value_length(batch.column(1)).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(sizes)]
+            for start, stop in zip(edges, edges[1:], strict=False):
+                for at in range(start, stop, rows_a_block):
+                    part = batch.slice(at, min(rows_a_block, stop - at))
+                    if waiting and (count + part.num_rows > rows_a_block or size != sizes[at]):
+                        yield pack()
+                        waiting, count = [], 0
+                    waiting.append(part)
+                    count, size = count + part.num_rows, int(sizes[at])
         if waiting:
             yield pack()
 
-    blocks = df.mapInArrow(run, f"{ids} binary, {vectors} binary")
-    return blocks.select(F.monotonically_increasing_id().alias(block), ids, vectors)
+    blocks = df.sortWithinPartitions(F.size("v")).mapInArrow(run, f"{length} bigint, {ids} binary, {vectors} binary")
+    return blocks.select(F.monotonically_increasing_id().alias(block), length, ids, vectors)
 
 
 def top_k(df: DataFrame, key: str, vector: str, is_query: Column, k: int = 20, scale: int = 64) -> DataFrame:
@@ -118,30 +122,23 @@ def top_k(df: DataFrame, key: str, vector: str, is_query: Column, k: int = 20, s
     whole = F.transform(F.col(f"`{vector}`"), lambda x: F.floor(x.cast("double") * scale).cast("int"))
     rows = df.where(usable(F.col(f"`{vector}`")) & F.col(f"`{key}`").isNotNull())
     rows = rows.select(F.col(f"`{key}`").cast("long").alias("id"), whole.alias("v"), is_query.alias("asks"))
-    lengths = [r[0] for r in rows.select(F.size("v")).distinct().limit(1000).collect()]
-    spark, n = df.sparkSession, rows.count()
-    parts = max(1, -(-n // VECTORS_A_BLOCK))
+    parts = max(1, -(-rows.count() // VECTORS_A_BLOCK))
     # Copies are folded before they meet, and the vectors of a frequent id are spread.
     vectors = rows.select("id", "v").distinct().coalesce(parts)
     queries = rows.where("asks").select("id", "v").distinct().coalesce(parts)
-    blocks = None
-    for length in lengths:
-        same = F.size("v") == length
-        left = packed(vectors.where(same), VECTORS_A_BLOCK, "block", "ids", "vectors")
-        right = packed(queries.where(same), QUERIES_A_BLOCK, "asked", "query_ids", "queries")
-        pairs = stored(left, "topk-blocks").crossJoin(stored(right, "topk-queries")).withColumn("length", F.lit(length))
-        blocks = pairs if blocks is None else blocks.union(pairs)
-    if blocks is None:
-        return spark.createDataFrame([], f"query_id bigint, rank int, {key} bigint, score bigint")
+    left = stored(packed(vectors, VECTORS_A_BLOCK, "block", "length", "ids", "vectors"), "topk-blocks")
+    right = stored(packed(queries, QUERIES_A_BLOCK, "asked", "query_length", "query_ids", "queries"), "topk-queries")
+    # Two inequalities, as an equality would gather all blocks of one length in one task.
+    blocks = left.join(right, (F.col("length") <= F.col("query_length")) & (F.col("length") >= F.col("query_length")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: tuple[int, SortedLists] | None = None
         for batch in batches:
             for pair in batch.to_pylist():
                 length = pair["length"]
-                if known is None or known[0] != (pair["block"], length):
+                if known is None or known[0] != pair["block"]:
                     vectors = np.frombuffer(pair["vectors"], np.int64).reshape(-1, length)
-                    known = (pair["block"], length), SortedLists(np.frombuffer(pair["ids"], np.int64), vectors)
+                    known = pair["block"], SortedLists(np.frombuffer(pair["ids"], np.int64), vectors)
                 asked = np.frombuffer(pair["query_ids"], np.int64)
                 queries = np.frombuffer(pair["queries"], np.int64).reshape(-1, length)
                 found = [known[1].search(q, k, own) for own, q in zip(asked, queries, strict=True)]
