@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from tillroll.llm import quality, secret_scan, sentencepiece_codec
-from tillroll.llm.near_duplicates import components, near_duplicates
+from tillroll.llm.near_duplicates import Shingler, components, near_duplicates, signature
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -55,6 +55,19 @@ def test_near_duplicates_equal_all_pairs(spark):
             assert (r["n_shingles"], r["component_id"], r["kept"]) == want
 
 
+def test_short_texts_without_a_common_band_are_linked(spark):
+    shingler = Shingler()
+    for seed in range(100_000):
+        words = _words(seed, 8)
+        long, short = " ".join(words), " ".join(words[:7])
+        bands = [set(signature(shingler.shingles(t))[0].tolist()) for t in (long, short)]
+        if not bands[0] & bands[1]:
+            break
+    assert not bands[0] & bands[1]
+    found = near_duplicates(spark.createDataFrame([(1, long), (2, short)], "doc_id bigint, text string"), "doc_id", "text")
+    assert {r["component_id"] for r in found.collect()} == {1}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)]
     found = components(spark.createDataFrame(links, "a bigint, b bigint")).collect()

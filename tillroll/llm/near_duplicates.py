@@ -9,7 +9,10 @@ Work stays linear in the size of a group of copies.  Equal sets are folded to
 one representative first.  Within a band's bucket each text is compared with
 the bucket's first text only; what these links leave in different components
 is then compared across components.  With the default banding a pair at the
-threshold shares no band with a probability below one in 100,000.
+threshold shares no band with a probability below one in 100,000, for sets of
+some 60 shingles or more.  Shorter sets have fewer values to agree on: with 12
+shingles it is about one in 40,000.  Sets of up to 11 shingles get further
+keys, one for every part that a similar set must contain, and miss no pair.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ PERMUTATIONS = BANDS * BAND_VALUES // 2
 #: A sketch holds four bits of every signature value, in words of 64 bits.
 SKETCH_WORDS = -(-2 * PERMUTATIONS // 16)
 REMEMBERED = 300_000
+#: Sets that may differ from a similar one by up to this many shingles are matched exactly.
+MOST_LEFT_OUT = 2
 #: Sets of up to this size (4 kB) travel with their rows when components are compared.
 CARRIED_SET = 512
 
@@ -98,6 +103,25 @@ def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _mix((values * _BAND_FACTORS).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)), sketch
 
 
+def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of all parts of a short set that a similar set can have in common with it.
+
+    Two similar sets have at least ``percent`` of either in common, so both
+    yield the key of their common part.  Longer sets have no such keys.
+    """
+    left_out = len(shingles) * (100 - percent) // 100
+    if left_out > MOST_LEFT_OUT:
+        return np.empty(0, np.uint64)
+    codes = _mix(shingles + np.uint64(BANDS))
+    sums = [codes.sum(keepdims=True, dtype=np.uint64)]
+    if left_out >= 1:
+        sums.append(sums[0] - codes)
+    if left_out >= 2:
+        one, other = np.triu_indices(len(codes), 1)
+        sums.append(sums[0] - codes[one] - codes[other])
+    return _mix(np.concatenate(sums))
+
+
 def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     offsets = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
     return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int64), *rows]), pa.int64()))
@@ -120,7 +144,7 @@ def _may_reach(percent: int) -> Column:
     return sum(differ[1:], differ[0]) <= most
 
 
-def _signatures(df: DataFrame, key: str, text: str) -> DataFrame:
+def _signatures(df: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     """(id, n_shingles, set_digest, bands, sketch) per row; no bands without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +156,7 @@ def _signatures(df: DataFrame, key: str, text: str) -> DataFrame:
                 counts.append(len(found))
                 digests.append(xxhash.xxh128_digest(found.tobytes()))
                 keys, sketch = signature(found)
-                bands.append(keys.view(np.int64) if len(found) else np.empty(0, np.int64))
+                bands.append(np.concatenate([keys, part_keys(found, percent)]).view(np.int64) if len(found) else np.empty(0, np.int64))
                 sketches.append(sketch)
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), _lists(bands), _lists(sketches)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_digest", "bands", "sketch"])
@@ -207,7 +231,7 @@ def near_duplicates(df: DataFrame, key: str, text: str, percent: int = 75) -> Da
     nothing.  Rows without a key are linked with nothing and kept, with a null
     component.  Repeated rows share their component.
     """
-    signed = stored(_signatures(df, key, text), "duplicate-signatures")
+    signed = stored(_signatures(df, key, text, percent), "duplicate-signatures")
     texts = df.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"))
     with_words = signed.where("n_shingles > 0 and id is not null")
     copies = stored(with_words.groupBy("set_digest").agg(F.min("id").alias("first")), "duplicate-copies")
@@ -231,10 +255,12 @@ def near_duplicates(df: DataFrame, key: str, text: str, percent: int = 75) -> Da
     open_members = open_members.join(stored(details.join(open_members, "id", "left_semi"), "duplicate-sets"), "id")
     left, right = (open_members.select(F.col("band").alias(f"band_{s}"), *[F.col(c).alias(f"{c}_{s}") for c in ("id", "root", "n_shingles", "pivot", "sketch", "shingles")]) for s in "ab")
     size_fits = (100 * F.col("n_shingles_a") >= percent * F.col("n_shingles_b")) & (100 * F.col("n_shingles_b") >= percent * F.col("n_shingles_a"))
+    # A sketch of few shingles is no safe guide.
+    short_sets = F.greatest("n_shingles_a", "n_shingles_b") * (100 - percent) < 100 * (MOST_LEFT_OUT + 1)
     tried = (F.col("id_a") == F.col("pivot_a")) | (F.col("id_b") == F.col("pivot_b"))
     # Null where a set was too long to carry: such pairs are confirmed afterwards.
     alike = F.coalesce(_alike(F.col("shingles_a"), F.col("shingles_b"), percent), F.lit(True))
-    across = left.join(right, (F.col("band_a") == F.col("band_b")) & (F.col("root_a") < F.col("root_b")) & size_fits & ~tried & _may_reach(percent) & alike)
+    across = left.join(right, (F.col("band_a") == F.col("band_b")) & (F.col("root_a") < F.col("root_b")) & size_fits & ~tried & (short_sets | _may_reach(percent)) & alike)
     more = _confirmed(across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), texts, percent)
     labels = components(links.union(more)) if not more.isEmpty() else labels
 
