@@ -7,11 +7,12 @@ import os
 import random
 import re
 
+import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from tillroll.llm import quality, secret_scan, sentencepiece_codec
-from tillroll.llm.near_duplicates import Shingler, components, near_duplicates, signature
+from tillroll.llm.near_duplicates import Shingler, _alike, components, near_duplicates, signature
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -55,6 +56,17 @@ def test_near_duplicates_equal_all_pairs(spark):
             assert (r["n_shingles"], r["component_id"], r["kept"]) == want
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_sets_too_long_to_carry_stay_for_confirmation(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        table = spark.createDataFrame([([1, 2], None), (None, [1]), (None, None), ([1], [2])], "a array<bigint>, b array<bigint>")
+        assert [r[0] for r in table.select(_alike(F.col("a"), F.col("b"), 75)).collect()] == [True, True, True, False]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_short_texts_without_a_common_band_are_linked(spark):
     shingler = Shingler()
     for seed in range(100_000):

@@ -179,9 +179,9 @@ def _sets(df: DataFrame) -> DataFrame:
 
 
 def _alike(a: Column, b: Column, percent: int) -> Column:
-    """Whether two sets share at least ``percent`` of their union."""
+    """Whether two sets share at least ``percent`` of their union; true if one is null."""
     common = F.size(F.array_intersect(a, b))
-    return 100 * common >= percent * (F.size(a) + F.size(b) - common)
+    return a.isNull() | b.isNull() | (100 * common >= percent * (F.size(a) + F.size(b) - common))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -258,8 +258,8 @@ def near_duplicates(df: DataFrame, key: str, text: str, percent: int = 75) -> Da
     # A sketch of few shingles is no safe guide.
     short_sets = F.greatest("n_shingles_a", "n_shingles_b") * (100 - percent) < 100 * (MOST_LEFT_OUT + 1)
     tried = (F.col("id_a") == F.col("pivot_a")) | (F.col("id_b") == F.col("pivot_b"))
-    # Null where a set was too long to carry: such pairs are confirmed afterwards.
-    alike = F.coalesce(_alike(F.col("shingles_a"), F.col("shingles_b"), percent), F.lit(True))
+    # A set too long to carry is null here: such pairs are confirmed afterwards.
+    alike = _alike(F.col("shingles_a"), F.col("shingles_b"), percent)
     across = left.join(right, (F.col("band_a") == F.col("band_b")) & (F.col("root_a") < F.col("root_b")) & size_fits & ~tried & (short_sets | _may_reach(percent)) & alike)
     more = _confirmed(across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), texts, percent)
     labels = components(links.union(more)) if not more.isEmpty() else labels
