@@ -26,12 +26,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group.
 
-    Of rows with one id a single row stays; rows without an id all stay.
+    Only texts decide: different texts under one id all stay, and of copies
+    without an id one does.  Rows are told apart by a number written with them.
     """
-    found = near_duplicates.near_duplicates(docs, "doc_id", "text")
-    kept = stored(found.where("kept and doc_id is not null").select("doc_id"), "kept-documents")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.union(docs.where("doc_id is null")).select(docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicates.near_duplicates(rows, "_row", "text").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    groups = rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id").agg(first.alias("first"))
+    kept = stored(groups.select("first._row"), "kept-documents")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

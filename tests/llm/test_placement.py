@@ -129,6 +129,16 @@ def test_pipeline_stages_take_odd_rows(spark, tmp_path):
         assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == docs.count()
 
 
+def test_duplicates_are_dropped_by_text_and_not_by_id(spark, tmp_path):
+    import corpus_pipeline
+
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in ("red", "green", "blue")]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[0]), (3, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == sorted([(texts[0], 1), (texts[1], 1), (texts[2], None)])
+
+
 def test_final_documents_keep_the_mixture_over_several_files(spark, tmp_path):
     import corpus_pipeline
 
