@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import topk
+from tillroll.llm import neighbours, topk
 from tillroll.llm.neighbours import nearest
 from tillroll.llm.topk import SortedLists, top_k
 
@@ -73,6 +73,25 @@ def test_repeated_rows_and_a_frequent_id_lose_nothing(spark, monkeypatch, search
     assert sorted((r["query_id"], r["rank"], r["vec_id"], round(float(r["score"]), 6)) for r in found) == sorted(want)
 
 
+def test_visitors_of_a_busy_node_meet_in_groups_of_bounded_size(spark, monkeypatch):
+    largest, meet = [], neighbours._meet
+
+    def watched(visits, *rest):
+        largest.append(visits.where("seeks").groupBy("node").count().agg(F.max("count")).first()[0])
+        return meet(visits, *rest)
+
+    monkeypatch.setattr(neighbours, "_meet", watched)
+    monkeypatch.setattr(neighbours, "GATHERED", 64)
+    # The first vectors are by far the longest, so nearly every list names them.
+    vectors = np.abs(np.random.default_rng(4).standard_normal((1200, 8))).astype(np.float32)
+    vectors[:20] *= 50
+    rows = [(i, [float(x) for x in v], "") for i, v in enumerate(vectors)]
+    found = nearest(spark.createDataFrame(rows, SCHEMA), "vec_id", "embedding", F.col("vec_id") % 4 == 0, k=5).collect()
+    assert max(largest) < 2 * 64
+    right = {(q, i) for q in range(0, 1200, 4) for i, _ in _best(dict(enumerate(vectors.astype(np.float64))), q, 5)}
+    assert len(right & {(r["query_id"], r["vec_id"]) for r in found}) > 0.95 * len(right)
+
+
 def test_top_k_takes_any_number_of_vector_lengths(spark):
     rows = [(2 * size + i, [1.0] * size, "") for size in range(1, 1102) for i in range(2)]
     found = top_k(spark.createDataFrame(rows, SCHEMA), "vec_id", "embedding", F.col("vec_id") % 2 == 0, k=3, scale=1).collect()

@@ -149,6 +149,23 @@ def _links(graph: DataFrame) -> DataFrame:
     return graph.select("id", "near").mapInArrow(run, "id bigint, other bigint")
 
 
+def _runs(visits: DataFrame) -> DataFrame:
+    """(node, runs) of the nodes with more visitors than one group takes."""
+    busy = visits.groupBy("node").count().where(F.col("count") > GATHERED)
+    return busy.select("node", F.ceil(F.col("count") / GATHERED).alias("runs"))
+
+
+def _in_run(run: Column) -> Column:
+    """The name of one of a busy node's groups; other nodes keep theirs."""
+    return F.when(F.col("runs").isNull(), F.col("node")).otherwise(F.xxhash64("node", run))
+
+
+def _spread(visits: DataFrame, runs: DataFrame) -> DataFrame:
+    """(node, id) rows with the visitors of busy nodes dealt over their groups."""
+    dealt = F.pmod(F.xxhash64("id"), F.col("runs"))
+    return visits.join(runs, "node", "left").select(_in_run(dealt).alias("node"), "id")
+
+
 def _meet(visits: DataFrame, k: int, parts: int, all_seek: bool) -> DataFrame:
     """Proposals among the vectors that gather at a node.
 
@@ -194,7 +211,7 @@ def build_graph(vectors: DataFrame, k: int = NEIGHBOURS, rounds: int = 6, settle
     for _ in range(rounds):
         links, known = _links(graph), stored(_with_floor(vectors, graph, k), "graph-vectors")
         there_and_back = links.select(F.col("other").alias("node"), "id").union(links.select(F.col("id").alias("node"), F.col("other").alias("id")))
-        visits = there_and_back.join(known, "id").withColumn("seeks", F.lit(True))
+        visits = _spread(there_and_back, _runs(there_and_back)).join(known, "id").withColumn("seeks", F.lit(True))
         found = _meet(visits, 12, parts, True).withColumn("old", F.lit(False))
         present = graph.select("id", "near", "scores").withColumn("old", F.lit(True))
         graph = stored(_merged(found.union(present), k, parts, True), "graph")
@@ -219,8 +236,12 @@ def search_graph(queries: DataFrame, graph: DataFrame, vectors: DataFrame, k: in
         if front.isEmpty():
             break
         visited = front if visited is None else visited.union(front)
-        asking = front.join(_with_floor(queries, state, beam), "id").select("node", F.lit(True).alias("seeks"), "id", "vector", "floor")
-        found = _meet(listed.union(asking), 12, parts, False)
+        # Every group of a busy node gets the node's own list.
+        runs = stored(_runs(front), "graph-busy")
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("runs", F.lit(1)).cast("long") - 1))
+        lists = listed.join(runs, "node", "left").withColumn("_run", every).withColumn("node", _in_run(F.col("_run"))).select(listed.columns)
+        asking = _spread(front, runs).join(_with_floor(queries, state, beam), "id").select("node", F.lit(True).alias("seeks"), "id", "vector", "floor")
+        found = _meet(lists.union(asking), 12, parts, False)
         state = stored(_merged(found.union(state.select("id", "near", "scores")), beam, parts), "graph-state").select("id", "near", "scores")
     return state
 
