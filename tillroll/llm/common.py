@@ -24,6 +24,23 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def column(name: str) -> Column:
+    """A column by its exact name, dots and quotes included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def with_fields(df: DataFrame, made: Column, fields: list[str]) -> DataFrame:
+    """``df`` with the fields of a struct column that is worked out once.
+
+    Existing columns with the fields' names are replaced; all others keep
+    their values, whatever they are called.
+    """
+    gone = {c.lower() for c in fields}
+    kept = [column(c) for c in df.columns if c.lower() not in gone]
+    free = "_" * (1 + max(map(len, df.columns)))
+    return df.select(*kept, made.alias(free)).select(*kept, *[F.col(free).getField(f).alias(f) for f in fields])
+
+
 def row_digest(df: DataFrame) -> Column:
     """A 64-bit hash over all hashable columns of a row."""
     usable = [F.col(f"`{f.name}`") for f in df.schema.fields if "map<" not in f.dataType.simpleString()]

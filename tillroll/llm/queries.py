@@ -10,7 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import mixing, near_duplicates, neighbours, quality, secret_scan, sentencepiece_codec, sharding, topk, url_filter, warc
+from tillroll.llm import (
+    license_scan,
+    middle_fill,
+    mixing,
+    near_duplicates,
+    neighbours,
+    quality,
+    secret_scan,
+    sentencepiece_codec,
+    sharding,
+    source_divergence,
+    topk,
+    url_filter,
+    warc,
+)
 from tillroll.sources.tables import read_table
 
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
@@ -21,6 +35,8 @@ URL_RULES = [
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 ]
+#: Phrases that always count as a mention of a license.
+LICENSE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 
 def piece_model() -> str:
@@ -82,3 +98,52 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credential spans in every document."""
     return secret_scan.scan_report(read_table(spark, folder, "documents"), "doc_id", "text", "source")
+
+
+def license_report(df: DataFrame, key: str, text: str) -> DataFrame:
+    """Places of the license phrases in every text, and all licenses that it names.
+
+    ``base_labels`` come from the phrases alone; ``labels`` add every detection
+    that no other outranks.  ``score`` is the strength of the surest one.
+    """
+    found = license_scan.find_licenses(df.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", LICENSE_PHRASES)
+    phrases = F.filter("licenses", lambda d: d["kind"] == "phrase")
+    standing = F.filter("licenses", lambda d: (d["kind"] == "phrase") | ~d["outranked"])
+    places = F.transform(phrases, lambda d: d["first_word"])
+    listed = lambda some: F.array_join(F.array_sort(F.array_distinct(F.transform(some, lambda d: d["label"]))), ",")
+    return found.select(
+        F.col("key").alias(key),
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        listed(phrases).alias("base_labels"),
+        listed(standing).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda d: d["strength"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names."""
+    return license_report(read_table(spark, folder, "documents"), "doc_id", "text")
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in the words they use."""
+    return source_divergence.audit_sources(read_table(spark, folder, "documents"), "lang", "source", "text")
+
+
+def middle_filled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the new text and of the way back."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    moved = middle_fill.fill_in_middle(docs, "doc_id", "text")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return moved.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        digest(F.col("text")).alias("output_sha256"),
+        digest(middle_fill.restored(F.col("text"), F.col("form"))).alias("restored_sha256"),
+    )
