@@ -59,6 +59,7 @@ def test_small_blocks_give_the_same_distances(spark, monkeypatch):
     rows = [("en", f"s{i % 5}", " ".join(f"{chr(97 + j)}w" for j in range(26) if (i * j) % 7 < 4)) for i in range(100)]
     table = spark.createDataFrame(rows, "lang string, source string, text string")
     monkeypatch.setattr("tillroll.llm.source_divergence.BLOCK_CELLS", 10)
+    monkeypatch.setattr("tillroll.llm.source_divergence.BLOCK_TERMS", 2)
     assert {tuple(r) for r in audit_sources(table, "lang", "source", "text", 3, 50).collect()} == _plain(rows, 3, 50)
 
 

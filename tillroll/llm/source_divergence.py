@@ -31,8 +31,8 @@ SMOOTHING = 5
 SCALE = 1_000_000_000
 #: Bytes of text whose terms are sorted together.
 CHUNK_BYTES = 1 << 24
-#: Shares that one comparison block holds (8 bytes each).
-BLOCK_CELLS = 1 << 21
+#: A comparison block holds this many shares (8 bytes each), and some terms at least with many sources.
+BLOCK_CELLS, BLOCK_TERMS = 1 << 18, 1 << 10
 
 #: Letters by byte, capitals as small ones; 0 for bytes that end a term.
 _LETTERS = np.array([c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 0 for c in range(256)], np.uint8)
@@ -106,7 +106,7 @@ def count_terms(data: np.ndarray, offsets: np.ndarray, groups: np.ndarray) -> It
 
 
 def _term_counts(df: DataFrame, lang: str, source: str, text: str) -> DataFrame:
-    """(lang, source, term, n, docs) of every term; an empty term counts the documents."""
+    """(lang, source, term, n, docs) of every term, some in several rows; an empty term counts the documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,8 +132,7 @@ def _term_counts(df: DataFrame, lang: str, source: str, text: str) -> DataFrame:
                 at = end
 
     read = df.select(*[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))])
-    counted = read.mapInArrow(run, "lang string, source string, term string, n bigint, docs bigint")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return read.mapInArrow(run, "lang string, source string, term string, n bigint, docs bigint")
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
@@ -176,16 +175,20 @@ def audit_sources(
     terms is compared by its smoothed shares; in a language that keeps no term
     all distances are 0.  Repeated rows count each time; no rows give no rows.
     """
-    counts = stored(_term_counts(df, lang, source, text), "term-counts")
-    terms = counts.where("term != ''").groupBy("lang", "term").agg(F.sum("n").alias("n_lang"), F.sum("docs").alias("docs"))
-    terms = stored(terms.where(F.col("docs") >= least_documents).drop("docs"), "kept-terms")
-    seen = stored(counts.where("term != ''").drop("docs").join(terms, ["lang", "term"]), "source-terms")
-
-    langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n_lang").alias("total_lang"))
+    # Dealt out by term once, the rows stay in place for the sums of a source and of its language.
+    counts = _term_counts(df, lang, source, text).repartition("lang", "term")
+    counts = counts.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    term = Window.partitionBy("lang", "term")
+    known = counts.withColumns({"n_lang": F.sum("n").over(term), "docs": F.sum("docs").over(term), "_first": F.min("source").over(term) == F.col("source")})
+    known = stored(known.where((F.col("docs") >= least_documents) | (F.col("term") == "")).drop("docs"), "term-counts")
+    seen = known.where("term != ''").drop("_first")
+
+    langs = known.where("term != '' and _first").groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n_lang").alias("total_lang"))
     totals = seen.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = counts.where("term = ''").select("lang", "source").join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
+    sources = known.where("term = ''").select("lang", "source").join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     sources = stored(sources.fillna(0, ["total", "terms", "total_lang"]), "source-totals")
-    sizes = sources.groupBy("lang").agg(F.greatest(F.ceil(F.max("terms") * F.count("*") / BLOCK_CELLS), F.lit(1)).cast("int").alias("blocks"))
+    held = F.greatest(F.lit(BLOCK_CELLS) / F.count("*"), F.lit(BLOCK_TERMS))
+    sizes = sources.groupBy("lang").agg(F.greatest(F.ceil(F.max("terms") / held), F.lit(1)).cast("int").alias("blocks"))
 
     rated = seen.join(sources, ["lang", "source"]).withColumn("share", _share(F.col("n"), F.col("total"), F.col("terms")))
     excess = F.col("share") - _share(F.col("n_lang"), F.col("total_lang"), F.col("terms"))
