@@ -9,6 +9,8 @@ import pytest
 from tests.sql_check import assert_same_rows, duckdb_over, rows_of_spark, rows_of_sql
 from tillroll.plans import feed as P
 from tillroll.plans import outputs as O
+from tillroll.plans import quarantine as QR
+from tillroll.plans import reports as R
 from tillroll.plans import warehouse as W
 
 CASES = [
@@ -50,6 +52,10 @@ CASES = [
     (P.expense_profile, P.EXPENSE_PROFILE_SQL),
     (P.files_missed_by_lookback, P.FILES_MISSED_BY_LOOKBACK_SQL),
     (P.channel_source_conflicts, P.CHANNEL_SOURCE_CONFLICTS_SQL),
+    (P.batch_overlap, P.BATCH_OVERLAP_SQL),
+    (QR.reload_quarantined_job, QR.RELOAD_QUARANTINED_SQL),
+    (R.peak_occupancy, R.PEAK_OCCUPANCY_SQL),
+    (R.revenue_cube, R.REVENUE_CUBE_SQL),
     (O.csv_append_roundtrip, O.CSV_APPEND_ROUNDTRIP_SQL),
     (O.json_audit_sink, O.JSON_AUDIT_SINK_SQL),
 ]

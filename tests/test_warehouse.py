@@ -55,6 +55,20 @@ def test_upsert_replay_changes_nothing(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
 
 
+def test_places_make_runs_independent_of_their_order(spark):
+    target = spark.createDataFrame([("old", "a", 1)], "k string, fixed string, value int")
+    fields = "file_path string, seq int, k string, fixed string, value int"
+    rows = [("f1", 0, "old", "x", 2), ("f1", 1, "new", "first", 10), ("f2", 0, "new", "second", 20), ("f3", 0, "old", "y", None), ("f3", 1, "new", "z", 30)]
+    merge = lambda table, part, **how: upsert(table, spark.createDataFrame(part, fields), ["k"], ["file_path", "seq"], ["fixed"], ["value"], places=True, **how)
+    want = {tuple(r) for r in merge(target, rows).collect()}
+    assert {r[:3] for r in want} == {("old", "a", None), ("new", "first", 30)}
+    late = merge(merge(target, rows[2:]), rows[:2])
+    assert {tuple(r) for r in late.collect()} == want
+    assert {tuple(r) for r in merge(late, rows).collect()} == want
+    kept = merge(merge(target, rows[2:]), rows[:2], late_inserts=False)
+    assert {r[:3] for r in kept.collect()} == {("old", "a", None), ("new", "second", 30)}
+
+
 @pytest.fixture(scope="module")
 def inputs(spark, small_dir):
     return W.inputs_from_folder(spark, small_dir)
@@ -174,7 +188,7 @@ def test_load_fails_loudly_by_default_and_quarantines_on_request(spark, inputs):
     assert not os.path.exists(strict)
     tables = W.load_warehouse(inputs, f"{run}/lenient", quarantine=True)
     assert set(tables) == {"branches", "menu_items", "sales", "sales_items", "expenses", "quarantine"}
-    sales = tables["sales"]
+    sales = tables["sales"].select(W.SALES_COLUMNS)
     assert sales.count() == sales.select("transaction_id").distinct().count()
     held = tables["quarantine"].select("file_path", "seq").distinct()
     menu = W.menu_dimension(inputs.menu_catalog)
@@ -248,3 +262,47 @@ def test_menu_insert_replay_adds_nothing(spark):
     once = W.insert_menu_items(target, menu, ["Water", "zobo"])
     twice = W.insert_menu_items(once, menu, ["Water", "zobo"])
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) == [(1, "coke"), (2, "water"), (3, "zobo")]
+
+
+def test_reloaded_records_never_undo_later_ones(spark, inputs):
+    from dataclasses import replace
+
+    from tillroll.plans.quarantine import reload_quarantined, stored_after
+    from tillroll.session import new_run_dir
+
+    faults = W.run_violations(inputs, W.I.impute_algebraic(W.REC.sales_of(inputs.records)))
+    clean = W.REC.sales_of(inputs.records).where("transaction_id is not null").join(faults, ["file_path", "seq"], "left_anti")
+    good = clean.orderBy("file_path", "seq").limit(1)
+    # Made-up copies of one clean sale: two misspelt ones around a good one, one for good, and one alone.
+    made = [("f1", " T-A ", "cash", 1.0), ("f2", "T-A", "CASH", 2.0), ("f3", "T-B", " pos", 3.0), ("f4", "T-C", "card", 4.0), ("f5", "T-D", "CASH", 5.0), ("f6", "T-D", "Cash ", 6.0)]
+    records = None
+    for path, transaction, payment, total in made:
+        row = good.withColumns({
+            "file_path": F.lit(path), "record_id": F.lit(f"{path}-id"), "transaction_id": F.lit(transaction.strip()),
+            "payment_method": F.lit(payment), "total_amount": F.lit(total), "order_items": F.lit("tea"),
+        })
+        records = row if records is None else records.unionByName(row)
+    first = W.load_warehouse(replace(inputs, records=records), new_run_dir(spark, "test-hold"), quarantine=True)
+    stored = stored_after(inputs, first)
+    report, tables = reload_quarantined(first["quarantine"], stored, new_run_dir(spark, "test-reload"))
+    assert {r.file_path: r.reloaded for r in report.collect()} == {"f1": True, "f3": True, "f4": False, "f6": True}
+    values = {r.transaction_id: (r.record_id, float(r.total_amount)) for r in tables["sales"].where("transaction_id like 'T-_'").collect()}
+    assert values == {"T-A": ("f2-id", 2.0), "T-B": ("f3-id", 3.0), "T-D": ("f5-id", 6.0)}
+    assert [(r.payment_method, r.rules) for r in tables["quarantine"].collect()] == [("card", ["payment_method:enum"])]
+
+    _, again = reload_quarantined(tables["quarantine"], stored_after(stored, tables), new_run_dir(spark, "test-reload"))
+    for name, table in tables.items():
+        assert sorted(map(str, again[name].collect())) == sorted(map(str, table.collect())), name
+
+
+def test_stored_branches_and_menu_outlive_deliveries(spark, inputs):
+    from dataclasses import replace
+
+    from tillroll.plans.quarantine import stored_after
+    from tillroll.session import new_run_dir
+
+    first = W.load_warehouse(inputs, new_run_dir(spark, "test-first"), quarantine=True)
+    fewer = replace(stored_after(inputs, first), outlets=inputs.outlets.where("branch_id != 'BR-01'"), menu_catalog=inputs.menu_catalog.where("menu_item_id > 3"))
+    second = W.load_warehouse(fewer, new_run_dir(spark, "test-second"), quarantine=True)
+    for name in ("branches", "menu_items", "sales", "expenses"):
+        assert sorted(map(str, second[name].collect())) == sorted(map(str, first[name].collect())), name

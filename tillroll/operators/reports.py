@@ -238,6 +238,26 @@ def weekly_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_cube(sales: DataFrame, branches: DataFrame) -> DataFrame:
+    """Revenue and completed sales by branch, region and network, per week and over all time.
+
+    One pass over the sales gives all six combinations.  ``place`` and
+    ``period`` say what a row adds up, so a region that is null because the
+    branch is unknown stays apart from a total.
+    """
+    week = week_start(utc_date(F.col("customer_arrival_time")))
+    placed = completed(sales).join(branches.select("branch_id", "region"), "branch_id", "left")
+    placed = placed.select("region", "branch_id", week.alias("week_start"), "total_amount")
+    places = [["region", "branch_id"], ["region"], []]
+    total = placed.groupingSets([s for p in places for s in (p, [*p, "week_start"])], "region", "branch_id", "week_start").agg(
+        F.when(F.grouping("branch_id") == 0, "branch").when(F.grouping("region") == 0, "region").otherwise("network").alias("place"),
+        F.when(F.grouping("week_start") == 0, "week").otherwise("all").alias("period"),
+        F.sum("total_amount").cast("decimal(20,2)").alias("revenue"),
+        F.count("*").alias("n_sales"),
+    )
+    return total.where("n_sales > 0").select("place", "period", "region", "branch_id", "week_start", "revenue", "n_sales")
+
+
 def daily_revenue(sales: DataFrame) -> DataFrame:
     day = utc_date(F.col("customer_arrival_time"))
     return (

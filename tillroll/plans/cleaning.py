@@ -27,6 +27,7 @@ from tillroll.operators import items as IT
 from tillroll.operators import quality as Q
 from tillroll.operators import records as REC
 from tillroll.session import new_run_dir
+from tillroll.operators.backtest import better_fallback, imputation_backtest
 from tillroll.sources import landing as L
 from tillroll.sources import sinks as S
 from tillroll.sources import tables as TB
@@ -87,6 +88,7 @@ def clean_records(
     cutoff: float = IT.TYPO_CUTOFF,
     model=None,
     medians: tuple[DataFrame, DataFrame] | None = None,
+    fallback: str = I.REGRESSION,
 ) -> CleaningResult:
     """Clean typed records (one run or one micro-batch).
 
@@ -94,7 +96,9 @@ def clean_records(
     :func:`tillroll.operators.imputation.median_totals`) may be supplied, so
     that a stream's micro-batches can share statistics fitted once; without
     them they are fitted on this run and saved under ``work_dir``, if the
-    formula leaves any total missing.
+    formula leaves any total missing.  ``fallback`` names what is fitted: the
+    model (medians where it cannot be trained), the branch medians, or with
+    ``"tested"`` the one that comes closer to the run's known totals.
     """
     sales, expenses = REC.split_record_types(raw)
     sales = REC.repair_branch_fields(sales, outlets)
@@ -106,7 +110,10 @@ def clean_records(
 
     model_path = medians_path = None
     complete = filled.where(F.col("total_amount").isNull()).isEmpty()
-    if not complete and model is None and medians is None:
+    fits = not complete and model is None and medians is None
+    if fits and fallback == "tested":
+        fallback = better_fallback(imputation_backtest(REC.sales_of(raw)))
+    if fits and fallback == I.REGRESSION:
         model_path = f"{work_dir}/model"
         model = I.train_total_model(I.regression_training_set(filled), model_path=model_path)
         if model is None:
@@ -175,6 +182,7 @@ def run_cleaning(
     as_of=None,
     minutes: int | None = None,
     landing_root: str | None = None,
+    fallback: str = I.REGRESSION,
 ) -> CleaningResult:
     """Clean every batch of the folder's landing area (or a recent window).
 
@@ -194,7 +202,7 @@ def run_cleaning(
         listing = L.recent_files(listing, as_of, minutes)
     raw = L.read_batches(listing, records)
     work_dir = new_run_dir(spark, "cleaning")
-    result = clean_records(raw, t.outlets, menu_dimension(t.menu_catalog), work_dir, cutoff)
+    result = clean_records(raw, t.outlets, menu_dimension(t.menu_catalog), work_dir, cutoff, fallback=fallback)
     if save:
         save_outputs(result, f"{work_dir}/output")
     return result

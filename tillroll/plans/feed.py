@@ -14,10 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators import backtest as B
 from tillroll.operators import imputation as I
 from tillroll.operators import items as IT
 from tillroll.operators import quality as Q
 from tillroll.operators import records as REC
+from tillroll.operators import overlap as O
 from tillroll.sources import landing as L
 from tillroll.sources import tables as T
 from tillroll.sources.dimensions import menu_dimension
@@ -650,3 +652,24 @@ CHANNEL_SOURCE_CONFLICTS_SQL = """
 SELECT file_path, seq, record_id, transaction_id, branch_id, order_channel, order_source FROM feed_records
 WHERE record_type = 'SALE' AND (order_channel, order_source) IN (('IN_STORE', 'ONLINE'), ('ONLINE', 'PHYSICAL'))
 """
+
+
+def imputation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the fallbacks for missing totals, per branch as delivered."""
+    return B.imputation_backtest(feed_sales(spark, folder))
+
+
+def batch_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of batch files that deliver mostly the same records."""
+    return O.batch_overlap(read_batches(spark, folder))
+
+
+BATCH_OVERLAP_SQL = """
+WITH i AS (SELECT DISTINCT file_path, record_id FROM feed_records
+           WHERE file_path IN (SELECT file_path FROM feed_files WHERE records_present)),
+     n AS (SELECT file_path, count(*) AS n FROM i GROUP BY file_path),
+     s AS (SELECT a.file_path AS a, b.file_path AS b, count(*) AS k
+           FROM i a JOIN i b USING (record_id) WHERE a.file_path < b.file_path GROUP BY ALL)
+SELECT s.a, s.b, na.n, nb.n, k, k / least(na.n, nb.n)
+FROM s JOIN n na ON na.file_path = s.a JOIN n nb ON nb.file_path = s.b WHERE 2 * k > least(na.n, nb.n)
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import reports as R
+from tillroll.operators.occupancy import peak_occupancy as guests_at_once
 from tillroll.sources import tables as T
 from tillroll.sources.dimensions import branch_dimension, menu_dimension
 
@@ -652,3 +653,40 @@ JOIN m ma ON ma.menu_item_id = a.menu_item_id JOIN m mb ON mb.menu_item_id = b.m
 JOIN c ca ON ca.menu_item_id = a.menu_item_id JOIN c cb ON cb.menu_item_id = b.menu_item_id
 GROUP BY 1, 2
 """
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by branch, region and network, per week and in all."""
+    t = _t(spark, folder)
+    return R.revenue_cube(t.sales_ledger, branch_dimension(t.outlets, t.state_regions, strict=False))
+
+
+REVENUE_CUBE_SQL = f"""
+WITH b AS (SELECT o.branch_id, coalesce(s.region, 'Other') AS region
+           FROM outlets o LEFT JOIN state_regions s ON regexp_replace(o.state, '^\\s+|\\s+$', '', 'g') = s.state),
+     s AS (SELECT branch_id, region, CAST(d - CAST(isodow(d) - 1 AS INTEGER) AS DATE) AS week_start, total_amount
+           FROM (SELECT *, {_UTC_DAY} AS d FROM sales_ledger WHERE transaction_status = 'COMPLETED') LEFT JOIN b USING (branch_id))
+SELECT 'branch', 'week', region, branch_id, week_start, sum(total_amount), count(*) FROM s GROUP BY region, branch_id, week_start
+UNION ALL SELECT 'branch', 'all', region, branch_id, NULL, sum(total_amount), count(*) FROM s GROUP BY region, branch_id
+UNION ALL SELECT 'region', 'week', region, NULL, week_start, sum(total_amount), count(*) FROM s GROUP BY region, week_start
+UNION ALL SELECT 'region', 'all', region, NULL, NULL, sum(total_amount), count(*) FROM s GROUP BY region
+UNION ALL SELECT 'network', 'week', NULL, NULL, week_start, sum(total_amount), count(*) FROM s GROUP BY week_start
+UNION ALL SELECT 'network', 'all', NULL, NULL, NULL, sum(total_amount), count(*) FROM s HAVING count(*) > 0
+"""
+
+
+def peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """The most guests that each branch had at once, per day."""
+    return guests_at_once(_t(spark, folder).sales_ledger)
+
+
+#: The number of guests can only be greatest at an arrival or at midnight.
+PEAK_OCCUPANCY_SQL = """
+WITH g AS (SELECT branch_id, epoch_us(customer_arrival_time) AS a, epoch_us(customer_departure_time) AS d FROM sales_ledger
+           WHERE customer_departure_time > customer_arrival_time),
+     t AS (SELECT DISTINCT branch_id, day, greatest(a, day * 86400000000) AS at
+           FROM (SELECT *, unnest(range(a // 86400000000, (d - 1) // 86400000000 + 1)) AS day FROM g)),
+     n AS (SELECT t.branch_id, t.day, t.at, count(*) AS n FROM t JOIN g ON t.branch_id = g.branch_id AND g.a <= t.at AND t.at < g.d GROUP BY ALL)
+SELECT branch_id, DATE '1970-01-01' + CAST(day AS INTEGER), max(n), make_timestamp(arg_min(at, (-n, at)))
+FROM n GROUP BY branch_id, day
+"""

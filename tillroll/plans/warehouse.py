@@ -27,7 +27,7 @@ from tillroll.operators import constraints as C
 from tillroll.operators import imputation as I
 from tillroll.operators import items as IT
 from tillroll.operators import records as REC
-from tillroll.operators.merge import collapse, upsert
+from tillroll.operators.merge import FIRST_PLACE, LAST_PLACE, collapse, upsert, with_places
 from tillroll.session import new_run_dir
 from tillroll.sources import landing as L
 from tillroll.sources import tables as TB
@@ -136,26 +136,41 @@ def expenses_source(expenses: DataFrame, order: list[str] | None = None) -> Data
 # ------------------------------------------------------------------ merges
 
 
-def upsert_sales(target: DataFrame, source: DataFrame, order: list[str] | None = None) -> DataFrame:
-    return upsert(
-        target.select(*SALES_COLUMNS),
+def _stored(target: DataFrame, columns: list[str], places: bool) -> DataFrame:
+    """The stored columns, with the places that earlier runs kept."""
+    return target.select(*columns, *[c for c in (FIRST_PLACE, LAST_PLACE) if places and c in target.columns])
+
+
+def upsert_sales(
+    target: DataFrame, source: DataFrame, order: list[str] | None = None, places: bool = False, late_inserts: bool = True
+) -> DataFrame:
+    merged = upsert(
+        _stored(target, SALES_COLUMNS, places),
         source,
         ["transaction_id"],
         order or SOURCE_ORDER,
         SALES_INSERT_ONLY,
         SALES_UPDATABLE,
-    ).select(*SALES_COLUMNS)
+        places,
+        late_inserts,
+    )
+    return _stored(merged, SALES_COLUMNS, places)
 
 
-def upsert_expenses(target: DataFrame, source: DataFrame, order: list[str] | None = None) -> DataFrame:
-    return upsert(
-        target.select(*EXPENSE_COLUMNS),
+def upsert_expenses(
+    target: DataFrame, source: DataFrame, order: list[str] | None = None, places: bool = False, late_inserts: bool = True
+) -> DataFrame:
+    merged = upsert(
+        _stored(target, EXPENSE_COLUMNS, places),
         source,
         ["record_id"],
         order or SOURCE_ORDER,
         EXPENSE_INSERT_ONLY,
         EXPENSE_UPDATABLE,
-    ).select(*EXPENSE_COLUMNS)
+        places,
+        late_inserts,
+    )
+    return _stored(merged, EXPENSE_COLUMNS, places)
 
 
 def upsert_branches(target: DataFrame, branches: DataFrame) -> DataFrame:
@@ -207,9 +222,16 @@ def insert_menu_items(target: DataFrame, menu: DataFrame, extra_names: list[str]
 
 
 def item_lines_source(
-    cleaned: DataFrame, menu: DataFrame, order: list[str] | None = None, corrections: DataFrame | None = None
+    cleaned: DataFrame,
+    menu: DataFrame,
+    order: list[str] | None = None,
+    corrections: DataFrame | None = None,
+    menu_items: DataFrame | None = None,
 ) -> DataFrame:
-    """Order lines of the run's sales resolved to menu ids (unresolved skipped)."""
+    """Order lines of the run's sales resolved to menu ids (unresolved skipped).
+
+    The ids are those of the stored ``menu_items``, else of ``menu``.
+    """
     order = order or SOURCE_ORDER
     # Copies of a record share (file_path, seq) and carry identical lines;
     # one of each is enough, and joining copies to copies would multiply them.
@@ -218,27 +240,34 @@ def item_lines_source(
         ["file_path", "seq"]
     )
     resolved = lines.join(
-        menu.select(F.col("item_name").alias("corrected"), "menu_item_id"), "corrected", "inner"
+        (menu if menu_items is None else menu_items).select(F.col("item_name").alias("corrected"), "menu_item_id"), "corrected"
     )
     return resolved.join(keys, ["file_path", "seq"], "inner").filter(F.col("transaction_id").isNotNull())
 
 
 def upsert_sales_items(
-    target: DataFrame, lines: DataFrame, stored_sales: DataFrame, order: list[str] | None = None
+    target: DataFrame, lines: DataFrame, stored_sales: DataFrame, order: list[str] | None = None, places: bool = False
 ) -> DataFrame:
     """Merge resolved lines into the stored lines on (record_id, menu_item_id).
 
     Lines attach to the record id stored for their transaction; the last
     line's quantity wins; stored lines are never deleted; new pairs get
-    fresh ids above the current greatest one.
+    fresh ids above the current greatest one.  With ``places`` a late line
+    does not replace the quantity of a later one.
     """
     order = [*(order or SOURCE_ORDER), "pos"]
     attached = lines.join(stored_sales.select("transaction_id", "record_id"), "transaction_id", "inner")
-    incoming = collapse(attached, ["record_id", "menu_item_id"], order, [], ["quantity"])
+    incoming = collapse(attached, ["record_id", "menu_item_id"], order, [], ["quantity"], places)
     key = ["record_id", "menu_item_id"]
-    current = target.select(*LINE_COLUMNS)
+    columns = [*LINE_COLUMNS, LAST_PLACE] if places else LINE_COLUMNS
+    current = (with_places(target, order, attached) if places else target).select(*columns)
     untouched = current.join(incoming.select(*key), key, "left_anti")
-    merged = incoming.join(current.select(*key, "sales_item_id"), key, "left")
+    known = current.withColumnsRenamed({"quantity": "_quantity", LAST_PLACE: "_place"})
+    merged = incoming.join(known, key, "left")
+    if places:
+        late = F.coalesce(F.col(LAST_PLACE) < F.col("_place"), F.lit(False))
+        merged = merged.withColumn("quantity", F.when(late, F.col("_quantity")).otherwise(F.col("quantity")))
+        merged = merged.withColumn(LAST_PLACE, F.when(late, F.col("_place")).otherwise(F.col(LAST_PLACE)))
     kept = merged.filter(F.col("sales_item_id").isNotNull())
     top = current.agg(F.coalesce(F.max("sales_item_id"), F.lit(0)).cast("bigint").alias("_max"))
     fresh = (
@@ -248,7 +277,22 @@ def upsert_sales_items(
         .withColumn("sales_item_id", F.col("_max") + F.lit(1) + F.monotonically_increasing_id())
         .drop("_max")
     )
-    return untouched.unionByName(kept.select(*LINE_COLUMNS)).unionByName(fresh.select(*LINE_COLUMNS))
+    return untouched.unionByName(kept.select(*columns)).unionByName(fresh.select(*columns))
+
+
+def follow_moved_sales(lines: DataFrame, before: DataFrame, source: DataFrame, after: DataFrame, order: list[str], path: str) -> DataFrame:
+    """Stored lines, moved along with sales whose record id a late record has changed."""
+    if FIRST_PLACE not in before.columns:
+        return lines
+    first = source.groupBy("transaction_id").agg(F.min(F.struct(*order)).alias("_first"))
+    late = before.join(first, "transaction_id").where(F.col("_first") < F.col(FIRST_PLACE))
+    late = late.select("transaction_id", "record_id")
+    new = after.select("transaction_id", F.col("record_id").alias("_record_id"))
+    moved = _write(late.join(new, "transaction_id").where("record_id != _record_id").drop("transaction_id"), path)
+    if moved.isEmpty():
+        return lines
+    joined = lines.join(moved, "record_id", "left").withColumn("record_id", F.coalesce("_record_id", "record_id"))
+    return joined.select(*lines.columns)
 
 
 # ------------------------------------------------------------------ the load
@@ -256,7 +300,10 @@ def upsert_sales_items(
 
 @dataclass
 class RunInputs:
-    """A run's typed records and the reference and stored tables it loads into."""
+    """A run's typed records and the reference and stored tables it loads into.
+
+    Without stored branches and menu items the load starts these tables anew.
+    """
 
     records: DataFrame
     outlets: DataFrame
@@ -266,6 +313,13 @@ class RunInputs:
     lines: DataFrame
     expenses: DataFrame
     order: list[str] | None = None
+    branches: DataFrame | None = None
+    menu_items: DataFrame | None = None
+
+    def known_branches(self) -> DataFrame:
+        """Ids of the registry and of the branches stored earlier."""
+        ids = self.outlets.select("branch_id")
+        return ids if self.branches is None else ids.union(self.branches.select("branch_id"))
 
 
 def inputs_from_folder(spark: SparkSession, folder: str) -> RunInputs:
@@ -299,7 +353,7 @@ def run_violations(inputs: RunInputs, cleaned_sales: DataFrame) -> DataFrame:
     Values are checked as delivered (doubles), before the decimal cast, so
     an oversized amount breaks its range rule rather than turning null.
     """
-    return C.constraint_violations(_keyed_sales(cleaned_sales), REC.expenses_of(inputs.records), inputs.outlets)
+    return C.constraint_violations(_keyed_sales(cleaned_sales), REC.expenses_of(inputs.records), inputs.known_branches())
 
 
 def records_to_hold(inputs: RunInputs, sales: DataFrame) -> DataFrame:
@@ -309,8 +363,8 @@ def records_to_hold(inputs: RunInputs, sales: DataFrame) -> DataFrame:
     """
     fields = [*SOURCE_ORDER, *L.RECORD_FIELDS, "total_amount_imputed", "imputation_method"]
     sides = [
-        C.with_rules(_keyed_sales(sales), inputs.outlets, C.sale_rules),
-        C.with_rules(REC.expenses_of(inputs.records), inputs.outlets, C.expense_rules),
+        C.with_rules(_keyed_sales(sales), inputs.known_branches(), C.sale_rules),
+        C.with_rules(REC.expenses_of(inputs.records), inputs.known_branches(), C.expense_rules),
     ]
     held = [s.where(F.size("rules") > 0).select(*[c for c in fields if c in s.columns], "rules") for s in sides]
     return held[0].unionByName(held[1], allowMissingColumns=True)
@@ -327,9 +381,13 @@ def load_warehouse(
     quarantine: bool = False,
     cleaned_sales: DataFrame | None = None,
     corrections: DataFrame | None = None,
+    late_inserts: bool = True,
 ) -> dict[str, DataFrame]:
     """Load one run into new copies of the five tables under ``run_dir``.
 
+    Sales, item lines and expenses keep the places of the records that set
+    their values (:mod:`tillroll.operators.merge`), so a record that arrives
+    late never undoes a later one.
     Returns the published tables (read back from ``run_dir``).  Raises
     :class:`ConstraintViolationError` before writing anything when a rule is
     broken and ``quarantine`` is off.
@@ -362,23 +420,25 @@ def load_warehouse(
     def keep(df: DataFrame) -> DataFrame:
         return df if bad_keys is None else df.join(bad_keys, ["file_path", "seq"], "left_anti")
 
-    order = inputs.order
+    order = inputs.order or SOURCE_ORDER
     good_sales = keep(cleaned_sales)
     good_expenses = keep(REC.expenses_of(inputs.records))
 
     out: dict[str, DataFrame] = {}
     branches = branch_dimension(inputs.outlets, inputs.state_regions, strict=False)
-    out["branches"] = _write(upsert_branches(empty_branches(spark), branches), f"{run_dir}/branches")
-    out["menu_items"] = _write(insert_menu_items(stored_menu(inputs.menu_catalog), menu), f"{run_dir}/menu_items")
-    out["sales"] = _write(
-        upsert_sales(inputs.sales, sales_source(good_sales, order), order), f"{run_dir}/sales"
-    )
-    lines = item_lines_source(good_sales, menu, order, corrections)
-    out["sales_items"] = _write(
-        upsert_sales_items(inputs.lines, lines, out["sales"], order), f"{run_dir}/sales_items"
-    )
+    stored_branches = empty_branches(spark) if inputs.branches is None else inputs.branches
+    out["branches"] = _write(upsert_branches(stored_branches, branches), f"{run_dir}/branches")
+    menu_items = stored_menu(inputs.menu_catalog) if inputs.menu_items is None else inputs.menu_items
+    out["menu_items"] = _write(insert_menu_items(menu_items, menu), f"{run_dir}/menu_items")
+    source = sales_source(good_sales, order)
+    out["sales"] = _write(upsert_sales(inputs.sales, source, order, True, late_inserts), f"{run_dir}/sales")
+    stored_lines = inputs.lines
+    if late_inserts:
+        stored_lines = follow_moved_sales(stored_lines, inputs.sales, source, out["sales"], order, f"{run_dir}/work/moved_sales")
+    lines = item_lines_source(good_sales, menu, order, corrections, out["menu_items"])
+    out["sales_items"] = _write(upsert_sales_items(stored_lines, lines, out["sales"], order, True), f"{run_dir}/sales_items")
     out["expenses"] = _write(
-        upsert_expenses(inputs.expenses, expenses_source(good_expenses, order), order), f"{run_dir}/expenses"
+        upsert_expenses(inputs.expenses, expenses_source(good_expenses, order), order, True, late_inserts), f"{run_dir}/expenses"
     )
     if held is not None:
         out["quarantine"] = held
@@ -554,7 +614,8 @@ def violations_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     return C.violations_by_rule(constraint_violations_job(spark, folder))
 
 
-def _violations_sql() -> str:
+def violations_sql(feed: str = "feed_records") -> str:
+    """The rule check as SQL over ``feed``, built from the same rule lists."""
     ts = (
         "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
         "(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})') THEN try_cast({c} AS TIMESTAMPTZ) END"
@@ -567,13 +628,13 @@ def _violations_sql() -> str:
         f"{ts.format(c='customer_arrival_time')} AS customer_arrival_time, "
         f"{ts.format(c='customer_departure_time')} AS customer_departure_time, "
         f"{ts.format(c='ingested_at')} AS ingested_at, false AS order_items_typo_fixed, false AS total_amount_imputed "
-        "FROM feed_records WHERE record_type = 'SALE' AND transaction_id IS NOT NULL"
+        f"FROM {feed} WHERE record_type = 'SALE' AND transaction_id IS NOT NULL"
     )
     expense_view = (
         "SELECT file_path, seq, record_type, record_id, batch_id, branch_id, expense_category, amount, currency, "
         "raised_by, approved_by, paid_by, approval_status, "
         "CASE WHEN regexp_full_match(expense_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(expense_date AS DATE) END AS expense_date, "
-        f"{ts.format(c='ingested_at')} AS ingested_at FROM feed_records WHERE record_type = 'EXPENSE'"
+        f"{ts.format(c='ingested_at')} AS ingested_at FROM {feed} WHERE record_type = 'EXPENSE'"
     )
 
     def rules(not_null, enums, money, max_len, extra):
@@ -599,7 +660,7 @@ def _violations_sql() -> str:
 
 
 #: The rule check as SQL over the feed and the registry (built from the same rule lists).
-CONSTRAINT_VIOLATIONS_SQL = _violations_sql()
+CONSTRAINT_VIOLATIONS_SQL = violations_sql()
 
 VIOLATIONS_BY_RULE_SQL = f"""
 SELECT record_type, rule, count(*) AS n_violations, count(DISTINCT (file_path, seq)) AS n_records
