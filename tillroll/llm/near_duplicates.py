@@ -33,7 +33,7 @@ BANDS, BAND_VALUES = 60, 6
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 #: A sketch holds four bits of every signature value, in words of 64 bits.
 SKETCH_WORDS = -(-2 * PERMUTATIONS // 16)
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 #: Sets that may differ from a similar one by up to this many shingles are matched exactly.
 MOST_LEFT_OUT = 2
 #: Sets of up to this size (4 kB) travel with their rows when components are compared.

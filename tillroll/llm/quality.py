@@ -167,8 +167,11 @@ def train_quality_model(df: DataFrame, text: str, training_rows: int = TRAINING_
 
     @F.pandas_udf("code int, features binary")
     def described(texts: pd.Series) -> pd.DataFrame:
-        found = [Measured(x) for x in texts]
-        return pd.DataFrame({"code": [m.votes() for m in found], "features": [m.features().tobytes() if m.words else b"" for m in found]})
+        def row(measured: Measured) -> tuple[int, bytes]:
+            return measured.votes(), measured.features().tobytes() if measured.words else b""
+
+        # One text at a time, as its words take several times its size.
+        return pd.DataFrame([row(Measured(x)) for x in texts], columns=["code", "features"])
 
     sample = df.where(value.isNotNull() & chosen).limit(training_rows).select(described(value).alias("x")).select("x.*")
     sample = sample.toPandas()

@@ -26,12 +26,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
-#: Words whose ids a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 500_000
+#: Words, and pairs of pieces, that a worker remembers; the older half goes when it is full.
+REMEMBERED = 200_000
 #: Texts handed on at once, in characters.
 BATCH_CHARS = 4_000_000
 
 
+class Memory(dict):
+    """A dictionary of bounded size that keeps what was used lately."""
+
+    def __init__(self) -> None:
+        self.older: dict = {}
+
+    def __missing__(self, key: object) -> object:
+        found = self.older.get(key)
+        if found is not None:
+            self.keep(key, found)
+        return found
+
+    def keep(self, key: object, value: object) -> None:
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+
+
 class Codec:
     """Encoder and decoder for one SentencePiece model file."""
 
@@ -48,13 +67,15 @@ class Codec:
         self.longest = max(map(len, self.ids), default=1)
         #: Strings that longer pieces begin with.
         self.opens = {p[:n] for p in self.ids for n in range(1, len(p))}
+        #: 1 for a piece, 2 for a string that longer pieces begin with, 3 for both.
+        self.kinds = {p: (p in self.ids) + 2 * (p in self.opens) for p in self.opens | self.ids.keys()}
         self.least = min((self.scores[i] for i in self.ids.values()), default=0.0) - 10
         self.merges = self._is_merge_model()
         self.prefixed = model.encode("a") != [] and model.id_to_piece(model.encode("a")[0]).startswith(SPACE)
         meet = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
         self.chunks = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if meet else "(?s).+").findall
-        self.words: dict[str, list[int]] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.words = Memory()
+        self.apart = Memory()
 
     def _is_merge_model(self) -> bool:
         """Merge models score pieces by rank, in whole numbers."""
@@ -72,11 +93,10 @@ class Codec:
         return parts
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        known = self.apart.get((left, right))
+        known = self.apart[left, right]
         if known is None:
-            if len(self.apart) >= REMEMBERED:
-                self.apart.clear()
-            known = self.apart[left, right] = self._merged(left + right) == [p for p in (left, right) if p]
+            known = self._merged(left + right) == [p for p in (left, right) if p]
+            self.apart.keep((left, right), known)
         return known
 
     def _piece_ids(self, piece: str) -> Iterator[int]:
@@ -103,6 +123,23 @@ class Codec:
                 self._extend_scored(text, begin, size, start, total)
         yield from self._path(text, start, done, size)
 
+    def _search_word(self, text: str) -> list[int]:
+        """Ids of a chunk within one window of a merge model, in a single pass."""
+        kind_of, apart, size = self.kinds.get, self.apart, len(text)
+        start, last = [0] + [-1] * size, [""] * (size + 1)
+        for begin in range(size):
+            left = last[begin]
+            for end in range(begin + 1, size + 1):
+                piece = text[begin:end]
+                kind = kind_of(piece, 0)
+                if start[end] < 0 and (kind & 1 or end == begin + 1):
+                    fits = apart[left, piece]
+                    if self._stay_apart(left, piece) if fits is None else fits:
+                        start[end], last[end] = begin, piece
+                if kind < 2:
+                    break
+        return self._path(text, start, 0, size)
+
     def _extend_merged(self, text: str, begin: int, size: int, start: dict[int, int]) -> None:
         """Add the pieces at ``begin`` that stay apart from the one before."""
         ids, opens, apart = self.ids, self.opens, self.apart
@@ -110,7 +147,7 @@ class Codec:
         while end <= size:
             piece = text[begin:end]
             if end not in start and (piece in ids or end == begin + 1):
-                fits = apart.get((left, piece))
+                fits = apart[left, piece]
                 if self._stay_apart(left, piece) if fits is None else fits:
                     start[end] = begin
             if piece not in opens:
@@ -140,7 +177,7 @@ class Codec:
             live = (live - {top}) | {start[top]}
         return live.pop()
 
-    def _path(self, text: str, start: dict[int, int], low: int, high: int) -> list[int]:
+    def _path(self, text: str, start: dict[int, int] | list[int], low: int, high: int) -> list[int]:
         cuts = [high]
         while cuts[-1] > low:
             cuts.append(start[cuts[-1]])
@@ -160,13 +197,12 @@ class Codec:
         marked = text.replace(" ", SPACE)
         words, out = self.words, []
         for word in self.chunks(SPACE + marked if self.prefixed else marked):
-            found = words.get(word)
+            found = words[word]
             if found is None:
-                found = list(self.search(word))
+                short = self.merges and len(word) <= 2 * self.longest
+                found = self._search_word(word) if short else list(self.search(word))
                 if len(word) <= 64:
-                    if len(words) >= REMEMBERED:
-                        words.clear()
-                    words[word] = found
+                    words.keep(word, found)
             out += found
         return out
 
