@@ -160,3 +160,32 @@ def test_approximate_fence_is_close(spark):
     approx = I.approx_subtotal_fence(df).first()
     assert approx.fence == pytest.approx(exact.fence, rel=0.01)
     assert approx.n_over == df.filter(F.col("order_subtotal") > approx.fence).count()
+
+
+def test_backtest_hides_every_known_total_once(spark):
+    import zlib
+
+    from tillroll.operators.backtest import better_fallback, imputation_backtest
+
+    numbers = random.Random(8)
+    rows = [(f"r{i}", numbers.choice(["A", "B", None]), numbers.choice([None, 10.0]), None if i % 6 == 0 else float(numbers.randint(1, 60))) for i in range(25)]
+    rows += [("r1", "A", None, 7.0), ("x", "C", 5.0, 9.0)]
+    sales = spark.createDataFrame(rows, "record_id string, branch_id string, order_subtotal double, total_amount double")
+    sales = sales.withColumns({"file_path": F.lit("f"), "seq": F.monotonically_increasing_id(), "discount_applied": F.lit(0.5), "order_channel": F.lit("PHONE"), "payment_method": F.lit("CASH"), "order_items": F.lit("tea")})
+    fold = lambda r: zlib.crc32(r[0].encode()) % 5
+    known = [(fold(r), r[1], r[3] if r[3] is not None else r[2] * 0.5) for r in rows if r[3] is not None or r[2] is not None]
+    want = {}
+    for row in (r for r in rows if r[3] is not None):
+        others = [(b, t) for f, b, t in known if f != fold(row)]
+        overall = statistics.median(t for _, t in others)
+        own = [t for b, t in others if b == row[1] and b is not None]
+        want.setdefault(row[1], []).append((abs((statistics.median(own) if own else overall) - row[3]), abs(overall - row[3])))
+    report = imputation_backtest(sales)
+    found = {r.branch_id: r for r in report.collect()}
+    assert set(found) == set(want)
+    for branch, errors in want.items():
+        r = found[branch]
+        assert (r.n_tested, r.regression_error) == (len(errors), None)
+        assert r.branch_median_error == pytest.approx(statistics.mean(e for e, _ in errors))
+        assert r.overall_median_error == pytest.approx(statistics.mean(e for _, e in errors))
+    assert better_fallback(report) == I.BRANCH_MEDIAN

@@ -116,6 +116,21 @@ def test_new_checkpoint_and_late_files_lose_nothing(spark, tmp_path):
     assert spark.read.parquet(f"{base}/wh/_runs").count() == 3
 
 
+def test_a_late_file_never_undoes_a_newer_one(spark, tmp_path):
+    base, ref, day = str(tmp_path), _reference(spark), "year=2026/month=06/day=17"
+    # Made-up sale in three versions; the oldest and the middle one arrive last.
+    versions = [("r1", "FAILED", 100.0, "burger(x5)"), ("r2", "FAILED", 95.0, "coke"), ("r3", "COMPLETED", 90.0, "burger(x2)")]
+    for at in (3, 1, 2):
+        record, status, total, items = versions[at - 1]
+        _write(f"{base}/landing", f"{day}/batch_BATCH-{at}_20260617T110000Z.json", [_sale(record, "T1", status, total, items=items)], at)
+        _load(spark, base, ref)
+    (sale,) = final_sales(spark, f"{base}/wh", ref).collect()
+    assert (sale.record_id, sale.transaction_status, float(sale.total_amount)) == ("r1", "COMPLETED", 90.0)
+    latest = spark.read.parquet(f"{base}/wh/_runs").orderBy("run", ascending=False).first().run_dir
+    lines = spark.read.parquet(f"{latest}/sales_items").collect()
+    assert {(r.record_id, r.menu_item_id): r.quantity for r in lines} == {("r1", 1): 2, ("r1", 2): 1}
+
+
 def test_damaged_file_stops_the_stream(spark, tmp_path):
     base, ref, day = str(tmp_path), _reference(spark), "year=2026/month=06/day=17"
     _write(f"{base}/landing", f"{day}/batch_BATCH-1_20260617T110000Z.json", [_sale("r1", "T1", "COMPLETED", 100.0)], 1)

@@ -306,3 +306,19 @@ def test_stored_branches_and_menu_outlive_deliveries(spark, inputs):
     second = W.load_warehouse(fewer, new_run_dir(spark, "test-second"), quarantine=True)
     for name in ("branches", "menu_items", "sales", "expenses"):
         assert sorted(map(str, second[name].collect())) == sorted(map(str, first[name].collect())), name
+
+
+def test_lines_follow_a_sale_that_takes_an_earlier_record_id(spark, tmp_path):
+    place = "struct<file_path: string, seq: int>"
+    before = spark.createDataFrame([("T1", "r2", ("f2", 0)), ("T2", "r9", None)], f"transaction_id string, record_id string, first_place {place}")
+    after = spark.createDataFrame([("T1", "r1"), ("T2", "r9")], "transaction_id string, record_id string")
+    source = spark.createDataFrame([("T1", "f1", 0), ("T2", "f1", 1)], "transaction_id string, file_path string, seq int")
+    lines = spark.createDataFrame([(1, "r2", 5, 2), (2, "r9", 5, 1)], "sales_item_id bigint, record_id string, menu_item_id int, quantity int")
+    moved = W.follow_moved_sales(lines, before, source, after, W.SOURCE_ORDER, str(tmp_path / "moved"))
+    assert sorted(map(tuple, moved.collect())) == [(1, "r1", 5, 2), (2, "r9", 5, 1)]
+
+    new = spark.createDataFrame([("T1", 5, 9, "f1", 0, 0), ("T2", 5, 7, "f3", 0, 0)], "transaction_id string, menu_item_id int, quantity int, file_path string, seq int, pos int")
+    later = new.withColumns({"file_path": F.lit("f4"), "quantity": F.lit(4)})
+    once = W.upsert_sales_items(moved, later, after, places=True)
+    twice = W.upsert_sales_items(once, new, after, places=True)
+    assert {(r.record_id, r.quantity) for r in twice.collect()} == {("r1", 4), ("r9", 4)}

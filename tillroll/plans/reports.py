@@ -684,9 +684,9 @@ def peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
 PEAK_OCCUPANCY_SQL = """
 WITH g AS (SELECT branch_id, epoch_us(customer_arrival_time) AS a, epoch_us(customer_departure_time) AS d FROM sales_ledger
            WHERE customer_departure_time > customer_arrival_time),
-     t AS (SELECT DISTINCT branch_id, day, greatest(a, day * 86400000000) AS at
+     t AS (SELECT DISTINCT branch_id, day, greatest(a, day * 86400000000) AS moment
            FROM (SELECT *, unnest(range(a // 86400000000, (d - 1) // 86400000000 + 1)) AS day FROM g)),
-     n AS (SELECT t.branch_id, t.day, t.at, count(*) AS n FROM t JOIN g ON t.branch_id = g.branch_id AND g.a <= t.at AND t.at < g.d GROUP BY ALL)
-SELECT branch_id, DATE '1970-01-01' + CAST(day AS INTEGER), max(n), make_timestamp(arg_min(at, (-n, at)))
+     n AS (SELECT t.branch_id, t.day, t.moment, count(*) AS n FROM t JOIN g ON t.branch_id = g.branch_id AND g.a <= t.moment AND t.moment < g.d GROUP BY ALL)
+SELECT branch_id, DATE '1970-01-01' + CAST(day AS INTEGER), max(n), make_timestamp(arg_min(moment, (-n, moment)))
 FROM n GROUP BY branch_id, day
 """
