@@ -152,3 +152,15 @@ def test_final_documents_keep_the_mixture_over_several_files(spark, tmp_path):
     assert {r["doc_id"]: r["mix_slot"] for r in final} == places
     sources = [r["source"] for r in final]
     assert len(set(places.values())) > 5 and sources != sorted(sources) and sources != sorted(sources, reverse=True)
+
+
+def test_input_columns_of_any_name_keep_their_values(spark):
+    names = ["_source", "_size", "_order", "_turn", "_slot", "_bucket", "_row", "_judged", "judged", "row", "a.b"]
+    rows = [(i, f"http://a.org/{i}", "s", *names) for i in range(5)]
+    table = spark.createDataFrame(rows, "doc_id bigint, url string, source string, " + ", ".join(f"`{n}` string" for n in names))
+    mixed = mixing.mix_sources(table, "source", F.lit(1), F.xxhash64("doc_id"))
+    judged = url_filter.filter_urls(table, "url", [("a.org", "/1", "block")])
+    assert mixed.columns == [*table.columns, "mix_block", "mix_slot"]
+    assert judged.columns == [*table.columns, "host", "path", "rule", "verdict"]
+    for made in (mixed, judged):
+        assert sorted(tuple(r)[: len(table.columns)] for r in made.collect()) == rows

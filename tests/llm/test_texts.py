@@ -144,6 +144,27 @@ def test_base_spans_equal_a_plain_scan(spark):
         assert [r["n_assign"], r["n_access"], r["n_hex"]] == [sum(k == rank for _, k, _ in want) for rank in range(3)]
 
 
+def test_a_text_of_very_many_checksums(spark):
+    # Made-up checksums, as a release's list of files has them.
+    sums = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(100_000)]
+    text = "é\n" + "\n".join(sums) + "\nend"
+    table = spark.createDataFrame([(1, text, "s"), (2, "none", "s")], "doc_id bigint, text string, source string")
+    report = {r["doc_id"]: r for r in secret_scan.scan_report(table, "doc_id", "text", "source").collect()}
+    assert report[1]["spans"] == ",".join(f"hex:{2 + 65 * i}:{66 + 65 * i}" for i in range(len(sums)))
+    assert report[2]["spans"] == "" and set(report[1]["owners"]) == {1}
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.redact(table, "text", "doc_id", "source").collect()}
+    assert clean == {1: "é\n" + "[secret]\n" * len(sums) + "end", 2: "none"}
+
+
+def test_redaction_keeps_columns_of_any_name(spark):
+    names = ["base_spans", "further_spans", "spans", "row", "seen", "key", "holders", "_seen", "_key", "a.b"]
+    rows = [(1, "password=hunter22 x", "s", *names), (2, None, None, *names)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string, " + ", ".join(f"`{n}` string" for n in names))
+    found = secret_scan.redact(table, "text", "doc_id", "source")
+    assert found.columns == table.columns
+    assert sorted(map(tuple, found.collect())) == [(1, "[secret] x", "s", *names), rows[1]]
+
+
 def test_widely_copied_candidates_are_not_reported(spark):
     copied, own = "sk-" + "Example0" * 3, "sk-" + "Private9" * 3
     rows = [(i, f"use {copied} here", f"owner{i}") for i in range(6)] + [(10, f"{copied} {own}", "owner9"), (11, None, None)]

@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import stored
+from tillroll.llm.common import column, stored
 
 PERIOD = 10_000
 BLOCK_CHARS = 1_000_000
@@ -80,12 +80,12 @@ def mix_sources(
     in and the following ones.  Repeated rows are all kept.
     """
     spark = df.sparkSession
-    rows = df.drop("mix_block", "mix_slot").withColumns(
-        {
-            "_source": F.coalesce(F.col(f"`{source}`").cast("string"), F.lit("")),
-            "_size": F.greatest(F.coalesce(size.cast("long"), F.lit(0)), F.lit(0)),
-            "_order": order,
-        }
+    # The input stands in a column of its own, so that no name of it can clash with those made here.
+    rows = df.select(
+        F.struct(*map(column, df.columns)).alias("_row"),
+        F.coalesce(column(source).cast("string"), F.lit("")).alias("_source"),
+        F.greatest(F.coalesce(size.cast("long"), F.lit(0)), F.lit(0)).alias("_size"),
+        order.alias("_order"),
     )
     # A source is numbered in buckets of bounded size, so a hot source never meets in one task.
     fine = rows.groupBy("_source", F.shiftright("_order", 48).alias("_cell")).agg(
@@ -126,5 +126,5 @@ def mix_sources(
     placed = placed.withColumn("_turn", F.pmod("mix_block", "_count"))
     placed = placed.join(F.broadcast(served.drop("_turns")), ["_source", "_turn"])
     slot = F.floor(F.col("mix_block") / F.col("_count")).cast("long") * period + F.col("_slot")
-    kept = [F.col(f"`{c}`") for c in df.columns if c not in ("mix_block", "mix_slot")]
+    kept = [F.col("_row").getField(c).alias(c) for c in df.columns if c not in ("mix_block", "mix_slot")]
     return placed.select(*kept, "mix_block", slot.alias("mix_slot"))

@@ -14,10 +14,12 @@ points, end exclusive; spans of one kind do not overlap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import stored
+from tillroll.llm.common import column, stored
 
 #: kind: (pattern, group whose length counts, least length)
 BASE_KINDS = {
@@ -41,7 +43,34 @@ _HINTS = {"hex": r"[0-9a-f]{24}", "access": r"AKIA[A-Z0-9]{16}"}
 #: A string is a copied example if more owners, or more repositories, hold it.
 MOST_OWNERS, MOST_REPOSITORIES = 2, 100
 
-SPAN = "struct<start: bigint, rank: int, stop: bigint, digest: bigint>"
+SPAN = "struct<digest: bigint, start: bigint, rank: int, stop: bigint>"
+JUDGED = "struct<start: bigint, rank: int, stop: bigint, owners: bigint, repositories: bigint, copied: boolean>"
+#: Running totals are made in blocks of this many values, and texts are cut in cells of this many characters.
+_BLOCK, _CELL = 64, 1024
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out only once a row."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """What the values up to and with each one add up to.
+
+    ``aggregate`` copies its state at every step, so no array is built up in
+    it: sums of short blocks keep long arrays fast.
+    """
+    total = lambda part: F.aggregate(part, F.lit(0).cast("bigint"), add)
+
+    def within(block: Column, before: Column) -> Column:
+        return F.transform(block, lambda _, i: add(before, total(F.slice(block, 1, i + 1))))
+
+    def joined(blocks: Column) -> Column:
+        over = lambda sums: F.flatten(F.transform(blocks, lambda b, j: _let(total(F.slice(sums, 1, j)), lambda before: within(b, before))))
+        return _let(F.transform(blocks, total), over)
+
+    cut = lambda v: F.transform(F.sequence(F.lit(0), F.greatest(F.size(v) - 1, F.lit(0)), F.lit(_BLOCK)), lambda at: F.slice(v, at + 1, _BLOCK))
+    return _let(values, lambda v: _let(cut(v), joined))
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -50,55 +79,58 @@ def _matches(text: Column, kind: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     tokens = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"), tokens.alias("token"))
-    none = F.array().cast(f"array<{SPAN}>")
+    width = lambda p: (F.length(p["gap"]) + F.coalesce(F.length(p["hit"]), F.lit(0))).cast("bigint")
 
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        stop = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
-        span = F.struct(
-            start.cast("long").alias("start"),
-            F.lit(KINDS.index(kind)).alias("rank"),
-            stop.cast("long").alias("stop"),
-            F.xxhash64(piece["token"]).alias("digest"),
-        ).cast(SPAN)
-        kept = F.when(F.length(piece["token"]) >= least, F.concat(state["spans"], F.array(span)))
-        return F.struct(stop.cast("long").alias("at"), kept.otherwise(state["spans"]).alias("spans"))
+    def span(piece: Column, stop: Column) -> Column:
+        fields = {"digest": F.xxhash64(piece["token"]), "start": stop - F.length(piece["hit"]), "rank": F.lit(KINDS.index(kind)), "stop": stop}
+        return F.when(F.length(piece["token"]) >= least, F.struct(*[c.alias(name) for name, c in fields.items()]))
 
-    first = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-    spans = F.aggregate(pieces, first, step, lambda state: state["spans"])
-    return F.when(text.rlike(_HINTS.get(kind, pattern)), spans).otherwise(none)
+    spans = _let(pieces, lambda p: F.filter(F.zip_with(p, _running(F.transform(p, width), lambda a, b: a + b), span), lambda s: s.isNotNull()))
+    return F.when(text.rlike(_HINTS.get(kind, pattern)), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _joined(spans: Column) -> Column:
     names = F.array(*map(F.lit, KINDS))
     one = lambda s: F.concat_ws(":", F.element_at(names, s["rank"] + 1), s["start"].cast("string"), s["stop"].cast("string"))
-    return F.array_join(F.transform(F.array_sort(spans), one), ",")
+    return F.array_join(F.transform(spans, one), ",")
 
 
-def _holders(df: DataFrame, seen: Column, repository: str, owner: str) -> DataFrame:
-    """Digest sets (``_key``) with a map from each digest to its numbers of owners and repositories."""
-    named = lambda c: F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(""))
-    some = df.select(seen.alias("_seen"), named(repository).alias("repository"), named(owner).alias("owner"))
-    some = stored(some.where(F.size("_seen") > 0).select(_digests(F.col("_seen")).alias("_key"), "repository", "owner"), "secret-candidates")
+def _holders(some: DataFrame) -> DataFrame:
+    """(set, holders): for each set of digests, how many owners and repositories hold each, in the set's order."""
     # Distinct counts are folded in steps, so a widely copied string never meets in one task.
     counted = (
-        some.select(F.explode("_key").alias("digest"), "repository", "owner")
+        some.select(F.explode("key").alias("digest"), "repository", "owner")
         .groupBy("digest")
         .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
     )
-    sets = some.select("_key").distinct()
-    entry = F.struct("digest", F.struct("owners", "repositories"))
-    return stored(
-        sets.select("_key", F.explode("_key").alias("digest"))
-        .join(counted, "digest")
-        .groupBy("_key")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("_holders")),
-        "secret-holders",
-    )
-
+    sets = some.select("set", "key").dropDuplicates(["set"]).select("set", F.explode("key").alias("digest"))
+    held = F.sort_array(F.collect_list(F.struct("digest", "owners", "repositories")))
+    return stored(sets.join(counted, "digest").groupBy("set").agg(held.alias("holders")), "secret-holders")
+
+
+def _judged(df: DataFrame, row: Column, text: str, repository: str, owner: str, most_owners: int, most_repositories: int) -> DataFrame:
+    """(row, spans): ``row`` of every row of ``df``, with its judged spans by start, then kind."""
+    named = lambda c: F.coalesce(column(c).cast("string"), F.lit(""))
+    value = F.coalesce(column(text), F.lit(""))
+    seen = F.sort_array(F.concat(*[_matches(value, k) for k in KINDS]))
+    rows = stored(df.select(row.alias("row"), seen.alias("seen"), named(repository).alias("repository"), named(owner).alias("owner")), "secret-candidates")
+    some = rows.where(F.size("seen") > 0).withColumn("key", F.sort_array(F.array_distinct(F.col("seen.digest"))))
+    # A set may be long, so 128 bits stand for it.
+    some = some.withColumn("set", F.struct(F.xxhash64("key").alias("one"), F.xxhash64(F.lit(1), "key").alias("other")))
+
+    def judged(span: Column, place: Column) -> Column:
+        held = F.element_at(F.col("holders"), place.cast("int"))
+        many = (held["owners"] > most_owners) & (held["repositories"] > 1) | (held["repositories"] > most_repositories)
+        fields = {**{c: span[c] for c in ("start", "rank", "stop")}, "owners": held["owners"], "repositories": held["repositories"], "copied": many}
+        return F.struct(*[c.alias(name) for name, c in fields.items()])
 
-def _digests(spans: Column) -> Column:
-    return F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["digest"])))
+    # Spans come in the order of their digests, as the holders do: each new digest is one place further.
+    first = lambda s, i: F.when(i == 0, 1).when(s["digest"] != F.element_at("seen", i)["digest"], 1).otherwise(0).cast("bigint")
+    places = _running(F.transform("seen", first), lambda a, b: a + b)
+    spans = F.sort_array(F.zip_with("seen", places, judged))
+    # Rows without candidates stay where they are.
+    none = rows.where(F.size("seen") == 0).select("row", F.array().cast(f"array<{JUDGED}>").alias("spans"))
+    return some.join(_holders(some), "set").select("row", spans.alias("spans")).union(none)
 
 
 def find_spans(
@@ -111,30 +143,12 @@ def find_spans(
     than ``most_owners`` owners, or more than ``most_repositories``
     repositories, hold the string.  A null text has no spans; a null owner or
     repository counts as one of its own.  Repeated rows get the same spans.
+    Existing columns of the two names are replaced.
     """
-    value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    seen = F.concat(*[_matches(value, k) for k in KINDS])
-    holders = _holders(df, seen, repository, owner)
-    rows = df.drop("base_spans", "further_spans").withColumn("_seen", seen)
-    # Rows without candidates get a key of their own, so that they do not meet in one task.
-    alone = F.array(F.xxhash64(F.col(f"`{text}`"), F.col(f"`{repository}`")))
-    rows = rows.withColumn("_key", F.when(F.size("_seen") > 0, _digests(F.col("_seen"))).otherwise(alone))
-
-    def judged(span: Column) -> Column:
-        held = F.col("_holders")[span["digest"]]
-        many = (held["owners"] > most_owners) & (held["repositories"] > 1) | (held["repositories"] > most_repositories)
-        return F.struct(
-            *[span[c].alias(c) for c in ("start", "rank", "stop")],
-            held["owners"].alias("owners"),
-            held["repositories"].alias("repositories"),
-            many.alias("copied"),
-        )
-
-    joined = rows.join(holders, "_key", "left").withColumn("_seen", F.transform("_seen", judged))
+    found = _judged(df, F.struct(*map(column, df.columns)), text, repository, owner, most_owners, most_repositories)
     base = lambda s: s["rank"] < len(BASE_KINDS)
-    return joined.withColumns(
-        {"base_spans": F.filter("_seen", base), "further_spans": F.filter("_seen", lambda s: ~base(s))}
-    ).drop("_seen", "_key", "_holders")
+    kept = [F.col("row").getField(c).alias(c) for c in df.columns if c not in ("base_spans", "further_spans")]
+    return found.select(*kept, F.filter("spans", base).alias("base_spans"), F.filter("spans", lambda s: ~base(s)).alias("further_spans"))
 
 
 def scan_report(
@@ -147,18 +161,18 @@ def scan_report(
     order, ``verdicts`` says ``copied`` or ``live``, and ``owners`` and
     ``repositories`` how many distinct ones hold the string.
     """
-    spans = find_spans(df.select(*{key: 0, text: 0, owner: 0}), text, key, owner, most_owners, most_repositories)
-    number = lambda kind: F.size(F.filter("base_spans", lambda s: s["rank"] == KINDS.index(kind))).cast("long")
-    listed = F.array_sort(F.concat("base_spans", F.filter("further_spans", lambda s: ~s["copied"])))
-    spans = spans.withColumn("_listed", listed)
-    return spans.select(
-        key,
+    found = _judged(df, column(key), text, key, owner, most_owners, most_repositories)
+    base = lambda s: s["rank"] < len(BASE_KINDS)
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["rank"] == KINDS.index(kind))).cast("long")
+    found = found.withColumn("listed", F.filter("spans", lambda s: base(s) | ~s["copied"]))
+    return found.select(
+        F.col("row").alias(key),
         *[number(k).alias(f"n_{k}") for k in BASE_KINDS],
-        F.sha2(_joined(F.col("base_spans")).cast("binary"), 256).alias("base_sha256"),
-        _joined(F.col("_listed")).alias("spans"),
-        F.transform("_listed", lambda s: F.when(s["copied"], "copied").otherwise("live")).alias("verdicts"),
-        F.col("_listed.owners").alias("owners"),
-        F.col("_listed.repositories").alias("repositories"),
+        F.sha2(_joined(F.filter("spans", base)).cast("binary"), 256).alias("base_sha256"),
+        _joined(F.col("listed")).alias("spans"),
+        F.transform("listed", lambda s: F.when(s["copied"], "copied").otherwise("live")).alias("verdicts"),
+        F.col("listed.owners").alias("owners"),
+        F.col("listed.repositories").alias("repositories"),
     )
 
 
@@ -168,16 +182,26 @@ def redact(df: DataFrame, text: str, repository: str, owner: str, most_owners: i
     Overlapping spans are replaced together.  Copied examples of every kind
     stay, and so does a text without spans, null included.
     """
-    spans = find_spans(df, text, repository, owner, most_owners)
-    value = F.col(f"`{text}`")
-
-    def step(state: Column, span: Column) -> Column:
-        part = F.substring(value, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
-        new = F.when(span["start"] >= state["at"], F.concat(state["out"], part, F.lit(mark))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["stop"].cast("int")).alias("at"), new.alias("out"))
-
-    every = F.array_sort(F.filter(F.concat("base_spans", "further_spans"), lambda s: ~s["copied"]))
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    cut = F.aggregate(every, first, step, lambda s: F.concat(s["out"], F.substring(value, s["at"] + 1, 2147483647)))
-    clean = spans.withColumn(text, F.when(F.size(every) > 0, cut).otherwise(value))
-    return clean.select(*[F.col(f"`{c}`") for c in df.columns])
+    found = _judged(df, F.struct(*map(column, df.columns)), text, repository, owner, most_owners, MOST_REPOSITORIES)
+    value = F.col("row").getField(text)
+
+    live = F.filter("spans", lambda s: ~s["copied"])
+
+    def marked(cells: Column, spans: Column, upto: Column) -> Column:
+        def part(start: Column, stop: Column) -> Column:
+            # Finding a place takes as long as the text before it, so only the cells around it are read.
+            cell = F.floor(start / _CELL).cast("int")
+            near = F.array_join(F.slice(cells, cell + 1, F.floor(stop / _CELL).cast("int") - cell + 1), "")
+            return F.substring(near, (start - cell * _CELL + 1).cast("int"), (stop - start).cast("int"))
+
+        def one(span: Column, i: Column) -> Column:
+            before = F.when(i == 0, F.lit(0).cast("bigint")).otherwise(F.element_at(upto, i))
+            return _let(before, lambda at: F.when(span["start"] >= at, F.concat(part(at, span["start"]), F.lit(mark))).otherwise(""))
+
+        return F.concat(F.array_join(F.transform(spans, one), ""), part(F.element_at(upto, -1), F.length(value).cast("bigint")))
+
+    cells = F.regexp_extract_all(value, F.lit(f"(?s).{{1,{_CELL}}}"), F.lit(0))
+    ends = lambda spans: _running(F.transform(spans, lambda s: s["stop"]), lambda a, b: F.greatest(a, b))
+    cut = _let(cells, lambda c: _let(live, lambda spans: _let(ends(spans), lambda upto: marked(c, spans, upto))))
+    clean = F.when(F.size(live) > 0, cut).otherwise(value)
+    return found.select(*[(clean if c == text else F.col("row").getField(c)).alias(c) for c in df.columns])

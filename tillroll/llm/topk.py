@@ -119,7 +119,7 @@ def top_k(df: DataFrame, key: str, vector: str, is_query: Column, k: int = 20, s
     and as candidates; a key with several vectors is ranked for each of them.
     Rows with the query's own key are no candidates.
     """
-    whole = F.transform(F.col(f"`{vector}`"), lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    whole = F.transform(F.col(f"`{vector}`"), lambda x: F.floor(x.cast("double") * scale).cast("long"))
     rows = df.where(usable(F.col(f"`{vector}`")) & F.col(f"`{key}`").isNotNull())
     rows = rows.select(F.col(f"`{key}`").cast("long").alias("id"), whole.alias("v"), is_query.alias("asks"))
     parts = max(1, -(-rows.count() // VECTORS_A_BLOCK))

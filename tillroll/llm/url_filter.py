@@ -23,6 +23,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.common import column
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 Rule = tuple[str, str, str]
 
@@ -110,9 +112,8 @@ def filter_urls(df: DataFrame, url: str, rules: Iterable[Rule], default: str = "
         for hosts, paths in parts:
             yield pd.DataFrame(list(found.judge(hosts, paths)), columns=["rule", "verdict"], dtype=object)
 
-    host, path = url_parts(F.col(f"`{url}`"))
-    rows = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in ("host", "path", "rule", "verdict", "_judged")], host.alias("host"), path.alias("path"))
-    rows = rows.withColumn("_judged", judged("host", "path"))
-    return rows.withColumns(
-        {"rule": F.col("_judged.rule"), "verdict": F.coalesce("_judged.verdict", F.lit(default))}
-    ).drop("_judged")
+    host, path = url_parts(column(url))
+    rows = df.select(F.struct(*map(column, df.columns)).alias("row"), host.alias("host"), path.alias("path"))
+    rows = rows.withColumn("judged", judged("host", "path"))
+    kept = [F.col("row").getField(c).alias(c) for c in df.columns if c not in ("host", "path", "rule", "verdict")]
+    return rows.select(*kept, "host", "path", "judged.rule", F.coalesce("judged.verdict", F.lit(default)).alias("verdict"))
