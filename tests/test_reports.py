@@ -11,6 +11,7 @@ from tillroll.plans import reports as P
 
 # (job, SQL, whether the row order is part of the answer)
 CASES = [
+    ("member_retention", P.MEMBER_RETENTION_SQL, False),
     ("expense_breakdown", P.EXPENSE_BREAKDOWN_SQL, False),
     ("network_profit", P.NETWORK_PROFIT_SQL, False),
     ("branch_data_quality", P.BRANCH_DATA_QUALITY_SQL, False),

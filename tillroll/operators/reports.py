@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import pct
+from tillroll.functions.text import is_blank
 from tillroll.functions.timestamps import minutes_between, utc_date, utc_instant, week_start
 
 COMPLETED = "COMPLETED"
@@ -667,3 +668,18 @@ def items_bought_together(lines: DataFrame, sales: DataFrame, menu: DataFrame) -
         out = out.join(known.select(F.col("item").alias(f"item_{side}"), F.col("name").alias(f"name_{side}"), F.col("n_item").alias(f"n_{side}")), f"item_{side}")
     lift = F.col("n_orders").cast("double") * F.col("n") / (F.col("n_a").cast("double") * F.col("n_b"))
     return out.select("item_a", "item_b", "name_a", "name_b", "n_orders", lift.alias("lift"))
+
+
+def member_retention(sales: DataFrame) -> DataFrame:
+    """Members active in each month since their first completed purchase, by the month of that purchase.
+
+    Blank membership ids are no members; a member counts once a month.
+    """
+    month = F.trunc(utc_date(F.col("customer_arrival_time")), "month")
+    bought = sales.where((F.col("transaction_status") == "COMPLETED") & F.col("customer_arrival_time").isNotNull() & ~is_blank(F.col("membership_id")))
+    active = bought.select("membership_id", month.alias("month")).distinct()
+    active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("membership_id")))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = active.groupBy("cohort_month", since.alias("months_since")).agg(F.count("*").alias("n_active"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("n_active") / F.col("cohort_size"))

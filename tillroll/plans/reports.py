@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import reports as R
+from tillroll.operators.medians import daily_summaries
+from tillroll.operators.medians import median_history as median_of_periods
 from tillroll.operators.occupancy import peak_occupancy as guests_at_once
+from tillroll.session import new_run_dir
 from tillroll.sources import tables as T
 from tillroll.sources.dimensions import branch_dimension, menu_dimension
 
@@ -690,3 +693,25 @@ WITH g AS (SELECT branch_id, epoch_us(customer_arrival_time) AS a, epoch_us(cust
 SELECT branch_id, DATE '1970-01-01' + CAST(day AS INTEGER), max(n), make_timestamp(arg_min(moment, (-n, moment)))
 FROM n GROUP BY branch_id, day
 """
+
+
+def member_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many loyalty members come back in the months after their first purchase."""
+    return R.member_retention(_t(spark, folder).sales_ledger)
+
+
+MEMBER_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT membership_id, CAST(date_trunc('month', {_UTC_DAY}) AS DATE) AS month FROM sales_ledger
+           WHERE transaction_status = 'COMPLETED' AND regexp_matches(membership_id, '[^\\s]')),
+     c AS (SELECT membership_id, min(month) AS cohort FROM a GROUP BY membership_id),
+     n AS (SELECT cohort, count(*) AS size FROM c GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER), count(*), any_value(size), count(*) / any_value(size)
+FROM a JOIN c USING (membership_id) JOIN n USING (cohort) GROUP BY cohort, month
+"""
+
+
+def median_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The typical sale of each branch over the last week, month and quarter, from summaries written per day."""
+    path = f"{new_run_dir(spark, 'median_history')}/daily_summaries"
+    daily_summaries(_t(spark, folder).sales_ledger).write.parquet(path)
+    return median_of_periods(spark.read.parquet(path))

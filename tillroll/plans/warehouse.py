@@ -27,6 +27,7 @@ from tillroll.operators import constraints as C
 from tillroll.operators import imputation as I
 from tillroll.operators import items as IT
 from tillroll.operators import records as REC
+from tillroll.operators.changes import row_changes
 from tillroll.operators.merge import FIRST_PLACE, LAST_PLACE, collapse, upsert, with_places
 from tillroll.session import new_run_dir
 from tillroll.sources import landing as L
@@ -676,6 +677,36 @@ def load_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     return table_counts(tables)
 
 
+def table_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_key, change, changed_columns) between two versions of the warehouse."""
+    tables = {
+        "branches": (["branch_id"], BRANCH_COLUMNS),
+        "menu_items": (["menu_item_id"], ["menu_item_id", "item_name"]),
+        "sales": (["transaction_id"], SALES_COLUMNS),
+        "sales_items": (["record_id", "menu_item_id"], LINE_COLUMNS),
+        "expenses": (["record_id"], EXPENSE_COLUMNS),
+    }
+    found = None
+    for table, (key, columns) in tables.items():
+        name = F.concat_ws(":", *[F.col(c).cast("string") for c in key])
+        one = row_changes(before[table], after[table], key, columns, name).select(F.lit(table).alias("table_name"), "*")
+        found = one if found is None else found.union(one)
+    return found
+
+
+def warehouse_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What a quarantine-mode load of the folder's feed changes in the stored tables."""
+    inputs = inputs_from_folder(spark, folder)
+    before = {
+        "branches": empty_branches(spark),
+        "menu_items": stored_menu(inputs.menu_catalog),
+        "sales": inputs.sales,
+        "sales_items": inputs.lines,
+        "expenses": inputs.expenses,
+    }
+    return table_changes(before, load_warehouse(inputs, new_run_dir(spark, "warehouse"), quarantine=True))
+
+
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What a quarantine-mode load of the whole feed does with the records of each batch file.
 
