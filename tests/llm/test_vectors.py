@@ -104,3 +104,18 @@ def test_empty_table_and_lone_vector(spark, search):
     assert search(empty, "vec_id", "embedding", F.lit(True)).count() == 0
     lone = spark.createDataFrame([(1, [1.0, 2.0], "x")], SCHEMA)
     assert search(lone, "vec_id", "embedding", F.lit(True)).count() == 0
+
+
+def test_very_small_and_very_large_values_are_told_apart(spark):
+    vectors = np.random.default_rng(9).standard_normal((300, 8))
+    for scale in (1e-9, 1e9):
+        rows = [(i, [float(x) for x in v * scale], "") for i, v in enumerate(vectors)]
+        found = nearest(spark.createDataFrame(rows, SCHEMA), "vec_id", "embedding", F.col("vec_id") % 50 == 0, k=5).collect()
+        want = {(q, i) for q in range(0, 300, 50) for i, _ in _best(dict(enumerate(vectors)), q, 5)}
+        assert len({(r["query_id"], r["vec_id"]) for r in found} & want) >= 0.9 * len(want)
+
+
+def test_top_k_takes_large_components(spark):
+    rows = [(0, [1.0], ""), (1, [2.0**30], ""), (2, [2.0**31], ""), (3, [-(2.0**31)], "")]
+    found = top_k(spark.createDataFrame(rows, SCHEMA), "vec_id", "embedding", F.col("vec_id") == 0, k=2).collect()
+    assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found) == [(1, 2, 2**43), (2, 1, 2**42)]

@@ -265,10 +265,13 @@ def nearest(df: DataFrame, key: str, vector: str, is_query: Column, k: int = 20)
     firsts = stored(keys.join(digest.groupBy("_digest").agg(F.first("v").alias("v")), "_digest"), "nearest-vectors")
     heads = firsts.where("n = 1").select(F.col("_digest").alias("id"), "v")
 
+    # One common factor keeps the order of all scores, and brings the values into the range of half precision.
+    peak = heads.agg(F.max(F.array_max(F.transform("v", lambda x: F.abs(x))))).first()[0] or 1.0
+
     def halved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(1).to_pylist()
-            packed = [np.clip(np.array(x), -6e4, 6e4).astype(np.float16).tobytes() for x in lists]
+            packed = [(np.array(x) / peak * 1e4).astype(np.float16).tobytes() for x in lists]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "vector"])
 
     vectors = stored(heads.mapInArrow(halved, "id bigint, vector binary"), "nearest-halves")
