@@ -322,3 +322,10 @@ def test_lines_follow_a_sale_that_takes_an_earlier_record_id(spark, tmp_path):
     once = W.upsert_sales_items(moved, later, after, places=True)
     twice = W.upsert_sales_items(once, new, after, places=True)
     assert {(r.record_id, r.quantity) for r in twice.collect()} == {("r1", 4), ("r9", 4)}
+
+
+def test_a_merge_shuffles_the_run_and_the_table_once(spark, shuffles):
+    target = spark.range(5).selectExpr("string(id) AS k", "'a' AS fixed", "1 AS value")
+    source = spark.range(9).selectExpr("'f' AS file_path", "int(id) AS seq", "string(id) AS k", "'b' AS fixed", "2 AS value")
+    merged = upsert(target, source, ["k"], ["file_path", "seq"], ["fixed"], ["value"])
+    assert shuffles(merged) == 2
