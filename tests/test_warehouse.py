@@ -329,3 +329,13 @@ def test_a_merge_shuffles_the_run_and_the_table_once(spark, shuffles):
     source = spark.range(9).selectExpr("'f' AS file_path", "int(id) AS seq", "string(id) AS k", "'b' AS fixed", "2 AS value")
     merged = upsert(target, source, ["k"], ["file_path", "seq"], ["fixed"], ["value"])
     assert shuffles(merged) == 2
+
+
+def test_item_lines_are_merged_with_one_shuffle_of_each_table(spark, shuffles):
+    target = spark.range(5).selectExpr("string(id) AS record_id", "int(id) AS menu_item_id", "1 AS quantity", "id AS sales_item_id")
+    stored = spark.range(5).selectExpr("string(id) AS transaction_id", "string(id) AS record_id")
+    lines = spark.range(9).selectExpr("string(id % 5) AS transaction_id", "'f' AS file_path", "int(id) AS seq", "0 AS pos", "int(id) AS menu_item_id", "2 AS quantity")
+    merged = W.upsert_sales_items(target, lines, stored)
+    # The run's lines move twice: to their sale's stored id, then to that id's lines.
+    assert shuffles(merged) == 4
+    assert merged.count() == merged.select("sales_item_id").distinct().count() == 9
