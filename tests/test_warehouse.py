@@ -339,3 +339,12 @@ def test_item_lines_are_merged_with_one_shuffle_of_each_table(spark, shuffles):
     # The run's lines move twice: to their sale's stored id, then to that id's lines.
     assert shuffles(merged) == 4
     assert merged.count() == merged.select("sales_item_id").distinct().count() == 9
+
+
+def test_a_small_run_leaves_the_stored_table_where_it_is(spark, shuffles):
+    target = spark.range(50).selectExpr("string(id) AS k", "'a' AS fixed", "1 AS value")
+    source = spark.createDataFrame([("f", 0, "3", "b", 2), ("f", 1, "new", "b", None)], "file_path string, seq int, k string, fixed string, value int")
+    merge = lambda small: upsert(target, source, ["k"], ["file_path", "seq"], ["fixed"], ["value"], small_run=small)
+    assert sorted(map(str, merge(True).collect())) == sorted(map(str, merge(False).collect()))
+    untouched = merge(True).where("k = '7'")
+    assert untouched.count() == 1 and "LeftAnti, BuildRight" in merge(True)._jdf.queryExecution().executedPlan().toString()
