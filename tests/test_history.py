@@ -22,6 +22,12 @@ def test_row_changes_names_what_differs(spark):
     ]
 
 
+def test_versions_are_compared_with_one_shuffle_of_each(spark, shuffles):
+    before = spark.range(5).selectExpr("string(id) AS k", "1 AS a")
+    after = spark.range(7).selectExpr("string(id) AS k", "int(id % 2) AS a")
+    assert shuffles(row_changes(before, after, ["k"], ["k", "a"], F.col("k"))) == 2
+
+
 def test_a_load_deletes_nothing_and_its_repetition_changes_nothing(spark, small_dir, tmp_path):
     inputs = W.inputs_from_folder(spark, small_dir)
     first = W.load_warehouse(inputs, f"{tmp_path}/first", quarantine=True)

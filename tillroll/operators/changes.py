@@ -1,7 +1,6 @@
 """What differs between two versions of a table, by key and column.
 
-Only keys and digests of all rows are compared; whole rows are read again just
-for the keys that changed.
+Both versions are shuffled once, on the key, with just the compared columns.
 """
 
 from __future__ import annotations
@@ -10,12 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _digests(df: DataFrame, key: list[str], compared: list[str]) -> DataFrame:
-    # Hashing skips nulls, so where they stand is hashed as well.
-    values = [*compared, *[F.col(c).isNull() for c in compared]]
-    return df.select(*key, F.xxhash64(*values).alias("_one"), F.xxhash64(F.lit(1), *values).alias("_other"))
-
-
 def row_changes(before: DataFrame, after: DataFrame, key: list[str], columns: list[str], name: Column) -> DataFrame:
     """(row_key, change, changed_columns) for every inserted, deleted or changed key.
 
@@ -26,14 +19,11 @@ def row_changes(before: DataFrame, after: DataFrame, key: list[str], columns: li
     compared = sorted(set(columns) - set(key))
     types = {f.name: f.dataType for f in after.schema.fields}
     before = before.select(*[F.col(c).cast(types[c]).alias(c) for c in [*key, *compared]])
-    old = _digests(before, key, compared).withColumnsRenamed({"_one": "_old_one", "_other": "_old_other"})
-    both = old.join(_digests(after, key, compared), key, "full_outer")
+    old = before.select(*key, F.lit(True).alias("_old"), *[F.col(c).alias(f"_old_{c}") for c in compared])
+    both = after.select(*key, F.lit(True).alias("_new"), *compared).join(old, key, "full_outer")
+    gone, new = F.col("_new").isNull(), F.col("_old").isNull()
+    differs = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_old_{c}")), F.lit(c)) for c in compared]))
     none = F.array().cast("array<string>")
-    gone, new = F.col("_one").isNull(), F.col("_old_one").isNull()
-    whole = both.where(gone | new).select(name.alias("row_key"), F.when(gone, "deleted").otherwise("inserted").alias("change"), none.alias("changed_columns"))
-    differing = both.where("_one != _old_one or _other != _old_other").select(*key)
-    earlier = before.join(differing, key, "left_semi").withColumnsRenamed({c: f"_old_{c}" for c in compared})
-    pairs = after.select(*key, *compared).join(earlier, key)
-    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"_old_{c}")), F.lit(c)) for c in compared]
-    changed = pairs.select(name.alias("row_key"), F.lit("changed").alias("change"), F.array_compact(F.array(*differs)).alias("changed_columns"))
-    return whole.union(changed)
+    change = F.when(gone, "deleted").when(new, "inserted").otherwise("changed")
+    rows = both.select(name.alias("row_key"), change.alias("change"), F.when(gone | new, none).otherwise(differs).alias("changed_columns"))
+    return rows.where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
