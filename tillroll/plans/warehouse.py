@@ -270,14 +270,15 @@ def upsert_sales_items(
     if places:
         kept = kept | F.coalesce(F.col(LAST_PLACE) < F.col("_place"), F.lit(False))
     top = current.agg(F.coalesce(F.max("sales_item_id"), F.lit(0)).cast("bigint").alias("_max"))
-    numbered = merged.crossJoin(F.broadcast(top)).withColumn("_fresh", F.col("_max") + F.lit(1) + F.monotonically_increasing_id())
+    # Only new pairs draw a number.
+    fresh = F.col("_max") + F.lit(1) + F.monotonically_increasing_id()
     values = {
         "quantity": F.when(kept, F.col("_quantity")).otherwise(F.col("quantity")),
-        "sales_item_id": F.coalesce("sales_item_id", "_fresh"),
+        "sales_item_id": F.when(F.col("sales_item_id").isNull(), fresh).otherwise(F.col("sales_item_id")),
     }
     if places:
         values[LAST_PLACE] = F.when(kept, F.col("_place")).otherwise(F.col(LAST_PLACE))
-    return numbered.select(*[values.get(c, F.col(c)).alias(c) for c in columns]).unionByName(rest)
+    return merged.crossJoin(F.broadcast(top)).select(*[values.get(c, F.col(c)).alias(c) for c in columns]).unionByName(rest)
 
 
 def follow_moved_sales(lines: DataFrame, before: DataFrame, source: DataFrame, after: DataFrame, order: list[str], path: str) -> DataFrame:
