@@ -189,3 +189,11 @@ def test_backtest_hides_every_known_total_once(spark):
         assert r.branch_median_error == pytest.approx(statistics.mean(e for e, _ in errors))
         assert r.overall_median_error == pytest.approx(statistics.mean(e for _, e in errors))
     assert better_fallback(report) == I.BRANCH_MEDIAN
+
+
+def test_flagging_leaves_the_sales_where_they_are(spark, shuffles):
+    fields = "branch_id string, order_subtotal double, total_amount double, total_amount_imputed boolean"
+    sales = spark.createDataFrame([("a", None, 9.0, False), ("a", None, 90.0, True), ("b", None, 8.0, True)], fields)
+    flagged = I.flag_implausible(sales)
+    assert shuffles(flagged) == 0
+    assert {(r.total_amount, r.imputation_flagged_implausible) for r in flagged.collect()} == {(9.0, False), (90.0, True), (8.0, False)}
