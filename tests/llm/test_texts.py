@@ -7,8 +7,10 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from tillroll.llm import quality, secret_scan, sentencepiece_codec
@@ -203,3 +205,25 @@ def test_token_ids_equal_the_library_and_decode_back(spark):
     decoded = {r["doc_id"]: r["text"] for r in sentencepiece_codec.decode(encoded, "ids", MODEL).collect()}
     assert [decoded[i] for i in range(len(texts))] == texts
     assert sentencepiece_codec.encode(table.limit(0), "text", MODEL).count() == 0
+
+
+def test_a_word_needs_few_pair_tests():
+    codec = sentencepiece_codec.Codec(MODEL)
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    words = ["internationalisation", "thhthentinges", "characterisations", "ererwhshonouwh"]
+    for word in words:
+        assert codec.encode(word) == library.encode(word)
+    assert len(codec.apart) <= sum(map(len, words))
+
+
+def test_workers_forget_words_after_a_task(spark):
+    rows = spark.range(0, 500, 1, 1).selectExpr("id", "concat('word', id) AS text")
+    assert sentencepiece_codec.encode(rows, "text", MODEL).where("lossless").count() == 500
+    name = os.path.basename(MODEL)
+
+    def remembered(batches):
+        codec = sentencepiece_codec.codec_of(SparkFiles.get(name))
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(codec.words)] * batch.num_rows})
+
+    assert {r["n"] for r in rows.mapInArrow(remembered, "n long").collect()} == {0}

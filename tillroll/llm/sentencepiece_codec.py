@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
-#: Words, and pairs of pieces, that a worker remembers; the older half goes when it is full.
+#: Words of a task, and pairs of pieces, that a worker remembers; the older half goes when it is full.
 REMEMBERED = 200_000
 #: Texts handed on at once, in characters.
 BATCH_CHARS = 4_000_000
@@ -67,8 +67,11 @@ class Codec:
         self.longest = max(map(len, self.ids), default=1)
         #: Strings that longer pieces begin with.
         self.opens = {p[:n] for p in self.ids for n in range(1, len(p))}
-        #: 1 for a piece, 2 for a string that longer pieces begin with, 3 for both.
-        self.kinds = {p: (p in self.ids) + 2 * (p in self.opens) for p in self.opens | self.ids.keys()}
+        #: For every piece and string that pieces begin with: the pieces at its start, longest first, then its first character.
+        self.inside: dict[str, tuple[str, ...]] = {}
+        for p in sorted(self.opens | self.ids.keys(), key=len):
+            shorter = self.inside.get(p[:-1], ())
+            self.inside[p] = (p, *shorter) if p in self.ids or len(p) == 1 else shorter
         self.least = min((self.scores[i] for i in self.ids.values()), default=0.0) - 10
         self.merges = self._is_merge_model()
         self.prefixed = model.encode("a") != [] and model.id_to_piece(model.encode("a")[0]).startswith(SPACE)
@@ -123,22 +126,51 @@ class Codec:
                 self._extend_scored(text, begin, size, start, total)
         yield from self._path(text, start, done, size)
 
+    def _matches(self, text: str, begin: int) -> tuple[str, ...]:
+        """Pieces that match at ``begin``, longest first, with the character itself last."""
+        inside, end = self.inside.get, begin + 3
+        found = inside(text[begin:end])
+        if found is None:
+            return inside(text[begin : begin + 2]) or inside(text[begin]) or (text[begin],)
+        while end < len(text):
+            end += 1
+            longer = inside(text[begin:end])
+            if longer is None:
+                break
+            found = longer
+        return found
+
     def _search_word(self, text: str) -> list[int]:
-        """Ids of a chunk within one window of a merge model, in a single pass."""
-        kind_of, apart, size = self.kinds.get, self.apart, len(text)
-        start, last = [0] + [-1] * size, [""] * (size + 1)
-        for begin in range(size):
-            left = last[begin]
-            for end in range(begin + 1, size + 1):
-                piece = text[begin:end]
-                kind = kind_of(piece, 0)
-                if start[end] < 0 and (kind & 1 or end == begin + 1):
+        """Ids of a chunk within one window of a merge model.
+
+        One surviving path at most leads to any position.  So the lattice is
+        opened only along that path: the longest piece comes first, and a
+        shorter one when the path ends before the chunk does.
+        """
+        apart, size, path, left, begin = self.apart, len(text), [], "", 0
+        while begin < size:
+            options = iter(self._matches(text, begin))
+            while True:
+                for piece in options:
                     fits = apart[left, piece]
                     if self._stay_apart(left, piece) if fits is None else fits:
-                        start[end], last[end] = begin, piece
-                if kind < 2:
-                    break
-        return self._path(text, start, 0, size)
+                        break
+                else:
+                    piece, options = path.pop()
+                    begin -= len(piece)
+                    left = path[-1][0] if path else ""
+                    continue
+                break
+            path.append((piece, options))
+            left, begin = piece, begin + len(piece)
+        out: list[int] = []
+        for piece, _ in path:
+            known = self.ids.get(piece)
+            if known is None:
+                out += self._piece_ids(piece)
+            else:
+                out.append(known)
+        return out
 
     def _extend_merged(self, text: str, begin: int, size: int, start: dict[int, int]) -> None:
         """Add the pieces at ``begin`` that stay apart from the one before."""
@@ -195,9 +227,9 @@ class Codec:
         if not text:
             return []
         marked = text.replace(" ", SPACE)
-        words, out = self.words, []
+        words, known, out = self.words, self.words.get, []
         for word in self.chunks(SPACE + marked if self.prefixed else marked):
-            found = words[word]
+            found = known(word) or words[word]
             if found is None:
                 short = self.merges and len(word) <= 2 * self.longest
                 found = self._search_word(word) if short else list(self.search(word))
@@ -224,7 +256,7 @@ class Codec:
 
 @lru_cache(2)
 def codec_of(model_file: str) -> Codec:
-    """The codec of a worker, kept between tasks with the words it knows."""
+    """The codec of a worker, kept between tasks with the pairs it knows."""
     return Codec(model_file)
 
 
@@ -263,6 +295,8 @@ def encode(df: DataFrame, text: str, model_file: str) -> DataFrame:
                 rest = batch.slice(first, at - first).columns[: len(kept)]
                 counts = pa.array(map(len, ids), pa.int32())
                 yield pa.RecordBatch.from_arrays([*rest, column, counts, pa.array(same)], [*kept, "ids", "n_ids", "lossless"])
+        # The worker lives on and may do other work next, which needs the memory.
+        codec.words = Memory()
 
     return rows.mapInArrow(run, kept_schema.add("ids", ArrayType(IntegerType())).add("n_ids", IntegerType()).add("lossless", BooleanType()))
 
