@@ -8,7 +8,9 @@ shapes, which also judges texts where the labellers say little.
 
 There are at most ``3 ** len(LABELLERS)`` patterns, so the corpus is reduced
 to a small table of counts before anything reaches the driver.  The scorer is
-fitted on a sample of at most ``TRAINING_ROWS`` texts, chosen by hash.
+fitted on a sample of at most ``TRAINING_ROWS`` texts, chosen by hash.  Tasks
+turn one text at a time into Python objects, so their memory does not grow with
+the texts of a batch.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,9 +152,9 @@ def train_quality_model(df: DataFrame, text: str, training_rows: int = TRAINING_
     every text that has words.
     """
 
-    @F.pandas_udf("int")
-    def voted(texts: pd.Series) -> pd.Series:
-        return pd.Series([Measured(x).votes() for x in texts], dtype="int32")
+    @F.arrow_udf("int")
+    def voted(texts: pa.Array) -> pa.Array:
+        return pa.array((Measured(x.as_py()).votes() for x in texts), pa.int32())
 
     value = F.col(f"`{text}`")
     counted = df.select(voted(value).alias("code")).groupBy("code").count().where("code > 0").toPandas()
@@ -165,13 +167,13 @@ def train_quality_model(df: DataFrame, text: str, training_rows: int = TRAINING_
     share = min(1.0, 0.9 * training_rows / counted["count"].sum())
     chosen = F.pmod(F.xxhash64(value), F.lit(1_000_003)) < share * 1_000_003
 
-    @F.pandas_udf("code int, features binary")
-    def described(texts: pd.Series) -> pd.DataFrame:
-        def row(measured: Measured) -> tuple[int, bytes]:
-            return measured.votes(), measured.features().tobytes() if measured.words else b""
+    @F.arrow_udf("code int, features binary")
+    def described(texts: pa.Array) -> pa.Array:
+        def row(measured: Measured) -> dict[str, int | bytes]:
+            return {"code": measured.votes(), "features": measured.features().tobytes() if measured.words else b""}
 
         # One text at a time, as its words take several times its size.
-        return pd.DataFrame([row(Measured(x)) for x in texts], columns=["code", "features"])
+        return pa.array((row(Measured(x.as_py())) for x in texts), pa.struct({"code": pa.int32(), "features": pa.binary()}))
 
     sample = df.where(value.isNotNull() & chosen).limit(training_rows).select(described(value).alias("x")).select("x.*")
     sample = sample.toPandas()
@@ -186,9 +188,9 @@ def train_quality_model(df: DataFrame, text: str, training_rows: int = TRAINING_
 def quality_score(text: Column, model: QualityModel) -> Column:
     """P(clean) of a text column; 0 for null and wordless texts."""
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.score(x) for x in texts], dtype=float)
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.array((model.score(x.as_py()) for x in texts), pa.float64())
 
     return scored(text)
 
