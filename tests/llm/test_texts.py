@@ -240,3 +240,11 @@ def test_new_words_are_searched_together(monkeypatch):
     assert ids.to_pylist() == [library.encode(t) for t in texts]
     assert same == [True] * (len(texts) - 1) + [False]
     assert alone == ["\n\n"]
+
+
+def test_texts_are_let_go_before_their_results_are_handed_on():
+    before = pa.total_allocated_bytes()
+    judged = quality._by_text((pa.array(["word " * 1_000_000]) for _ in range(2)), len, pa.int64())
+    for found in judged:
+        assert found.to_pylist() == [5_000_000]
+        assert pa.total_allocated_bytes() - before < 1_000_000

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import stored
+from tillroll.llm.common import hand_back, stored
 
 SHINGLE_WORDS = 5
 BANDS, BAND_VALUES = 60, 6
@@ -151,15 +151,17 @@ def _signatures(df: DataFrame, key: str, text: str, percent: int) -> DataFrame:
         shingler = shingler_here()
         for batch in batches:
             counts, digests, bands, sketches = [], [], [], []
-            for value in batch.column(1):
-                found = shingler.shingles(value.as_py())
+            for found in (shingler.shingles(x.as_py()) for x in batch.column(1)):
                 counts.append(len(found))
                 digests.append(xxhash.xxh128_digest(found.tobytes()))
                 keys, sketch = signature(found)
                 bands.append(np.concatenate([keys, part_keys(found, percent)]).view(np.int64) if len(found) else np.empty(0, np.int64))
                 sketches.append(sketch)
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), _lists(bands), _lists(sketches)]
+            del batch, bands, sketches
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_digest", "bands", "sketch"])
+            del columns
+        hand_back()
 
     kind = df.schema[key].dataType.simpleString()
     rows = df.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"))
@@ -172,8 +174,12 @@ def _sets(df: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = shingler_here()
         for batch in batches:
-            found = [shingler.shingles(value.as_py()).view(np.int64) for value in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found)], ["id", "shingles"])
+            found = _lists([shingler.shingles(value.as_py()).view(np.int64) for value in batch.column(1)])
+            columns = [batch.column(0), found]
+            del batch, found
+            yield pa.RecordBatch.from_arrays(columns, ["id", "shingles"])
+            del columns
+        hand_back()
 
     return df.mapInArrow(run, f"id {df.schema['id'].dataType.simpleString()}, shingles array<bigint>")
 

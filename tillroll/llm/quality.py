@@ -16,6 +16,7 @@ the texts of a batch.
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -24,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.common import hand_back
+
 #: name: (clean below, junk from); between them the labeller abstains.
 LABELLERS = {
     "symbols_a_word": (0.05, 0.2),
@@ -145,6 +148,15 @@ def _fit(rows: np.ndarray, target: np.ndarray, rounds: int = 400) -> tuple[np.nd
     return weights, bias
 
 
+def _by_text(batches: Iterator[pa.Array], made: Callable[[str | None], object], kind: pa.DataType) -> Iterator[pa.Array]:
+    """``made`` of every text, one at a time, as its words take several times its size."""
+    for texts in batches:
+        out = pa.array((made(x.as_py()) for x in texts), kind)
+        del texts
+        yield out
+    hand_back()
+
+
 def train_quality_model(df: DataFrame, text: str, training_rows: int = TRAINING_ROWS) -> QualityModel:
     """Learn from the votes on every row of ``df``; see the module text.
 
@@ -153,8 +165,8 @@ def train_quality_model(df: DataFrame, text: str, training_rows: int = TRAINING_
     """
 
     @F.arrow_udf("int")
-    def voted(texts: pa.Array) -> pa.Array:
-        return pa.array((Measured(x.as_py()).votes() for x in texts), pa.int32())
+    def voted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _by_text(batches, lambda x: Measured(x).votes(), pa.int32())
 
     value = F.col(f"`{text}`")
     counted = df.select(voted(value).alias("code")).groupBy("code").count().where("code > 0").toPandas()
@@ -168,12 +180,12 @@ def train_quality_model(df: DataFrame, text: str, training_rows: int = TRAINING_
     chosen = F.pmod(F.xxhash64(value), F.lit(1_000_003)) < share * 1_000_003
 
     @F.arrow_udf("code int, features binary")
-    def described(texts: pa.Array) -> pa.Array:
-        def row(measured: Measured) -> dict[str, int | bytes]:
+    def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def row(text: str | None) -> dict[str, int | bytes]:
+            measured = Measured(text)
             return {"code": measured.votes(), "features": measured.features().tobytes() if measured.words else b""}
 
-        # One text at a time, as its words take several times its size.
-        return pa.array((row(Measured(x.as_py())) for x in texts), pa.struct({"code": pa.int32(), "features": pa.binary()}))
+        return _by_text(batches, row, pa.struct({"code": pa.int32(), "features": pa.binary()}))
 
     sample = df.where(value.isNotNull() & chosen).limit(training_rows).select(described(value).alias("x")).select("x.*")
     sample = sample.toPandas()
@@ -189,8 +201,8 @@ def quality_score(text: Column, model: QualityModel) -> Column:
     """P(clean) of a text column; 0 for null and wordless texts."""
 
     @F.arrow_udf("double")
-    def scored(texts: pa.Array) -> pa.Array:
-        return pa.array((model.score(x.as_py()) for x in texts), pa.float64())
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _by_text(batches, model.score, pa.float64())
 
     return scored(text)
 
