@@ -119,3 +119,24 @@ def test_top_k_takes_large_components(spark):
     rows = [(0, [1.0], ""), (1, [2.0**30], ""), (2, [2.0**31], ""), (3, [-(2.0**31)], "")]
     found = top_k(spark.createDataFrame(rows, SCHEMA), "vec_id", "embedding", F.col("vec_id") == 0, k=2).collect()
     assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found) == [(1, 2, 2**43), (2, 1, 2**42)]
+
+
+@pytest.mark.parametrize("tail", [0, 3])
+def test_queries_meet_each_vector_together_and_stop_early(tail):
+    rng = np.random.default_rng(8)
+    # With a tail a few vectors are far longer than the rest, so they hold all the best places.
+    vectors = (rng.standard_normal((4000, 8)) * 5000 * np.exp(tail * rng.standard_normal((4000, 1)))).astype(np.int64)
+    lists, fetched = topk.SortedLists(np.arange(4000), vectors), []
+
+    class Watched:
+        def __getitem__(self, rows):
+            fetched.extend(rows.tolist())
+            return vectors[rows].astype(np.float64)
+
+    lists.vectors = Watched()
+    asked = np.arange(0, 4000, 40)
+    places, ids, _ = lists.search_all(vectors[asked], 5, asked)
+    found = {(int(asked[p]), int(i)) for p, i in zip(places, ids, strict=True)}
+    assert found == {(int(q), i) for q in asked for i, _ in _best(dict(enumerate(vectors)), q, 5)}
+    assert len(fetched) == len(set(fetched))
+    assert len(fetched) < 2000 or not tail

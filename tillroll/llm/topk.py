@@ -1,10 +1,13 @@
 """Exact top-k search with the threshold algorithm over sorted lists.
 
 Vectors become whole numbers, ``floor(scale * x)``.  Every block of vectors
-keeps one list a dimension, sorted by value.  A query reads all lists from
-their favourable end in growing steps, scores the vectors it meets, and stops
-when the best score any unseen vector could have is below its k-th result.
-Ties go to the smaller id, so the search goes on while the bound equals it.
+keeps one list a dimension, sorted by value.  Queries read all lists from both
+ends in growing steps and score the vectors they meet; each stops when the best
+score any unseen vector could have is below its k-th result.  Ties go to the
+smaller id, so the search goes on while the bound equals it.
+
+A list has two ends only, so queries that read side by side meet at most twice
+the vectors that one of them would, and score them in one matrix product.
 
 Queries and vectors meet as packed blocks: each task handles one block of
 queries on one block of vectors.
@@ -24,49 +27,61 @@ from tillroll.llm.common import stored
 
 VECTORS_A_BLOCK = 16_384
 QUERIES_A_BLOCK = 1_024
+#: Queries that read the lists side by side; their scores take 32 MB for a full block.
+READ_TOGETHER = 256
+FIRST_DEPTH = 16
 
 
 class SortedLists:
     """One block of vectors with a sorted list for every dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        self.exact = self.vectors.astype(np.float64)
-        self.ranks = np.argsort(self.vectors, axis=0, kind="stable").T.astype(np.int32)
-        self.values = np.take_along_axis(self.vectors, self.ranks.T, 0).T
+        self.ids, self.vectors = ids, vectors.astype(np.float64)
+        self.ranks = np.argsort(vectors, axis=0, kind="stable")
+        self.values = np.take_along_axis(self.vectors, self.ranks, 0)
 
-    def search(self, query: np.ndarray, k: int, own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best, best first, without ``own``."""
-        n, used = len(self.ids), np.flatnonzero(query)
-        rows, weights = np.where(query[used] > 0, used, ~used), query[used]
-        seen, scores = np.zeros(n, bool), np.full(n, -np.inf)
-        new = np.zeros(n, bool)
-        exact_query, depth = query.astype(np.float64), 0
-        barred = np.flatnonzero(self.ids == own) if own is not None else []
-        while True:
-            upto = min(n, max(depth * 2, n // 8, 64))
-            bound = 0
-            for row, weight in zip(rows, weights, strict=True):
-                if row >= 0:
-                    new[self.ranks[row, n - upto : n - depth]] = True
-                    bound += int(weight) * int(self.values[row, n - upto])
-                else:
-                    new[self.ranks[~row, depth:upto]] = True
-                    bound += int(weight) * int(self.values[~row, upto - 1])
-            depth = upto
-            met = np.flatnonzero(new & ~seen) if len(used) else np.arange(n)
-            seen[met] = True
+        return self.search_all(query[None], k, np.array([own]))[1:]
+
+    def search_all(self, queries: np.ndarray, k: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(place of the query, id, score) of the k best of every query, without its ``own`` id."""
+        parts = [self._together(queries[at : at + READ_TOGETHER], k, own[at : at + READ_TOGETHER], at) for at in range(0, len(queries), READ_TOGETHER)]
+        places, ids, scores = map(np.concatenate, zip(*parts, strict=True))
+        return places, ids, scores.astype(np.int64)
+
+    def _together(self, queries: np.ndarray, k: int, own: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        n, queries = len(self.ids), queries.astype(np.float64)
+        upward, downward = np.maximum(queries, 0), np.minimum(queries, 0)
+        seen, depth, places = np.zeros(n, bool), 0, np.arange(len(queries))
+        # One column a vector, in the order in which they are met.
+        met, scores = np.empty(0, np.int64), np.empty((len(queries), n))
+        found = []
+        while len(places):
+            upto = min(n, max(4 * depth, FIRST_DEPTH))
+            new = np.zeros(n, bool)
+            new[self.ranks[depth:upto]] = new[self.ranks[n - upto : n - depth]] = True
+            fresh, start = np.flatnonzero(new & ~seen), len(met)
+            seen, depth, met = seen | new, upto, np.concatenate([met, fresh])
             # Whole numbers below 2**53 are exact in double precision.
-            scores[met] = self.exact[met] @ exact_query
-            scores[barred] = -np.inf
-            done = depth >= n or not len(used)
-            if done or np.count_nonzero(np.isfinite(scores)) >= k and np.partition(scores, n - k)[n - k] > bound:
-                break
-        kth = np.partition(scores, n - k)[n - k] if n > k else -np.inf
-        found = np.flatnonzero((scores >= kth) & np.isfinite(scores))
-        found = found[np.lexsort((self.ids[found], -scores[found]))][:k]
-        return self.ids[found], scores[found].astype(np.int64)
+            here = scores[: len(places), : len(met)]
+            here[:, start:] = queries[places] @ self.vectors[fresh].T
+            here[:, start:][own[places, None] == self.ids[fresh]] = -np.inf
+            done = np.full(len(places), len(met) == n)
+            if len(met) < n:
+                bound = upward[places] @ self.values[n - depth] + downward[places] @ self.values[depth - 1]
+                # The k-th score is looked up only where the best one is above the bound.
+                near = np.flatnonzero(here.max(1) > bound) if len(met) >= k else []
+                done[near] = [np.partition(here[i], -k)[-k] > bound[i] for i in near]
+            for i in np.flatnonzero(done):
+                kth = np.partition(here[i], -k)[-k] if len(met) > k else -np.inf
+                best = np.flatnonzero((here[i] >= kth) & np.isfinite(here[i]))
+                best = best[np.lexsort((self.ids[met[best]], -here[i, best]))][:k]
+                found.append((np.full(len(best), first + places[i]), self.ids[met[best]], here[i, best]))
+            if done.any():
+                places = places[~done]
+                scores[: len(places), : len(met)] = here[~done]
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def usable(vector: Column) -> Column:
@@ -141,10 +156,8 @@ def top_k(df: DataFrame, key: str, vector: str, is_query: Column, k: int = 20, s
                     known = pair["block"], SortedLists(np.frombuffer(pair["ids"], np.int64), vectors)
                 asked = np.frombuffer(pair["query_ids"], np.int64)
                 queries = np.frombuffer(pair["queries"], np.int64).reshape(-1, length)
-                found = [known[1].search(q, k, own) for own, q in zip(asked, queries, strict=True)]
-                sizes = [len(i) for i, _ in found]
-                places = np.repeat(np.arange(len(asked)), sizes)
-                columns = [np.full(len(places), pair["asked"]), places, np.repeat(asked, sizes), *map(np.concatenate, zip(*found, strict=True))]
+                places, ids, scores = known[1].search_all(queries, k, asked)
+                columns = [np.full(len(places), pair["asked"]), places, asked[places], ids, scores]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["asked", "place", "query_id", "id", "score"])
 
     tasks = blocks.repartition(4 * parts, "block", "asked")
