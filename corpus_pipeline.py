@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from tillroll.llm import mixing, near_duplicates, quality, secret_scan, sentencepiece_codec
 from tillroll.llm.common import row_digest, stored
 from tillroll.llm.queries import piece_model
+from tillroll.session import keep_batches_small
 from tillroll.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects, wordless ones included."""
+    keep_batches_small(spark)
     model = quality.train_quality_model(docs, "text")
     return docs.where(quality.quality_score(F.col("text"), model) >= 0.5)
 
@@ -29,6 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Only texts decide: different texts under one id all stay, and of copies
     without an id one does.  Rows are told apart by a number written with them.
     """
+    keep_batches_small(spark)
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     found = near_duplicates.near_duplicates(rows, "_row", "text").select("_row", "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
@@ -60,6 +63,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     Files are read back in any order, so the place is a column: sorting by
     ``mix_slot`` gives the mixture.
     """
+    keep_batches_small(spark)
     return sentencepiece_codec.encode(with_mixture(docs), "text", piece_model())
 
 
